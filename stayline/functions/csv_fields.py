@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from stayline.functions.templates import literal, quoted
 
 LINE_END = r"\r?\n"
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 _FIELD_AND_COMMA = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
 _FIELDS = f"""

@@ -52,7 +52,7 @@ def parse_age(column: str) -> Column:
 
 
 def lookup(column: str, table: Mapping[str, str | float], default: Column | None = None) -> Column:
-    """The entry for the column's exact text in a short, non-empty table; else `default` or null."""
-    cases = " ".join(f"WHEN {literal(key)} THEN {literal(value)}" for key, value in table.items())
-    found = F.expr(f"CASE string({quoted(column)}) {cases} END")
+    """The entry for the column's exact text in a short constant table; else `default` or null."""
+    entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in table.items())
+    found = F.expr(f"try_element_at(map({entries}), string({quoted(column)}))")
     return found if default is None else F.coalesce(found, default)

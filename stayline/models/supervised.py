@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from stayline.functions.templates import each
 from stayline.models.scaling import Scale
+from stayline.sources.scratch import one_row
 
 FIRST_HELD_OUT_YEAR = 2024
+QUALITY_COLUMNS = {"metric": "string", "held_out_rows": "bigint", "model": "double", "baseline": "double"}
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
 _IS_TEST = "held_out AND label IS NOT NULL"
 # In standard deviations. A linear model would follow a mistyped value however far it goes.
@@ -62,7 +64,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     rows, positives = test.selectExpr("count(*)", "count_if(label = 1)").first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")
     area = evaluator.evaluate(test) if 0 < positives < rows else None
-    return scored.sparkSession.range(1).select(
+    return one_row(scored.sparkSession).select(
         F.lit("area_under_roc").alias("metric"),
         F.lit(rows).cast("bigint").alias("held_out_rows"),
         F.lit(area).cast("double").alias("model"),

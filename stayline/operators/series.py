@@ -13,6 +13,7 @@ from stayline.functions.templates import each, literal, quoted, replacing
 from stayline.operators.events import is_placed
 from stayline.operators.timeline import BLOCK, Timeline
 from stayline.schema import DEMOGRAPHICS, ITEM, OFFSET, STAY, VALUE, value_columns
+from stayline.sources.scratch import one_row
 from stayline.study import STANDARD
 
 VERDICTS = ("none", "short", "kept", "long")
@@ -145,7 +146,7 @@ def kept_stays(judged: DataFrame) -> DataFrame:
 def count_verdicts(judged: DataFrame) -> DataFrame:
     """One row for every verdict of `judge_lengths`, with its stays and their lengths."""
     # An empty row per verdict keeps those that no stay has.
-    blanks = judged.sparkSession.range(1).select(F.explode(F.lit(list(VERDICTS))).alias("verdict"))
+    blanks = one_row(judged.sparkSession).select(F.explode(F.lit(list(VERDICTS))).alias("verdict"))
     return (
         judged.select("verdict", "bins")
         .unionByName(blanks, allowMissingColumns=True)

@@ -9,8 +9,8 @@ SELECT patient.* REPLACE (
     ), 0) AS ethnicity,
     CASE WHEN apacheadmissiondx NOT IN (FROM missing_tokens) THEN apacheadmissiondx ELSE 'nodx' END
         AS apacheadmissiondx,
-    nullif(admissionheight, 'NaN'::DOUBLE) AS admissionheight,
-    nullif(admissionweight, 'NaN'::DOUBLE) AS admissionweight,
+    if(isnan(admissionheight), NULL, admissionheight) AS admissionheight,
+    if(isnan(admissionweight), NULL, admissionweight) AS admissionweight,
     CASE hospitaldischargestatus WHEN 'Alive' THEN 0 WHEN 'Expired' THEN 1 ELSE 2 END
         AS hospitaldischargestatus,
     CASE unitdischargestatus WHEN 'Alive' THEN 0 WHEN 'Expired' THEN 1 ELSE 2 END

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators import cohort, events, filling, series
-from stayline.schema import DEMOGRAPHICS, STAY, dataset_columns
+from stayline.schema import DEMOGRAPHICS, STAY
 from stayline.session import run_together
 from stayline.sources.scratch import materialize
 from stayline.sources.tables import Records
@@ -16,10 +16,10 @@ from stayline.study import STANDARD, Study
 
 
 class Dataset(NamedTuple):
-    """The model-ready `rows`, and the `lengths` and verdicts of all cohort stays."""
+    """The model-ready `rows`, and all cohort `stays` with the lengths and verdicts of their series."""
 
     rows: DataFrame
-    lengths: DataFrame
+    stays: DataFrame
 
 
 def bin_events(long_events: DataFrame, study: Study) -> DataFrame:
@@ -42,10 +42,8 @@ def fill_series(bins: DataFrame, demographics: DataFrame, study: Study) -> DataF
 def assemble_dataset(bins: DataFrame, demographics: DataFrame, study: Study) -> Dataset:
     """Keep the series of usable length, fill and clip them. `bins` is read twice, so store it."""
     judged = series.judge_lengths(demographics, bins, study.min_bins, study.max_bins)
-    rows = filling.clip(fill_series(bins, series.kept_stays(judged), study), study.bounds)
-    return Dataset(
-        rows.select(*dataset_columns(study.variables)), judged.select(STAY, "bins", "verdict")
-    )
+    stays = materialize(judged, "stays")
+    return Dataset(filling.clip(fill_series(bins, series.kept_stays(stays), study), study.bounds), stays)
 
 
 class Extraction:
@@ -91,8 +89,8 @@ class Extraction:
     def of_cohort(self, rows: DataFrame) -> DataFrame:
         """The rows of cohort stays.
 
-        Cohort ids are unique, so an inner join does this. Catalyst would push a semi join below
-        the aggregates in `rows`, down to the raw events.
+        Cohort ids are unique, so an inner join does this. Catalyst would push a semi join into one
+        branch of a `Timeline` step, whose two branches could then no longer share their input.
         """
         return rows.join(self.stays.select(STAY), STAY)
 

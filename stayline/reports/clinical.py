@@ -16,6 +16,7 @@ from stayline.operators.series import by_item, kept_stays, pivot
 from stayline.operators.timeline import Timeline
 from stayline.plans.stages import Extraction
 from stayline.schema import HOSPITAL_STATUS, ITEM, OFFSET, STAY, VALUE
+from stayline.sources.scratch import one_row
 
 MEAN_PRESSURE = "MAP (mmHg)"
 LAB_ITEMS = ("glucose", "pH", "FiO2")
@@ -166,7 +167,7 @@ def correlate_variables(bins: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.count("*").alias("bins"), F.expr(f"IF({varies}, {pearson}, NULL) AS correlation"))
     )
-    expected = bins.sparkSession.range(1).selectExpr(column_pairs)
+    expected = one_row(bins.sparkSession).selectExpr(column_pairs)
     return expected.join(moments, ["a", "b"], "left").selectExpr(
         f"{names}[a] AS item_a", f"{names}[b] AS item_b", "coalesce(bins, 0) AS bins", "correlation"
     )

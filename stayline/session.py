@@ -10,11 +10,13 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these. The adaptive settings let joins split a very large stay.
+# Results never depend on these. The adaptive settings let joins split a very large stay, and the
+# larger code cache keeps a job of many small stages from compiling the same code repeatedly.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

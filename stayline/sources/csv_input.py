@@ -11,7 +11,7 @@ their own layout, and knows every line's number.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -69,7 +69,7 @@ class CsvFiles(ABC):
     """A set of CSV files, each bound by its own header.
 
     Attributes:
-        files: One row per file, with its `filepath` and its `header`, null for an empty file.
+        files: One row per file, with its `filepath` and its `header`, null if it has no lines.
     """
 
     files: DataFrame
@@ -122,13 +122,14 @@ class CsvTexts(CsvFiles):
 
 
 class CsvFolder(CsvFiles):
-    """The files anywhere below a folder whose names match `pattern`. Large files are split."""
+    """The files anywhere below a folder. Only those named `*.csv` are read; large ones are split."""
 
-    def __init__(self, spark: SparkSession, root: str, pattern: str = "*.csv") -> None:
+    def __init__(self, spark: SparkSession, root: str) -> None:
         filesystem.require_input(spark, root)
-        scan = spark.read.text(root, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=pattern)
+        scan = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
+        csv_lines = scan.where(F.col("_metadata.file_name").endswith(".csv"))
         # Stored once, so that the row numbers are the same for both of their readers.
-        self._lines = materialize(scan.select(_line(), *_place()), "lines")
+        self._lines = materialize(csv_lines.select(_line(), *_place()), "lines")
 
         splits = self._lines.groupBy("filepath", "split").agg(
             F.count("*").alias("lines"),
@@ -159,6 +160,12 @@ def lacking_columns(required: Iterable[str]) -> Column:
     return F.array_except(_text_array(sorted(required)), F.col("header"))
 
 
+def rename_columns(new_names: Mapping[str, str]) -> Column:
+    """A file's `header` with some names replaced."""
+    renames = F.map_from_arrays(_text_array(new_names), _text_array(new_names.values()))
+    return F.transform("header", lambda name: F.coalesce(F.try_element_at(renames, name), name))
+
+
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The typed rows among the lines that `CsvFiles.parse` gave."""
     return parsed.where(F.col("surplus") <= 0).drop("surplus", "rejected_line")

@@ -10,15 +10,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
 
 
 def require_input(spark: SparkSession, path: str) -> None:
-    """Raise `FileNotFoundError` unless there is a file or folder at `path`."""
-    store, location = _locate(spark, path)
-    if not store.exists(location):
+    """Raise `FileNotFoundError` unless `path` exists."""
+    if not exists(spark, path):
         raise FileNotFoundError(f"input not found: {path}")
 
 
@@ -35,10 +35,32 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a new, uniquely named folder in `parent` that is removed when Spark exits."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    store, location = _locate(spark, path)
-    store.mkdirs(location)
-    store.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder with a unique name, removed when Spark exits at the latest.
+
+    It is the only thing that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._spark = spark
+        self._store, self._location = _locate(spark, self.path)
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)
+
+    def keep_as(self, path: str) -> None:
+        """Make the folder permanent, under a name that is not taken yet."""
+        _, target = _locate(self._spark, path)
+        if self._store.exists(target) or not self._store.rename(self._location, target):
+            raise OSError(f"cannot publish {self.path} as {path}")
+        self._store.cancelDeleteOnExit(self._location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,7 +8,7 @@ from stayline.schema import Columns, ddl
 from stayline.sources.scratch import scratch_folder, write_and_read
 from stayline.sources.versions import VersionedFolder
 
-# Standard CSV with doubled quotes, in which text survives a round trip untrimmed.
+# Standard CSV with doubled quotes. Text survives a round trip untrimmed; the empty text is null.
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.schema import Columns
-from stayline.sources import filesystem
+from stayline.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,14 +32,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared folder that lasts as long as the application."""
-    return filesystem.create_temporary_folder(spark, shared_folder(spark), f"stayline-{purpose}")
+    """A new folder in the shared folder. It lasts as long as the application or `scratch_scope`."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"stayline-{purpose}")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders that this thread made within it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row, from which to select constants."""
+    return spark.range(1, numPartitions=1)
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty and drops from joins."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-    return spark.range(1).selectExpr(*nulls).limit(0)
+    return one_row(spark).selectExpr(*nulls).limit(0)
 
 
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from stayline.plans.stages import Extraction
 from stayline.schema import LOADED_AT
 from stayline.session import run_together
-from stayline.sources import filesystem
 from stayline.sources.scratch import scratch_folder
 from stayline.sources.tables import CHARTING, LAB, PATIENT, RawTable, Records
 from stayline.streaming import by_stay, keyed
-from stayline.streaming.feeds import FEED_COLUMNS, open_feeds
+from stayline.streaming.feeds import FEED_COLUMNS, land, open_feeds
 from stayline.streaming.live import LiveTable
 
 PERIODS = 3
@@ -36,19 +35,19 @@ def backfill(
     define: Callable[..., LiveTable],
     periods: int = PERIODS,
 ) -> DataFrame:
-    """Replay `tables` into the live table that `define(feeds, root=...)` gives, in a new folder."""
+    """Replay `tables` into the live table that `define(feeds, root=...)` gives.
+
+    A backfill that was stopped continues when it is run again on the same history and folder.
+    """
     root = output_dir or scratch_folder(spark, "live")
-    landing = f"{root}/landing"
-    if filesystem.glob(spark, landing, folders=True):
-        raise FileExistsError(f"{landing} has been fed already; a replay would repeat its rows")
-    records = Records.read(spark, data_dir)
+    records, landing = Records.read(spark, data_dir), f"{root}/landing"
     history = {t.name: records.open_table(t).select(*FEED_COLUMNS[t.name]) for t in tables}
 
     live = None
-    for in_period in _periods(list(history.values()), periods):
+    for number, in_period in enumerate(_periods(list(history.values()), periods)):
         deliveries = (
-            partial(rows.where(in_period).write.parquet, f"{landing}/{name}", mode="append")
-            for name, rows in history.items()
+            partial(land, rows.where(in_period), landing, table, f"history-{number}")
+            for table, rows in history.items()
         )
         run_together(spark, *deliveries)
         live = live or define(open_feeds(spark, landing), root=root)

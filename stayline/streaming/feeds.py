@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.schema import CHARTING_INPUT, LAB_INPUT, LOADED_AT, OFFSET, PATIENT_INPUT, STAY, ddl
+from stayline.sources import filesystem
 from stayline.sources.scratch import materialize
 from stayline.sources.tables import CHARTING, LAB, PATIENT, RawTable, Records
 
@@ -27,17 +28,27 @@ _SALTS = 32
 
 
 def open_feeds(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> Records:
-    """Streaming records from the files in `<landing>/patient`, `/lab` and `/nursecharting`."""
+    """Streaming records from the files below `<landing>/patient`, `/lab` and `/nursecharting`."""
 
     def open_table(table: RawTable) -> DataFrame:
         reader = spark.readStream.schema(ddl(FEED_COLUMNS[table.name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{landing}/{table.name}")
+        return reader.parquet(f"{landing}/{table.name}", recursiveFileLookup=True)
 
     return Records(open_table)
 
 
+def land(rows: DataFrame, landing: str, table: str, name: str) -> None:
+    """Add rows to a feed, all at once, unless rows have been landed under that name before."""
+    spark, feed = rows.sparkSession, f"{landing}/{table}"
+    if not filesystem.exists(spark, f"{feed}/{name}"):
+        # Spark's readers do not look into folders whose name starts with an underscore.
+        hidden = filesystem.TemporaryFolder(spark, feed, "_landing")
+        rows.write.parquet(hidden.path, mode="append")
+        hidden.keep_as(f"{feed}/{name}")
+
+
 def of_fixed_stays(
     events: DataFrame, stays: DataFrame, max_broadcast: int = MAX_BROADCAST_STAYS
 ) -> DataFrame:

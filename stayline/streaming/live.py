@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.schema import STAY
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.table_store import Commit, KeyedTable, StayTable, Table, TableStore
 
 # State without a watermark outgrows the heap, so it is kept on disk and checkpointed by changes.
@@ -67,7 +67,7 @@ class LiveTable:
             # Stored just before a stop. It must still be run through, to advance Spark's state.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.commit(label) as commit:
+        with scratch_scope(), self.store.commit(label) as commit:
             self._write_batch(commit, batch)
         if len(self.store.commits()) > COMMITS_BEFORE_COMPACTION:
             self.store.compact()
