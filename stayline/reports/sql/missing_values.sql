@@ -4,8 +4,11 @@ WITH per_stay AS (
     SELECT count(*) AS length, count(COLUMNS(* EXCLUDE (patientunitstayid, itemoffset)))
     FROM hourly_series
     GROUP BY patientunitstayid
+    -- A blank row names the columns even if there is no series.
+    UNION ALL BY NAME SELECT 0 AS length
 )
 SELECT column_name, sum(length)::BIGINT AS total_rows,
-    sum(length - present)::BIGINT AS missing_rows, count(*) FILTER (present = 0) AS missing_stays
-FROM per_stay UNPIVOT (present FOR column_name IN (COLUMNS(* EXCLUDE (length))))
+    coalesce(sum(length - present), 0)::BIGINT AS missing_rows,
+    count(*) FILTER (present = 0) AS missing_stays
+FROM per_stay UNPIVOT INCLUDE NULLS (present FOR column_name IN (COLUMNS(* EXCLUDE (length))))
 GROUP BY column_name
