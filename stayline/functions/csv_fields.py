@@ -16,23 +16,21 @@ from stayline.functions.templates import literal, quoted
 LINE_END = r"\r?\n"
 BYTE_ORDER_MARK = "\ufeff"
 
-_FIELD_AND_COMMA = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
-_FIELDS = f"""
-    CASE WHEN contains({{0}}, '"') THEN regexp_extract_all({{0}} || ',', {_FIELD_AND_COMMA}, 1)
-    ELSE split({{0}}, ',') END"""
-
-# Template: the text that a field stands for.
-UNQUOTED = """
-    CASE WHEN startswith({0}, '"') AND endswith({0}, '"')
-    THEN replace(substr({0}, 2, length({0}) - 2), '""', '"') ELSE {0} END"""
+_COMMA_AND_FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
 
 
 def split_fields(line: str) -> Column:
-    """The fields of a line, still in their quotes."""
-    return F.expr(_FIELDS.format(quoted(line)))
+    """The texts of a line's fields."""
+    return F.expr(_fields_of(quoted(line)))
 
 
 def header_names(line: str) -> Column:
     """The column names in a file's first line, without a leading byte-order mark."""
-    bare = f"regexp_replace({quoted(line)}, '^{BYTE_ORDER_MARK}', '')"
-    return F.expr(f"transform({_FIELDS.format(bare)}, field -> {UNQUOTED.format('field')})")
+    return F.expr(_fields_of(f"regexp_replace({quoted(line)}, '^{BYTE_ORDER_MARK}', '')"))
+
+
+def _fields_of(line: str) -> str:
+    # A line holds no line feed, so one can stand for each separating comma while the quotes go.
+    separated = rf"regexp_replace(',' || {line}, {literal(_COMMA_AND_FIELD)}, '\n$1$2')"
+    with_quotes = rf"""split(replace(substr({separated}, 2), '""', '"'), '\n')"""
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""

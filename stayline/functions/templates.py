@@ -17,13 +17,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | float) -> str:
-    """A text, an integer or a double as SQL."""
+def literal(value: str | float | Iterable) -> str:
+    """A text, an integer, a double or a non-empty sequence of these, as SQL."""
     if isinstance(value, str):
+        # `$` is escaped because Spark would take `${...}` for a setting to substitute.
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+    if isinstance(value, Iterable):
+        return f"array({', '.join(map(literal, value))})"
     return f"{value:d}" if isinstance(value, int) else f"double('{float(value)!r}')"
 
 
+def array_of(names: Iterable[str]) -> str:
+    """The named columns as one array, in SQL."""
+    return f"array({', '.join(map(quoted, names))})"
+
+
 def each(names: Iterable[str], template: str, alias: str = "{0}") -> list[Column]:
     """`template` applied to every named column, which it calls `{0}`, and named by `alias`."""
     return [

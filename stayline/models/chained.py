@@ -50,14 +50,14 @@ def fill_by_regression(
     patterns, products = _sum_products(scale.standardise(rows), variables)
     fills = _settle(patterns, products, ridge, tolerance, max_sweeps)
     shared = rows.sparkSession.sparkContext.broadcast((patterns, fills))
-    names, means, deviations = list(variables), scale.means, scale.deviations
+    names, means, deviations, factors = list(variables), scale.means, scale.deviations, scale.factors
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known_patterns, maps = shared.value
         for batch in batches:
             values = batch[names].to_numpy(dtype=float)
             gaps = np.isnan(values)
-            scaled = np.where(gaps, 0, values - means) / np.where(deviations > 0, deviations, np.inf)
+            scaled = np.where(gaps, 0, values - means) * factors
             own_maps = maps[np.searchsorted(known_patterns, gaps @ (1 << np.arange(len(names))))]
             guesses = np.einsum("rij,rj->ri", own_maps, np.c_[scaled, np.ones(len(batch))])[:, :-1]
             batch[names] = np.where(gaps, means + guesses * deviations, values)
@@ -99,15 +99,20 @@ def _settle(
     gap_cells = max(products[:, -1, -1] @ gaps.sum(axis=1), 1)
     penalty = ridge * np.diag([1.0] * (size - 2) + [0.0])
     maps = np.tile(np.eye(size), (len(patterns), 1, 1))
+    filled_products = products.copy()
     for sweep in range(1, max_sweeps + 1):
         before = maps.copy()
         for target in np.flatnonzero(gaps.any(axis=0) & ~gaps.all(axis=0)):
             lacking, others = gaps[:, target], np.arange(size) != target
-            measured = maps[~lacking]
-            gram = (measured @ products[~lacking] @ measured.swapaxes(1, 2)).sum(axis=0)
+            gram = filled_products[~lacking].sum(axis=0)
             gram /= gram[-1, -1]
-            weights = np.linalg.solve(gram[others][:, others] + penalty, gram[others, target])
-            maps[lacking, target] = weights @ maps[lacking][:, others]
+            weights = np.zeros(size)
+            weights[others] = np.linalg.solve(gram[others][:, others] + penalty, gram[others, target])
+            # New fills change one row of a pattern's map, and one row and column of its products.
+            maps[lacking, target] = weights @ maps[lacking]
+            with_others = filled_products[lacking] @ weights
+            with_others[:, target] = with_others @ weights
+            filled_products[lacking, target, :] = filled_products[lacking, :, target] = with_others
         change = maps - before
         if np.sum((change @ products) * change) / gap_cells < tolerance**2:
             log.info("the fills settled after %d sweeps", sweep)

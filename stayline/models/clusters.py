@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.functions.templates import each, literal, quoted
+from stayline.functions.templates import array_of, each, literal
 from stayline.models.scaling import stay_profiles
 from stayline.plans.stages import Extraction
 from stayline.schema import STAY, value_columns
@@ -50,7 +49,7 @@ def cluster_profiles(profiles: DataFrame, k: int = 5, attempts: int = 4) -> Clus
         centres, means = _complete(profiles, np.array(best.clusterCenters()), k)
 
     assigned = _assign(profiles, centres)
-    distance = F.expr(f"sqrt({_squared_distances(features, means)}[cluster_no]) AS distance")
+    distance = F.expr(_distance_to(f"{literal(means)}[cluster_no]")).alias("distance")
     return Clustering(
         assigned.select(STAY, "cluster_no", distance),
         assigned.groupBy("cluster_no").agg(F.count("*").alias("stays"), *each(features, "avg({0})")),
@@ -71,11 +70,10 @@ def _complete(profiles: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndar
 
     Where k-means found too few clusters, the profile that lies farthest out starts a new one.
     """
-    features = list(map(quoted, value_columns(profiles)))
     summary = (
         F.min(STAY).alias("first_stay"),
-        F.expr(f"array({', '.join(f'avg({name})' for name in features)}) AS mean"),
-        F.expr(f"max_by(array({', '.join(features)}), squared_distance) AS outlier"),
+        F.array(*each(value_columns(profiles), "avg({0})")).alias("mean"),
+        F.max_by("profile", "distance").alias("outlier"),
     )
     for _ in range(_MAX_ITERATIONS):
         clusters = _assign(profiles, centres).groupBy("cluster_no").agg(*summary).collect()
@@ -94,18 +92,16 @@ def _complete(profiles: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndar
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the nearest centre's index, `cluster_no`, and the `squared_distance` to it."""
-    distances = F.expr(_squared_distances(value_columns(profiles), centres))
-    return profiles.withColumn("distances", distances).selectExpr(
-        *map(quoted, profiles.columns),
-        "int(array_position(distances, array_min(distances))) - 1 AS cluster_no",
-        "array_min(distances) AS squared_distance",
-    )
-
-
-def _squared_distances(features: Sequence[str], centres: np.ndarray) -> str:
-    sums = (
-        " + ".join(f"pow({quoted(name)} - {literal(at)}, 2)" for name, at in zip(features, centre))
-        for centre in centres
-    )
-    return f"array({', '.join(sums)})"
+    """Add the `profile` as an array, its nearest centre's `cluster_no`, and the `distance` to it."""
+    distances = F.expr(f"transform({literal(centres)}, centre -> {_distance_to('centre')})")
+    nearest = {
+        "cluster_no": F.expr("int(array_position(distances, array_min(distances))) - 1"),
+        "distance": F.array_min("distances"),
+    }
+    vectors = profiles.withColumn("profile", F.expr(array_of(value_columns(profiles))))
+    return vectors.withColumn("distances", distances).withColumns(nearest)
+
+
+def _distance_to(point: str) -> str:
+    squares = f"zip_with(profile, {point}, (x, y) -> (x - y) * (x - y))"
+    return f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"

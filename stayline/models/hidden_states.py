@@ -219,8 +219,8 @@ def _expected_counts(hours: _Hours, model: StateModel) -> tuple:
 
 
 def _calmest_first(model: StateModel, scale: Scale) -> StateModel:
-    normals = np.array([rules.NORMALS.get(name, mean) for name, mean, _ in zip(*scale)])
-    scaled = (normals - scale.means) / np.where(scale.deviations > 0, scale.deviations, np.inf)
+    normals = np.array([rules.NORMALS.get(name, mean) for name, mean in zip(scale.columns, scale.means)])
+    scaled = (normals - scale.means) * scale.factors
     order = np.argsort(np.linalg.norm(model.means - scaled.clip(-1, 1), axis=1))
     start, transitions, means, variances = (parameter[order] for parameter in model)
     return StateModel(start, transitions[:, order], means, variances)

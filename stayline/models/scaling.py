@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline import rules
-from stayline.functions.templates import each, literal, quoted
+from stayline.functions.templates import array_of, each, literal, quoted
 from stayline.operators.filling import clip, impute
 from stayline.plans.stages import Extraction
 from stayline.schema import STAY
@@ -26,22 +26,36 @@ class Scale(NamedTuple):
     columns: tuple[str, ...]
     means: np.ndarray
     deviations: np.ndarray
+    with_gaps: tuple[str, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Scale:
         """Measure the non-null values. A column without any is constant at its normal value."""
-        moments = rows.agg(*each(columns, "struct(avg({0}), stddev_pop({0}))")).first()
-        means = [rules.NORMALS.get(c, 0.0) if m is None else m for c, (m, _) in zip(columns, moments)]
-        deviations = [d if d and d >= _CONSTANT_DEVIATION else 0.0 for _, d in moments]
-        return cls(tuple(columns), np.array(means), np.array(deviations))
+        # In long form the aggregate stays narrow, however many columns there are.
+        cells = rows.selectExpr(f"posexplode({array_of(columns)}) AS (index, x)")
+        measured = cells.groupBy("index").agg(F.avg("x"), F.stddev_pop("x"), F.bool_or(F.isnull("x")))
+        means = np.array([rules.NORMALS.get(name, 0.0) for name in columns])
+        deviations, with_gaps = np.zeros(len(columns)), []
+        for index, mean, deviation, has_gaps in sorted(measured.collect()):
+            if mean is not None:
+                means[index] = mean
+                deviations[index] = deviation if deviation >= _CONSTANT_DEVIATION else 0
+            if has_gaps:
+                with_gaps.append(columns[index])
+        return cls(tuple(columns), means, deviations, tuple(with_gaps))
+
+    @property
+    def factors(self) -> np.ndarray:
+        """What brings each centred column to deviation 1, or to 0 if it is constant."""
+        return 1 / np.where(self.deviations > 0, self.deviations, np.inf)
 
     def standardise(self, rows: DataFrame) -> DataFrame:
-        """Bring the columns to mean 0 and deviation 1. Constant ones become 0; null stays null."""
+        """Bring the columns to mean 0 and deviation 1. Null stays null."""
         scaled = {
-            name: f"({quoted(name)} - {literal(mean)}) / {literal(deviation or float('inf'))}"
-            for name, mean, deviation in zip(*self)
+            name: F.expr(f"({quoted(name)} - {literal(mean)}) * {literal(factor)}")
+            for name, mean, factor in zip(self.columns, self.means, self.factors)
         }
-        return rows.withColumns({name: F.expr(value) for name, value in scaled.items()})
+        return rows.withColumns(scaled)
 
 
 def stay_profiles(run: Extraction) -> DataFrame:

@@ -23,7 +23,7 @@ from stayline.models.scaling import stay_profiles
 from stayline.plans.stages import Extraction
 from stayline.schema import STAY, ddl, value_columns
 from stayline.session import send_with_tasks
-from stayline.sources.scratch import empty_frame, materialize
+from stayline.sources.scratch import empty_frame, materialize, scratch_folder, scratch_scope, write_and_read
 from stayline.study import STANDARD, Study
 
 log = logging.getLogger(__name__)
@@ -49,12 +49,13 @@ def nearest_stays(
     if depth == 0:
         return _closest(_search_trees(profiles, range(1), depth, k), k)
 
-    radii = _true_radii(profiles, k)
-    found = empty_frame(profiles.sparkSession, _LINKS)
+    spark, radii = profiles.sparkSession, _true_radii(profiles, k)
+    found, folder = empty_frame(spark, _LINKS), scratch_folder(spark, "neighbours")
     for first_tree in range(0, _MAX_PASSES * _TREES_PER_PASS, _TREES_PER_PASS):
         trees = range(first_tree, first_tree + _TREES_PER_PASS)
-        links = found.select(*_LINKS).union(_search_trees(profiles, trees, depth, k))
-        found = materialize(_closest(links, k), "neighbours")
+        with scratch_scope():
+            links = found.select(*_LINKS).union(_search_trees(profiles, trees, depth, k))
+            found = write_and_read(_closest(links, k), f"{folder}/{trees.stop}-trees")
         audited = found.where(f"{STAY} IN ({', '.join(map(str, radii))})").collect()
         reached = np.mean([link["distance"] <= radii[link[STAY]] for link in audited])
         log.info("%d trees find %.1f%% of the probes' neighbours", trees.stop, 100 * reached)

@@ -11,13 +11,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.templates import each
+from stayline.functions.templates import array_of, each, literal
 from stayline.models.scaling import Scale
 from stayline.sources.scratch import one_row
 
@@ -42,10 +41,8 @@ def classify(examples: DataFrame, inputs: Sequence[str], penalty: float) -> Data
     rows, positives = examples.where(_IS_TRAINING).selectExpr("count(*)", "count_if(label = 1)").first()
     if positives in (0, rows):
         return examples.withColumn("prediction", F.lit((positives + 1) / (rows + 2)))
-    vectors = _with_features(examples, inputs)
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(vectors.where(_IS_TRAINING))
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(vectors).select(*examples.columns, risk.alias("prediction"))
+    log_odds = _fit_and_score(LogisticRegression(regParam=penalty, tol=1e-4), examples, inputs)
+    return log_odds.withColumn("prediction", F.expr("1 / (1 + exp(-prediction))"))
 
 
 def regress(examples: DataFrame, inputs: Sequence[str], penalty: float, default: float) -> DataFrame:
@@ -53,9 +50,7 @@ def regress(examples: DataFrame, inputs: Sequence[str], penalty: float, default:
     lowest, highest = examples.where(_IS_TRAINING).selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return examples.withColumn("prediction", F.lit(float(default if lowest is None else lowest)))
-    vectors = _with_features(examples, inputs)
-    model = LinearRegression(regParam=penalty, solver="normal").fit(vectors.where(_IS_TRAINING))
-    return model.transform(vectors).select(*examples.columns, "prediction")
+    return _fit_and_score(LinearRegression(regParam=penalty, solver="normal"), examples, inputs)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
@@ -89,12 +84,23 @@ def training_median(examples: DataFrame, default: float) -> float:
     return default if median is None else median
 
 
-def _with_features(examples: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the vector `features`: each input standardised and limited, and whether it is missing."""
-    scaled = Scale.of(examples.where(_IS_TRAINING), inputs).standardise(examples)
-    limited = f"greatest(-{_LARGEST_INPUT}, least({_LARGEST_INPUT}, coalesce({{0}}, 0)))"
-    terms = scaled.select(
-        "*", *each(inputs, limited, "{0}_value"), *each(inputs, "double({0} IS NULL)", "{0}_missing")
-    )
-    assembler = VectorAssembler(inputCols=terms.columns[len(examples.columns) :], outputCol="features")
-    return assembler.transform(terms)
+def _fit_and_score(
+    learner: LinearRegression | LogisticRegression, examples: DataFrame, inputs: Sequence[str]
+) -> DataFrame:
+    """Fit a linear model to the training rows, and add its linear term to all as `prediction`."""
+    scale = Scale.of(examples.where(_IS_TRAINING), inputs)
+    prepared = examples.withColumn("terms", _terms(scale))
+    size = {"ml_attr": {"num_attrs": len(scale.columns) + len(scale.with_gaps)}}
+    features = array_to_vector(F.col("terms")).alias("features", metadata=size)
+    model = learner.fit(prepared.where(_IS_TRAINING).select("label", features))
+    weighted = f"zip_with(terms, {literal(model.coefficients.toArray())}, (x, weight) -> x * weight)"
+    prediction = F.expr(f"aggregate({weighted}, {literal(model.intercept)}, (total, x) -> total + x)")
+    return prepared.withColumn("prediction", prediction).drop("terms")
+
+
+def _terms(scale: Scale) -> Column:
+    """An array of each input standardised and limited, 0 for a gap, and of flags for the gaps."""
+    standardised = f"(x - {literal(scale.means)}[i]) * {literal(scale.factors)}[i]"
+    limited = f"greatest(-{_LARGEST_INPUT}, least({_LARGEST_INPUT}, coalesce({standardised}, 0)))"
+    flags = f"transform({array_of(scale.with_gaps)}, x -> double(x IS NULL))"
+    return F.expr(f"concat(transform({array_of(scale.columns)}, (x, i) -> {limited}), {flags})")

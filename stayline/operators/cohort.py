@@ -93,12 +93,3 @@ def number_diagnoses(stays: DataFrame, first_code: int = 0) -> DataFrame:
 def code_diagnoses(stays: DataFrame, dictionary: DataFrame) -> DataFrame:
     """The cohort table: encoded stays with the dictionary's codes in place of diagnosis texts."""
     return stays.join(dictionary.select(*DIAGNOSIS_CODES), "diagnosis").select(*COHORT)
-
-
-def of_stays(rows: DataFrame, stays: DataFrame) -> DataFrame:
-    """The rows whose stay is among `stays`.
-
-    There is no broadcast hint: Spark broadcasts the ids while their size allows it, and otherwise
-    shuffles both sides and splits the partitions of very large stays.
-    """
-    return rows.join(stays.select(STAY), STAY, "left_semi").select(*rows.columns)

@@ -9,6 +9,7 @@ from stayline.operators.events import is_placed, resolve_duplicates
 from stayline.plans.stages import Extraction
 from stayline.schema import EVENTS, ITEM, OFFSET, STAY
 from stayline.sources.outputs import OutputFolder
+from stayline.sources.scratch import materialize
 from stayline.study import STANDARD, Study
 
 QUARANTINE = "quarantined_events"
@@ -27,7 +28,7 @@ def clean_nurse_events(spark: SparkSession, data_dir: str, study: Study = STANDA
 def cohort_events(spark: SparkSession, data_dir: str, study: Study = STANDARD) -> DataFrame:
     """The cohort's lab and nurse events that have an offset, each marked with its `source`."""
     run = Extraction.read(spark, data_dir, study)
-    return run.of_cohort(run.events.where(is_placed()).select(*EVENTS, "source"))
+    return run.cohort_filter(run.events.where(is_placed()).select(*EVENTS, "source"))
 
 
 def resolve_duplicate_events(
@@ -39,17 +40,20 @@ def resolve_duplicate_events(
 
 
 def find_unplaced(events: DataFrame, patient: DataFrame) -> DataFrame:
-    """The events that fit no known stay's time line, with the first `reason` that applies."""
-    # Events without a stay all share one join key; they are set aside without being joined.
-    incomplete = events.where(~is_placed()).withColumn(
-        "reason", F.when(F.col(STAY).isNull(), "no_stay").otherwise("no_offset")
-    )
-    unknown = (
-        events.where(is_placed())
-        .join(patient.select(STAY), STAY, "left_anti")
-        .withColumn("reason", F.lit("unknown_stay"))
+    """The events that fit no known stay's time line, with the first `reason` that applies.
+
+    The unknown stays are found first, from the ids alone. They are usually few enough for Spark to
+    broadcast, even where the known ones are not, and then no event is shuffled.
+    """
+    strangers = events.select(STAY).distinct().join(patient.select(STAY), STAY, "left_anti")
+    unknown = materialize(strangers, "stays").withColumn("unknown", F.lit(True))
+    reason = (
+        F.when(F.col(STAY).isNull(), "no_stay")
+        .when(F.col(OFFSET).isNull(), "no_offset")
+        .when(F.col("unknown"), "unknown_stay")
     )
-    return incomplete.unionByName(unknown)
+    judged = events.join(unknown, STAY, "left").select(*events.columns, reason.alias("reason"))
+    return judged.dropna(subset="reason")
 
 
 def quarantine_events(

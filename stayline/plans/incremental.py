@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.operators import cohort, series
-from stayline.plans.stages import Extraction, assemble_dataset
+from stayline.operators.joins import of_stays
+from stayline.plans.stages import Extraction, finish_series
 from stayline.schema import (
     COHORT,
     DIAGNOSIS_CODES,
@@ -73,22 +74,20 @@ class StoredCohort:
         known, dictionary = self.store.read(KNOWN_STAYS), self.store.read(DICTIONARY)
         eligible = cohort.within_ages(cohort.encode_stays(patient), self.study.min_age, self.study.max_age)
         unseen = eligible.dropna(subset=[STAY, PERSON]).join(known.select(STAY), STAY, "left_anti")
-        arrivals = materialize(unseen, "arrivals")
-
-        newcomers = cohort.only_stays(arrivals).join(known.select(PERSON).distinct(), PERSON, "left_anti")
+        singles = cohort.first_row_per_stay(cohort.only_stays(unseen))
+        newcomers, arrivals, next_code = run_together(
+            self.store.spark,
+            lambda: materialize(singles.join(known.select(PERSON).distinct(), PERSON, "left_anti"), "stays"),
+            lambda: commit.write(KNOWN_STAYS, unseen),
+            dictionary.count,
+        )
         came_again = known.join(arrivals.select(PERSON).distinct(), PERSON, "left_semi")
-        deleted = cohort.of_stays(self.read().select(STAY), came_again)
+        deleted = of_stays(self.read().select(STAY), came_again)
 
-        def write_members() -> DataFrame:
-            uncoded = newcomers.join(dictionary, "diagnosis", "left_anti")
-            codes = commit.write(DICTIONARY, cohort.number_diagnoses(uncoded, dictionary.count()))
-            coded = cohort.code_diagnoses(newcomers, dictionary.unionByName(codes))
-            return commit.write(MEMBERS, coded, clear=deleted)
-
-        inserted, _ = run_together(
-            self.store.spark, write_members, lambda: commit.write(KNOWN_STAYS, arrivals)
-        )
-        return CohortChange(inserted, deleted)
+        uncoded = newcomers.join(dictionary, "diagnosis", "left_anti")
+        codes = commit.write(DICTIONARY, cohort.number_diagnoses(uncoded, next_code))
+        coded = cohort.code_diagnoses(newcomers, dictionary.unionByName(codes))
+        return CohortChange(commit.write(MEMBERS, coded, clear=deleted), deleted)
 
 
 def minutes_table(study: Study) -> Table:
@@ -103,8 +102,10 @@ def dataset_table(study: Study) -> StayTable:
 
 def rebuild_stays(partials: DataFrame, members: DataFrame, study: Study) -> DataFrame:
     """The dataset rows of the cohort's `members`, from all stored minutes of some stays."""
-    bins = series.bin_observations(series.merge_partials(partials), study.bin_minutes, study.shifted)
-    return assemble_dataset(materialize(bins, "bins"), members, study).rows
+    observations = series.merge_partials(partials)
+    bins = materialize(series.bin_observations(observations, study.bin_minutes, study.shifted), "bins")
+    judged = series.judge_lengths(members, bins, study.min_bins, study.max_bins)
+    return finish_series(bins, materialize(judged.where("verdict = 'kept'"), "stays"), study)
 
 
 class StoredDataset:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline import rules
 from stayline.operators import filling, series, unlisted
-from stayline.operators.cohort import of_stays
 from stayline.operators.events import clean_lab, is_placed
+from stayline.operators.joins import of_stays
 from stayline.plans.stages import Extraction, fill_series
 from stayline.schema import OFFSET, STAY
 from stayline.session import run_together

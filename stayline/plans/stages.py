@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators import cohort, events, filling, series
+from stayline.operators.joins import EventFilter, of_stays
 from stayline.schema import DEMOGRAPHICS, STAY
 from stayline.session import run_together
 from stayline.sources.scratch import materialize
@@ -39,11 +40,15 @@ def fill_series(bins: DataFrame, demographics: DataFrame, study: Study) -> DataF
     )
 
 
+def finish_series(bins: DataFrame, judged: DataFrame, study: Study) -> DataFrame:
+    """The model-ready rows of the kept stays. Clipping comes last, so it applies to fills too."""
+    return filling.clip(fill_series(bins, series.kept_stays(judged), study), study.bounds)
+
+
 def assemble_dataset(bins: DataFrame, demographics: DataFrame, study: Study) -> Dataset:
-    """Keep the series of usable length, fill and clip them. `bins` is read twice, so store it."""
-    judged = series.judge_lengths(demographics, bins, study.min_bins, study.max_bins)
-    stays = materialize(judged, "stays")
-    return Dataset(filling.clip(fill_series(bins, series.kept_stays(stays), study), study.bounds), stays)
+    """Judge every stay's length and finish the usable series. `bins` is read twice, so store it."""
+    judged = materialize(series.judge_lengths(demographics, bins, study.min_bins, study.max_bins), "stays")
+    return Dataset(finish_series(bins, judged, study), judged)
 
 
 class Extraction:
@@ -87,12 +92,13 @@ class Extraction:
         return cohort.code_diagnoses(self.stays, self.dictionary)
 
     def of_cohort(self, rows: DataFrame) -> DataFrame:
-        """The rows of cohort stays.
+        """The aggregated rows of cohort stays."""
+        return of_stays(rows, self.stays)
 
-        Cohort ids are unique, so an inner join does this. Catalyst would push a semi join into one
-        branch of a `Timeline` step, whose two branches could then no longer share their input.
-        """
-        return rows.join(self.stays.select(STAY), STAY)
+    @cached_property
+    def cohort_filter(self) -> EventFilter:
+        """The function that keeps the raw events of cohort stays."""
+        return EventFilter(self.stays)
 
     @cached_property
     def lab_events(self) -> DataFrame:

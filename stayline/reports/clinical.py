@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayline import rules
-from stayline.functions.templates import literal
+from stayline.functions.templates import array_of, literal
 from stayline.operators.events import of_items, plausible, resolve_duplicates
 from stayline.operators.filling import blank_implausible, clip
 from stayline.operators.ranking import interpolated_quantile, mean_value, ranked_histogram
@@ -155,9 +155,9 @@ def correlate_variables(bins: DataFrame) -> DataFrame:
     """Pearson's coefficient of every two variables, over the bins that have both."""
     items = sorted(rules.VARIABLE_ITEMS)
     indices = ", ".join(f"({a} AS a, {b} AS b)" for a, b in combinations(range(len(items)), 2))
-    column_pairs, names = f"inline(array({indices}))", f"array({', '.join(map(literal, items))})"
+    column_pairs, names = f"inline(array({indices}))", literal(items)
 
-    values = bins.selectExpr(f"array({', '.join(map(rules.column_name, items))}) AS cells")
+    values = bins.selectExpr(f"{array_of(map(rules.column_name, items))} AS cells")
     varies = f"least(max(x) - min(x), max(y) - min(y)) >= {literal(_CONSTANT_SPAN)}"
     pearson = "try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y)))"
     moments = (

@@ -10,6 +10,7 @@ from stayline.functions.parsing import lookup
 from stayline.functions.templates import each, literal
 from stayline.operators import series
 from stayline.operators.filling import clip
+from stayline.operators.joins import of_stays
 from stayline.operators.ranking import count_values, lower_quantile, mean_value, ranked_histogram
 from stayline.operators.timeline import Timeline
 from stayline.plans.series import bin_series
@@ -124,13 +125,14 @@ def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_fills(materialize(clip(run.of_cohort(run.bins)), "bins"))
 
 
-def summarise_intervals(resolved: DataFrame) -> DataFrame:
-    """Per item: the distribution of the minutes between a stay's consecutive values."""
+def summarise_intervals(resolved: DataFrame, stays: DataFrame) -> DataFrame:
+    """Per item: the distribution of the minutes between consecutive values within `stays`."""
     readings = resolved.where(F.col(VALUE).isNotNull()).select(STAY, ITEM, OFFSET)
     spaced = Timeline(keys=(STAY, ITEM)).previous(readings, {"previous": OFFSET})
-    intervals = spaced.selectExpr(ITEM, f"{OFFSET} - previous AS minutes")
+    per_stay = spaced.groupBy(STAY, ITEM, F.expr(f"{OFFSET} - previous AS minutes")).count()
+    intervals = of_stays(per_stay, stays)
     return (
-        ranked_histogram(intervals, [ITEM], "minutes")
+        ranked_histogram(intervals, [ITEM], "minutes", weight="count")
         .groupBy(ITEM)
         .agg(
             F.sum("copies").alias("intervals"),
@@ -146,4 +148,4 @@ def summarise_intervals(resolved: DataFrame) -> DataFrame:
 def measurement_intervals(spark: SparkSession, data_dir: str, study: Study = STANDARD) -> DataFrame:
     """How often each variable is recorded in the cohort, as a guide to the bin width."""
     run = Extraction.read(spark, data_dir, study)
-    return summarise_intervals(run.of_cohort(run.resolved))
+    return summarise_intervals(run.resolved, run.stays)

@@ -10,13 +10,15 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results never depend on these. The adaptive settings let joins split a very large stay, and the
-# larger code cache keeps a job of many small stages from compiling the same code repeatedly.
+# Results never depend on these.
 RECOMMENDED_SETTINGS = {
+    # Let every join split the partition of a very large stay.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reuse generated code across a job's stages, and generate none that the JVM will not compile.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

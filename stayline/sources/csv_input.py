@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stayline.functions import csv_fields
 from stayline.functions.measures import bin_index
 from stayline.functions.parsing import parse_as
-from stayline.functions.templates import literal, replacing
+from stayline.functions.templates import literal
 from stayline.schema import FILE_ORDER, Columns, require_columns
 from stayline.sources import filesystem
 from stayline.sources.scratch import materialize
@@ -42,27 +42,27 @@ def read_csv_table(
     header = first[0] if first else []
     require_columns(header, columns, path)
 
-    key = next(iter(columns))
-    data = _with_fields(lines.where((F.col("line") != "") & ~_is_header(header, key, path)))
-    rows = _with_values(
-        data.where(F.size("fields") <= len(header)), columns, map(header.index, columns)
-    )
+    data = _with_fields(lines.where(F.col("line") != ""))
+    fits = F.when(_is_header(header, columns, path), False).otherwise(F.size("fields") <= len(header))
+    rows = _with_values(data.where(fits), columns, map(header.index, columns))
     order = [F.struct("filepath", "split", "row").alias(FILE_ORDER)] if ordered else []
     return rows.select(*columns, *order)
 
 
-def _is_header(header: Sequence[str], key: str, path: str) -> Column:
-    """Whether the line repeats `header`; an error if it is a different header.
+def _is_header(header: Sequence[str], columns: Columns, path: str) -> Column:
+    """Whether `fields` repeats `header`; an error if it is a different header.
 
-    A scan does not tell where files begin, so a header is known by naming the `key` column, in
-    any case, along with another of the columns.
+    A scan does not tell where files begin, so a header is known by naming two of the `columns`.
+    Most lines are cleared at once, by a digit where the first of those belongs.
     """
-    names, expected = csv_fields.header_names("line"), _text_array(header)
-    is_header = F.lower("line").contains(key.lower()) & F.arrays_overlap(
-        names, F.array_remove(expected, key)
-    )
+    first_field = f"get(fields, {header.index(next(iter(columns)))})"
     refusal = F.raise_error(F.concat(F.lit(f"the files in {path} differ in layout: "), "line"))
-    return F.when(~is_header, False).when(names == expected, True).otherwise(refusal)
+    return (
+        F.when(F.expr(f"left({first_field}, 1) BETWEEN '0' AND '9'"), False)
+        .when(F.size(F.array_intersect("fields", _text_array(columns))) < 2, False)
+        .when(F.col("fields") == _text_array(header), True)
+        .otherwise(refusal)
+    )
 
 
 class CsvFiles(ABC):
@@ -151,7 +151,7 @@ class CsvFolder(CsvFiles):
 
     def _with_lines(self, files: DataFrame) -> DataFrame:
         splits = self._splits.select("filepath", "split", "row_to_line").join(files, "filepath")
-        lines = self._lines.join(splits, ["filepath", "split"])
+        lines = self._lines.join(materialize(splits, "layouts"), ["filepath", "split"])
         return lines.withColumn("line_no", F.col("row") + F.col("row_to_line"))
 
 
@@ -196,20 +196,27 @@ def _filepath(uri: str) -> Column:
 
 
 def _text_array(texts: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(map(literal, texts))})")
+    return F.expr(literal(texts))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # Filters are not pushed through a generator. Through a projection they would be, and each
-    # would split the line again.
-    return lines.withColumn("fields", F.explode(F.array(csv_fields.split_fields("line"))))
+    return _computed_once(lines, {"fields": csv_fields.split_fields("line")})
 
 
 def _with_values(lines: DataFrame, columns: Columns, positions: Iterable[int | str]) -> DataFrame:
     """Add the typed columns from `fields`; a position is a number or the column that holds it."""
-    fields = {name: F.expr(f"get(fields, {position})") for name, position in zip(columns, positions)}
-    return (
-        lines.withColumns(fields)
-        .withColumns(replacing(columns, csv_fields.UNQUOTED))
-        .withColumns({name: parse_as(name, kind) for name, kind in columns.items()})
-    )
+    if not columns:
+        return lines
+    texts = {f"_{name}": F.expr(f"get(fields, {position})") for name, position in zip(columns, positions)}
+    values = {name: parse_as(f"_{name}", kind) for name, kind in columns.items()}
+    return _computed_once(lines.withColumns(texts), values)
+
+
+def _computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns by a generator, through which Catalyst pushes no filter.
+
+    Pushed through a projection, each later filter would parse the line again, and the generated
+    code would grow too large for the JVM to compile. That makes a scan five times slower.
+    """
+    named = (value.alias(name) for name, value in columns.items())
+    return rows.select("*", F.inline(F.array(F.struct(*named))))

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stayline.schema import CHARTING_INPUT, LAB_INPUT, LOADED_AT, OFFSET, PATIENT_INPUT, STAY, ddl
+from stayline.schema import CHARTING_INPUT, LAB_INPUT, LOADED_AT, PATIENT_INPUT, ddl
 from stayline.sources import filesystem
-from stayline.sources.scratch import materialize
 from stayline.sources.tables import CHARTING, LAB, PATIENT, RawTable, Records
 
 # The columns that the live tables read from each feed.
@@ -22,10 +20,6 @@ FEED_COLUMNS = {
     CHARTING.name: {"nursingchartid": "bigint", **CHARTING_INPUT, LOADED_AT: "timestamp_ntz"},
 }
 
-# This many ids make a hash table of roughly 100 MB.
-MAX_BROADCAST_STAYS = 2_000_000
-_SALTS = 32
-
 
 def open_feeds(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> Records:
     """Streaming records from the files below `<landing>/patient`, `/lab` and `/nursecharting`."""
@@ -47,19 +41,3 @@ def land(rows: DataFrame, landing: str, table: str, name: str) -> None:
         hidden = filesystem.TemporaryFolder(spark, feed, "_landing")
         rows.write.parquet(hidden.path, mode="append")
         hidden.keep_as(f"{feed}/{name}")
-
-
-def of_fixed_stays(
-    events: DataFrame, stays: DataFrame, max_broadcast: int = MAX_BROADCAST_STAYS
-) -> DataFrame:
-    """The streamed events of `stays`, a fixed table of distinct stays.
-
-    Spark does not adapt the plan of a stateful stream, so the join is chosen here. Few enough ids
-    are broadcast. Otherwise the join is salted, which spreads a large stay over many tasks.
-    """
-    ids = materialize(stays.select(STAY), "stays")
-    if ids.count() <= max_broadcast:
-        return events.join(F.broadcast(ids), STAY)
-    salted_ids = ids.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    salt = F.pmod(F.hash(OFFSET, F.spark_partition_id()), F.lit(_SALTS))
-    return events.withColumn("_salt", salt).join(salted_ids, [STAY, "_salt"]).drop("_salt")

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from stayline.functions.measures import is_plausible
 from stayline.operators import cohort, events
+from stayline.operators.joins import EventFilter
 from stayline.schema import EVENTS, ITEM, LOADED_AT, OFFSET, PERSON, STAY, VALUE
 from stayline.sources.table_store import Table
 from stayline.sources.tables import Records
-from stayline.streaming.feeds import of_fixed_stays
 from stayline.streaming.live import LiveTable, upserted
 from stayline.study import STANDARD, Study
 
@@ -25,7 +25,7 @@ def live_events(feeds: Records, stays: DataFrame, root: str, study: Study = STAN
     # `dropDuplicates` would send all copies of a row to one task. Here a row is new while all its
     # copies came in one batch, known by the batch's timestamp, which is the same in a replay.
     first_arrivals = (
-        of_fixed_stays(placed, stays)
+        placed.transform(EventFilter(stays))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*table.columns)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
@@ -39,7 +39,7 @@ def live_resolved_events(
 ) -> LiveTable:
     """Keep `resolve_duplicates` current for the events of `stays`."""
     placed = events.selected_events(feeds.lab, feeds.charting, study).where(events.is_placed())
-    resolved = events.resolve_duplicates(of_fixed_stays(placed, stays))
+    resolved = events.resolve_duplicates(placed.transform(EventFilter(stays)))
     return upserted(resolved, root, "resolved_events", [STAY, OFFSET, ITEM])
 
 

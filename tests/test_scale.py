@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayline import Extraction, Records
+from stayline.operators.joins import EventFilter
 from stayline.plans import events, series
 from stayline.reports import clinical, completeness, quality
 from stayline.schema import STAY
@@ -83,11 +84,23 @@ def test_a_huge_stay_is_binned_by_all_tasks(skewed, configure):
     assert largest_share(skewed.bins) < 0.2
 
 
-def test_a_huge_stay_is_split_where_raw_events_meet_the_cohort(skewed, configure):
+def test_raw_events_are_not_shuffled_for_a_small_cohort(skewed):
+    kept = skewed.cohort_filter(skewed.nurse_events)
+    assert "hashpartitioning" not in executed_plan(kept.agg(F.max("itemoffset")))
+
+
+def test_a_huge_stay_is_spread_where_raw_events_meet_a_large_cohort(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    kept = EventFilter(skewed.stays, max_broadcast=0)(skewed.nurse_events)
+    assert kept.count() == 400_000
+    assert largest_share(kept) < 0.25
+
+
+def test_a_huge_stay_is_split_where_its_minutes_meet_the_cohort(skewed, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         }
     )
-    assert "skew=true" in executed_plan(skewed.of_cohort(skewed.nurse_events).agg(F.max("itemoffset")))
+    assert "skew=true" in executed_plan(skewed.of_cohort(skewed.observations).agg(F.max("itemoffset")))

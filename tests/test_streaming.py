@@ -3,10 +3,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayline.operators.joins import EventFilter
 from stayline.schema import EVENTS, OFFSET, STAY, VALUE
 from stayline.sources import filesystem
 from stayline.streaming import backfill, by_stay, keyed, live
-from stayline.streaming.feeds import land, of_fixed_stays, open_feeds
+from stayline.streaming.feeds import land, open_feeds
 from tests.records import charted, frame, pulse, result, stay, table, tuples, write_tables
 
 
@@ -95,7 +96,7 @@ def test_a_late_saturation_takes_over_a_pair(tmp_path, feeds, send):
 def test_a_cohort_too_large_to_broadcast_is_joined_with_salt(spark, tmp_path, feeds, send):
     send(lab=[result(stay_id, offset, "pH", 7) for stay_id in (1, 2) for offset in range(100)])
     events = feeds.lab.selectExpr(STAY, "labresultoffset", "labname", "double(labresult)").toDF(*EVENTS)
-    kept = of_fixed_stays(events, frame(spark, {STAY: "bigint"}, [(1,), (3,)]), max_broadcast=1)
+    kept = EventFilter(frame(spark, {STAY: "bigint"}, [(1,), (3,)]), max_broadcast=1)(events)
     counts = live.upserted(kept.groupBy(STAY).count(), str(tmp_path), "counts", [STAY])
     counts.catch_up()
     assert tuples(counts.read()) == [(1, 100)]
