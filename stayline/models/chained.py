@@ -1,11 +1,13 @@
-"""Filling gaps by chained regressions, in a fixed number of passes over the data.
+"""Filling gaps by repeated regression, in a fixed number of passes over the data.
 
-Each variable is regressed on the others, over the rows in which it was measured, and its gaps take
-the predictions. That changes the other regressions, so the sweep is repeated until the fills settle.
+Every gap is predicted from the row's other variables, the regressions are fitted again to the filled
+rows, and so on until the fills settle. Each refit allows for how uncertain the fills are, which makes
+this expectation maximisation (Dempster, Laird and Rubin, 1977). Without that allowance, fills that
+were predicted from each other pass for evidence of ever stronger relations.
 
 A fill is a linear function of the row's measured values, and the same function serves all rows with
-the same pattern of gaps. The sweeps therefore need only each pattern's sums of products, which Spark
-computes once; 14 variables have at most 16,384 patterns, however many rows there are.
+the same pattern of gaps. The iterations therefore need only each pattern's sums of products, which
+Spark computes once; 14 variables have at most 16,384 patterns, however many rows there are.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from stayline import rules
 from stayline.functions.templates import quoted
-from stayline.models.scaling import Scale
+from stayline.models.scaling import OUTLIER_LIMIT, Scale
 from stayline.operators.filling import clip
 from stayline.plans.stages import Extraction
 from stayline.schema import ddl
@@ -34,21 +36,21 @@ _MAX_VARIABLES = 15
 def fill_by_regression(
     rows: DataFrame,
     variables: Sequence[str] = rules.VARIABLE_COLUMNS,
-    ridge: float = 0.05,
-    tolerance: float = 1e-4,
-    max_sweeps: int = 500,
+    ridge: float = 0.01,
+    tolerance: float = 1e-3,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """Fill every gap in the finite `variables`; the new column `filled_cells` counts a row's fills.
 
     `rows` is read three times, so store it. `ridge` steadies the regressions of variables that
-    nearly determine each other. The fills have settled when a sweep moves them by less than
+    nearly determine each other. The fills have settled when an iteration moves them by less than
     `tolerance` standard deviations. A variable that is never measured gets its normal value.
     """
     if len(variables) > _MAX_VARIABLES:
         raise ValueError(f"more than {_MAX_VARIABLES} variables have too many patterns of gaps")
     scale = Scale.of(rows, variables)
-    patterns, products = _sum_products(scale.standardise(rows), variables)
-    fills = _settle(patterns, products, ridge, tolerance, max_sweeps)
+    patterns, products = _sum_products(scale.standardise(rows, limited=True), variables)
+    fills = _settle(patterns, products, ridge, tolerance, max_iterations)
     shared = rows.sparkSession.sparkContext.broadcast((patterns, fills))
     names, means, deviations, factors = list(variables), scale.means, scale.deviations, scale.factors
 
@@ -57,11 +59,11 @@ def fill_by_regression(
         for batch in batches:
             values = batch[names].to_numpy(dtype=float)
             gaps = np.isnan(values)
-            scaled = np.where(gaps, 0, values - means) * factors
+            scaled = np.nan_to_num((values - means) * factors).clip(-OUTLIER_LIMIT, OUTLIER_LIMIT)
             own_maps = maps[np.searchsorted(known_patterns, gaps @ (1 << np.arange(len(names))))]
             guesses = np.einsum("rij,rj->ri", own_maps, np.c_[scaled, np.ones(len(batch))])[:, :-1]
             batch[names] = np.where(gaps, means + guesses * deviations, values)
-            yield batch.assign(filled_cells=gaps.sum(axis=1))
+            yield batch.assign(filled_cells=gaps.sum(axis=1, dtype=np.int32))
 
     return rows.mapInPandas(fill, ddl({**dict(rows.dtypes), "filled_cells": "int"}))
 
@@ -73,16 +75,17 @@ def impute_chained(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sum_products(scaled: DataFrame, variables: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted patterns, with one bit per gap, and for each the sum of `x xᵀ` over its rows.
+    """The sorted patterns, with one bit per gap, and for each the summed outer products of `x`.
 
     `x` is a row's values, with 0 in the gaps, followed by a constant 1.
     """
     names = list(map(quoted, variables))
     pattern = " + ".join(f"IF({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(names))
     terms = [*(f"coalesce({name}, 0)" for name in names), "1D"]
+    vectors = scaled.selectExpr(f"{pattern} AS pattern", *(f"{term} AS x{i}" for i, term in enumerate(terms)))
     left, right = np.triu_indices(len(terms))
-    sums = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(left, right))
-    summed = sorted(scaled.groupBy(F.expr(pattern)).agg(F.expr(f"array({sums})")).collect())
+    sums = ", ".join(f"sum(x{i} * x{j})" for i, j in zip(left, right))
+    summed = sorted(vectors.groupBy("pattern").agg(F.expr(f"array({sums}) AS sums")).collect())
 
     products = np.zeros((len(summed), len(terms), len(terms)))
     for matrix, (_, triangle) in zip(products, summed):
@@ -91,32 +94,26 @@ def _sum_products(scaled: DataFrame, variables: Sequence[str]) -> tuple[np.ndarr
 
 
 def _settle(
-    patterns: np.ndarray, products: np.ndarray, ridge: float, tolerance: float, max_sweeps: int
+    patterns: np.ndarray, products: np.ndarray, ridge: float, tolerance: float, max_iterations: int
 ) -> np.ndarray:
     """Per pattern, the matrix that turns a row's `x` into the same row with its gaps filled."""
-    size = products.shape[1]
-    gaps = (patterns[:, None] >> np.arange(size - 1)) & 1 == 1
-    gap_cells = max(products[:, -1, -1] @ gaps.sum(axis=1), 1)
-    penalty = ridge * np.diag([1.0] * (size - 2) + [0.0])
-    maps = np.tile(np.eye(size), (len(patterns), 1, 1))
-    filled_products = products.copy()
-    for sweep in range(1, max_sweeps + 1):
-        before = maps.copy()
-        for target in np.flatnonzero(gaps.any(axis=0) & ~gaps.all(axis=0)):
-            lacking, others = gaps[:, target], np.arange(size) != target
-            gram = filled_products[~lacking].sum(axis=0)
-            gram /= gram[-1, -1]
-            weights = np.zeros(size)
-            weights[others] = np.linalg.solve(gram[others][:, others] + penalty, gram[others, target])
-            # New fills change one row of a pattern's map, and one row and column of its products.
-            maps[lacking, target] = weights @ maps[lacking]
-            with_others = filled_products[lacking] @ weights
-            with_others[:, target] = with_others @ weights
-            filled_products[lacking, target, :] = filled_products[lacking, :, target] = with_others
-        change = maps - before
-        if np.sum((change @ products) * change) / gap_cells < tolerance**2:
-            log.info("the fills settled after %d sweeps", sweep)
+    size, rows = products.shape[1], products[:, -1, -1]
+    gaps = (patterns[:, None] >> np.arange(size)) & 1 == 1
+    between_gaps = gaps[:, :, None] & gaps[:, None, :]
+    identity, penalty = np.eye(size), ridge * np.diag([1.0] * (size - 1) + [0.0])
+
+    moments, maps = identity, np.zeros_like(products)
+    for iteration in range(1, max_iterations + 1):
+        # The inverse of the moments holds every variable's regression on all the others.
+        precision = np.linalg.inv(moments + penalty)
+        uncertainty = np.linalg.inv(np.where(between_gaps, precision, identity)) * between_gaps
+        change = identity - uncertainty @ precision - maps
+        maps += change
+        if np.sum((change @ products) * change) <= tolerance**2 * (rows @ gaps.sum(axis=1)):
+            log.info("the fills settled after %d iterations", iteration)
             break
+        filled_products = maps @ products @ maps.swapaxes(1, 2) + rows[:, None, None] * uncertainty
+        moments = filled_products.sum(axis=0) / rows.sum()
     else:
-        log.warning("the fills have not settled after %d sweeps", max_sweeps)
+        log.warning("the fills have not settled after %d iterations", max_iterations)
     return maps

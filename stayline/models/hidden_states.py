@@ -36,9 +36,7 @@ send_with_tasks(__name__)
 STATES = "hidden_states"
 _LABELS = {STAY: "bigint", OFFSET: "bigint", "state": "int", "probability": "double"}
 _CONTEXT_HOURS = 24
-# In standard deviations. Without these limits a state would specialise in typing errors, or in one
-# value of a score such as the motor response.
-_LARGEST_VALUE = 4.0
+# As a share of a variable's variance. It keeps a state from specialising in one value of a score.
 _SMALLEST_VARIANCE = 0.2
 
 
@@ -71,9 +69,10 @@ def learn_states(
     Training ends when an iteration gains less than `tolerance` in log-likelihood per hour.
     """
     scale = Scale.of(bins, value_columns(bins))
-    segments = materialize(_segments(scale.standardise(bins), segment_hours), "segments")
+    scaled = scale.standardise(bins, limited=True)
+    segments = materialize(_segments(scaled, segment_hours), "segments")
 
-    model, fit = _initial_model(bins, scale, states), -np.inf
+    model, fit = _initial_model(scaled, states), -np.inf
     for iteration in range(1, max_iterations + 1):
         previous_fit, (model, fit) = fit, _improve(segments, model)
         log.info("iteration %d: log-likelihood per hour %.4f", iteration, fit)
@@ -112,13 +111,13 @@ def _segments(scaled: DataFrame, segment_hours: int) -> DataFrame:
     return blocks.groupBy(STAY, BLOCK).agg(F.expr(hours).alias("hours"))
 
 
-def _initial_model(bins: DataFrame, scale: Scale, states: int) -> StateModel:
+def _initial_model(scaled: DataFrame, states: int) -> StateModel:
     """Lasting states, spread along the direction in which the hours differ most."""
-    names = list(map(quoted, scale.columns))
+    names = list(map(quoted, value_columns(scaled)))
     left, right = np.tril_indices(len(names))
     products = ", ".join(f"coalesce(sum({names[i]} * {names[j]}), 0)" for i, j in zip(left, right))
     scatter = np.zeros((len(names), len(names)))
-    scatter[left, right] = scale.standardise(bins).selectExpr(f"array({products})").first()[0]
+    scatter[left, right] = scaled.selectExpr(f"array({products})").first()[0]
     means = np.outer(np.linspace(-2, 2, states), np.linalg.eigh(scatter).eigenvectors[:, -1])
     uniform = np.full(states, 1 / states)
     return StateModel(uniform, 0.9 * np.eye(states) + 0.1 * uniform, means, np.ones_like(means))
@@ -168,7 +167,7 @@ class _Hours(NamedTuple):
             np.repeat(batch[STAY].to_numpy(), lengths),
             hours.field(OFFSET).to_numpy(),
             hours.field(OWN).to_numpy(zero_copy_only=False),
-            np.nan_to_num(values).clip(-_LARGEST_VALUE, _LARGEST_VALUE),
+            np.nan_to_num(values),
             (~np.isnan(values)).astype(float),
             lengths,
         )

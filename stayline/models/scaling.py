@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline import rules
+from stayline.functions.measures import clamp
 from stayline.functions.templates import array_of, each, literal, quoted
 from stayline.operators.filling import clip, impute
 from stayline.plans.stages import Extraction
 from stayline.schema import STAY
 from stayline.sources.scratch import materialize
 
+# In standard deviations. A model would otherwise follow a mistyped value however far it goes.
+OUTLIER_LIMIT = 3.0
 # A variable that deviates less than this is constant.
 _CONSTANT_DEVIATION = 1e-6
 
@@ -49,13 +52,17 @@ class Scale(NamedTuple):
         """What brings each centred column to deviation 1, or to 0 if it is constant."""
         return 1 / np.where(self.deviations > 0, self.deviations, np.inf)
 
-    def standardise(self, rows: DataFrame) -> DataFrame:
-        """Bring the columns to mean 0 and deviation 1. Null stays null."""
-        scaled = {
-            name: F.expr(f"({quoted(name)} - {literal(mean)}) * {literal(factor)}")
-            for name, mean, factor in zip(self.columns, self.means, self.factors)
-        }
-        return rows.withColumns(scaled)
+    def standardise(self, rows: DataFrame, limited: bool = False) -> DataFrame:
+        """Bring the columns to mean 0 and deviation 1, if `limited` within `OUTLIER_LIMIT`."""
+        scaled = rows.withColumns(
+            {
+                name: F.expr(f"({quoted(name)} - {literal(mean)}) * {literal(factor)}")
+                for name, mean, factor in zip(self.columns, self.means, self.factors)
+            }
+        )
+        if not limited:
+            return scaled
+        return scaled.withColumns({name: clamp(name, -OUTLIER_LIMIT, OUTLIER_LIMIT) for name in self.columns})
 
 
 def stay_profiles(run: Extraction) -> DataFrame:

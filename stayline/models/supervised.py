@@ -17,15 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.templates import array_of, each, literal
-from stayline.models.scaling import Scale
+from stayline.models.scaling import OUTLIER_LIMIT, Scale
 from stayline.sources.scratch import one_row
 
 FIRST_HELD_OUT_YEAR = 2024
 QUALITY_COLUMNS = {"metric": "string", "held_out_rows": "bigint", "model": "double", "baseline": "double"}
 _IS_TRAINING = "NOT held_out AND label IS NOT NULL"
 _IS_TEST = "held_out AND label IS NOT NULL"
-# In standard deviations. A linear model would follow a mistyped value however far it goes.
-_LARGEST_INPUT = 3
 
 
 def held_out(first_year: int = FIRST_HELD_OUT_YEAR) -> Column:
@@ -101,6 +99,6 @@ def _fit_and_score(
 def _terms(scale: Scale) -> Column:
     """An array of each input standardised and limited, 0 for a gap, and of flags for the gaps."""
     standardised = f"(x - {literal(scale.means)}[i]) * {literal(scale.factors)}[i]"
-    limited = f"greatest(-{_LARGEST_INPUT}, least({_LARGEST_INPUT}, coalesce({standardised}, 0)))"
+    limited = f"greatest(-{OUTLIER_LIMIT}, least({OUTLIER_LIMIT}, coalesce({standardised}, 0)))"
     flags = f"transform({array_of(scale.with_gaps)}, x -> double(x IS NULL))"
     return F.expr(f"concat(transform({array_of(scale.columns)}, (x, i) -> {limited}), {flags})")

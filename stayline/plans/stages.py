@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators import cohort, events, filling, series
 from stayline.operators.joins import EventFilter, of_stays
-from stayline.schema import DEMOGRAPHICS, STAY
+from stayline.schema import DEMOGRAPHICS
 from stayline.session import run_together
 from stayline.sources.scratch import materialize
 from stayline.sources.tables import Records

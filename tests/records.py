@@ -143,7 +143,8 @@ _CHARTED_ITEMS = [
 ]
 _ODD_VALUES = [
     None, "", "NA", "nan", "inf", "-Infinity", "1e999", "1E3", "-0", "+5", ".5", "5.", " 70\t", "70\n",
-    "70\u2028", "\u00a070", "７０", "98.6F", "1d", "0x1p3", "1_000", "<5", 'said "no", twice\\', "9" * 400 + "x",
+    "70\u2028", "\u00a070", "７０", "98.6F", "1d", "0x1p3", "1_000", "<5", 'said "no", twice\\',
+    "9" * 400 + "x",
 ]
 # Far apart, and on both sides of the edges of bins and of blocks of time.
 _ODD_OFFSETS = [
@@ -189,7 +190,8 @@ def odd_records(seed: int, stay_ids: Sequence[int]) -> dict[str, list[dict]]:
             entered = rng.choice([None, -10, 0, 61, 2000])
             for name, typical in rng.choices(_LAB_ITEMS, k=rng.choice([0, 0, 1, 4])):
                 extra = {"labresultrevisedoffset": rng.choice([None, 5, 9]), "loadedat": arrival()}
-                tables["lab"] += [result(stay_id, offset, name, value(typical), **extra)] * rng.choice([1, 1, 2])
+                row = result(stay_id, offset, name, value(typical), **extra)
+                tables["lab"] += [row] * rng.choice([1, 1, 2])
             for label, name, typical in rng.choices(_CHARTED_ITEMS, k=rng.choice([0, 1, 3, 30])):
                 extra = {"nursingchartentryoffset": entered, "loadedat": arrival()}
                 row = charted(stay_id, offset, label, name, value(typical), **extra)

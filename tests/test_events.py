@@ -55,4 +55,5 @@ def test_each_unplaced_event_gets_its_first_reason(spark):
     rows = [pulse(None, None), pulse(9, None), pulse(9, 5), pulse(9, 5), pulse(1, 5, "junk"), pulse(2, 5)]
     records = records_of(spark, [stay(1), stay(2, age="3")], nursecharting=rows)
     unplaced = find_unplaced(selected_events(records.lab, records.charting), records.patient)
-    assert tuples(unplaced, STAY, "reason") == [(None, "no_stay"), (9, "no_offset"), *[(9, "unknown_stay")] * 2]
+    reasons = tuples(unplaced, STAY, "reason")
+    assert reasons == [(None, "no_stay"), (9, "no_offset"), (9, "unknown_stay"), (9, "unknown_stay")]

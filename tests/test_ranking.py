@@ -21,7 +21,8 @@ def test_rows_are_numbered_without_gaps_across_tasks(spark, count):
 
 def test_quantiles_are_exact_for_groups_that_span_tasks(spark):
     rng = random.Random(0)
-    groups = {group: [rng.randrange(-150, 150) for _ in range(n)] for group, n in [(None, 900), (1, 1), (2, 10)]}
+    sizes = {None: 900, 1: 1, 2: 10}
+    groups = {group: [rng.randrange(-150, 150) for _ in range(size)] for group, size in sizes.items()}
     members = [(group, value) for group, values in groups.items() for value in [*values, None]]
     ranked = ranking.ranked_histogram(frame(spark, {"group": "int", "x": "int"}, members), ["group"], "x")
     summary = ranked.groupBy("group").agg(

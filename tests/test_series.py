@@ -25,8 +25,9 @@ EVENT_LISTS = st.lists(
 
 
 def test_one_stay_from_raw_rows_to_the_dataset(spark):
+    heart_rates = [(-70, 70), (-30, 80), (10, 100), (10, 90), (125, 60), (130, 400)]
     nurse = [
-        *(pulse(1, *reading) for reading in [(-70, 70), (-30, 80), (10, 100), (10, 90), (125, 60), (130, 400)]),
+        *(pulse(1, *reading) for reading in heart_rates),
         charted(1, 50, "Temperature", "Temperature (F)", 98.6),
         charted(1, 50, "Temperature", "Temperature (C)", 36.5),
         charted(1, 130, "O2 Saturation", "O2 Saturation", 95),

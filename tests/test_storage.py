@@ -21,7 +21,8 @@ def test_csv_outputs_keep_every_value(spark):
 
 
 def test_the_empty_text_is_missing_in_outputs_as_in_inputs(spark):
-    assert tuples(OutputFolder(spark).write_csv("table", frame(spark, COLUMNS, [(1, "", 0.0)]))) == [(1, None, 0)]
+    written = OutputFolder(spark).write_csv("table", frame(spark, COLUMNS, [(1, "", 0.0)]))
+    assert tuples(written) == [(1, None, 0)]
 
 
 def test_a_rerun_replaces_a_table_but_a_failed_one_does_not(spark, tmp_path):

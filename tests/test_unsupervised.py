@@ -106,14 +106,17 @@ def test_chained_fills_equal_regressions_run_on_the_rows_themselves(spark):
     filled = filled.orderBy(STAY).toPandas()
 
     mean, deviation = np.nanmean(seen, axis=0), np.nanstd(seen, axis=0)
-    scaled = np.nan_to_num((seen - mean) / deviation)
-    for target in [0, 1, 2, 3] * 200:
-        inputs, known = np.c_[np.delete(scaled, target, axis=1), np.ones(600)], ~gaps[:, target]
-        gram = inputs[known].T @ inputs[known] + known.sum() * ridge * np.diag([1, 1, 1, 0])
-        weights = np.linalg.solve(gram, inputs[known].T @ scaled[known, target])
-        scaled[~known, target] = inputs[~known] @ weights
-
-    np.testing.assert_allclose(filled[names], mean + scaled * deviation, atol=1e-6)
+    rows, moments = np.c_[((seen - mean) / deviation).clip(-3, 3), np.ones(600)], np.eye(5)
+    for _ in range(150):
+        steadied, moments = moments + ridge * np.diag([1, 1, 1, 1, 0]), np.zeros((5, 5))
+        for row, lacking in zip(rows, np.c_[gaps, np.zeros(600, bool)]):
+            weights = np.linalg.solve(steadied[~lacking][:, ~lacking], steadied[~lacking][:, lacking])
+            row[lacking] = row[~lacking] @ weights
+            unexplained = steadied[lacking][:, lacking] - steadied[lacking][:, ~lacking] @ weights
+            moments += np.outer(row, row) / 600
+            moments[np.ix_(lacking, lacking)] += unexplained / 600
+
+    np.testing.assert_allclose(filled[names], np.where(gaps, mean + rows[:, :4] * deviation, seen), atol=1e-6)
     assert list(filled["filled_cells"]) == list(gaps.sum(axis=1))
     assert np.abs(filled[names].to_numpy() - truth)[gaps].mean() < 0.5 * np.abs(mean - truth)[gaps].mean()
 
