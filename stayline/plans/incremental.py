@@ -6,6 +6,8 @@ and a load that is applied twice changes nothing.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+from dataclasses import asdict
 from datetime import datetime
 from typing import NamedTuple
 
@@ -28,6 +30,7 @@ from stayline.session import run_together
 from stayline.sources.scratch import materialize, scratch_folder
 from stayline.sources.table_store import Commit, StayTable, Table, TableStore
 from stayline.sources.tables import Records
+from stayline.sources.versions import fingerprint
 from stayline.study import STANDARD, Study
 
 DEFAULT_CUTOFF = datetime(2024, 1, 1)
@@ -66,7 +69,7 @@ class StoredCohort:
 
     def merge(self, patient: DataFrame) -> CohortChange:
         """Take in raw patient rows. Stays that were merged before are ignored."""
-        with self.store.commit() as commit:
+        with _commit(self.store, self.study) as commit:
             return self.merge_into(commit, patient)
 
     def merge_into(self, commit: Commit, patient: DataFrame) -> CohortChange:
@@ -109,7 +112,7 @@ def rebuild_stays(partials: DataFrame, members: DataFrame, study: Study) -> Data
 
 
 class StoredDataset:
-    """An hourly dataset that takes in new stays and late events. Use one study per folder.
+    """An hourly dataset that takes in new stays and late events.
 
     Only the stays that a load affects are rebuilt, and always whole: one late event can move a
     glucose result into another hour, or take a series over the length limit.
@@ -128,7 +131,7 @@ class StoredDataset:
     def apply(self, load: Records) -> DataFrame:
         """Take in new rows of the three raw tables, and return the ids of the affected stays."""
         partials = series.pivot_partial(Extraction(load, self.study).events, self.study.items)
-        with self.store.commit() as commit:
+        with _commit(self.store, self.study) as commit:
             change, minutes = run_together(
                 self.store.spark,
                 lambda: self.cohort.merge_into(commit, load.patient),
@@ -196,6 +199,14 @@ def refresh_dataset(
     return flagged.select(*after.columns, action.alias("action"))
 
 
+def _commit(store: TableStore, study: Study) -> AbstractContextManager[Commit]:
+    """A commit for the study that the store was begun with. Another would mix two sets of rules."""
+    label = fingerprint(asdict(study))
+    if store.last_label() not in (None, label):
+        raise ValueError("this folder holds the tables of another study")
+    return store.commit(label)
+
+
 def _loaded_before(cutoff: datetime) -> Column:
     # Given as text, so that the session's time zone plays no part.
     return F.col(LOADED_AT) < F.lit(cutoff.isoformat()).cast("timestamp_ntz")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from stayline.session import run_together
 from stayline.sources import filesystem
 from stayline.sources.outputs import OutputFolder, csv_reader, csv_writer
 from stayline.sources.scratch import materialize
-from stayline.sources.tables import CHARTING, LAB, PATIENT, RawTable, Records
+from stayline.sources.tables import RAW_TABLES, RawTable, Records
+from stayline.sources.versions import fingerprint
 from stayline.study import STANDARD, Study
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,13 @@ STAGES = (ALL_STAYS, LAB_EVENTS, NURSE_EVENTS, SERIES, ALL_DATA)
 _CSV_STAGES = (ALL_STAYS, ALL_DATA)
 
 
+class _Finished(NamedTuple):
+    """A stage's stored rows, and the fingerprint of everything that they depend on."""
+
+    rows: DataFrame
+    fingerprint: str
+
+
 class ResumableExtraction:
     """Runs the `STAGES` into an output folder, skipping those that are already there.
 
@@ -53,56 +61,55 @@ class ResumableExtraction:
 
     def run(self) -> DataFrame:
         """Finish whatever is left to do, and return `all_data` as read back."""
-        study = self.study
-        run = Extraction(Records.read(self.spark, self.input_dir, self.input_format), study)
-
-        def from_input(table: RawTable, name: str, columns: Columns, settings: list, build: Callable):
-            return lambda: self._stage(name, columns, [self._listing(table), settings], build)
-
-        charted = [study.charting_labels, study.charting_names]
-        (cohort, cohort_key), (lab, lab_key), (nurse, nurse_key) = run_together(
-            self.spark,
-            from_input(PATIENT, ALL_STAYS, COHORT, [study.min_age, study.max_age], lambda: run.cohort),
-            from_input(LAB, LAB_EVENTS, EVENTS, [study.lab_names], lambda: run.lab_events),
-            from_input(CHARTING, NURSE_EVENTS, EVENTS, charted, lambda: run.nurse_events),
-        )
+        cohort, lab, nurse = inputs = self._input_stages()
 
         def build_series() -> DataFrame:
-            bins = materialize(bin_events(nurse.unionByName(lab), study), "bins")
-            return assemble_dataset(bins, cohort, study).rows
+            bins = materialize(bin_events(nurse.rows.unionByName(lab.rows), self.study), "bins")
+            return assemble_dataset(bins, cohort.rows, self.study).rows
 
-        columns = dataset_columns(study.variables)
-        depends_on = [cohort_key, lab_key, nurse_key, asdict(study)]
-        series, series_key = self._stage(SERIES, columns, depends_on, build_series)
-        all_data, _ = self._stage(ALL_DATA, columns, [series_key], lambda: series.orderBy(STAY, OFFSET))
-        return all_data
+        columns = dataset_columns(self.study.variables)
+        depends_on = [asdict(self.study), *(stage.fingerprint for stage in inputs)]
+        series = self._stage(SERIES, columns, depends_on, build_series)
+        combine = partial(series.rows.orderBy, STAY, OFFSET)
+        return self._stage(ALL_DATA, columns, [series.fingerprint], combine).rows
 
     def store(self, stage: str, rows: DataFrame, path: str) -> None:
         """Write one stage's rows. The stage counts as finished only if this returns."""
         writer = csv_writer(rows) if stage in _CSV_STAGES else rows.write.format("parquet")
         writer.save(path)
 
-    def _stage(
-        self, stage: str, columns: Columns, depends_on: list, build: Callable[[], DataFrame]
-    ) -> tuple[DataFrame, str]:
-        """A stage's stored rows and fingerprint; it is built unless its current version fits."""
-        fingerprint = hashlib.sha256(json.dumps(depends_on, sort_keys=True).encode()).hexdigest()
-        versions = self.output.versions(stage)
-        if [version.label for version in versions.published()[-1:]] == [fingerprint]:
+    def _input_stages(self) -> list[_Finished]:
+        """The cohort, the lab events and the nurse events, which do not depend on each other."""
+        study = self.study
+        run = Extraction(Records.read(self.spark, self.input_dir, self.input_format), study)
+        patient_files, lab_files, charting_files = map(self._listing, RAW_TABLES)
+        ages, charted = [study.min_age, study.max_age], [study.charting_labels, study.charting_names]
+        return run_together(
+            self.spark,
+            partial(self._stage, ALL_STAYS, COHORT, [patient_files, ages], lambda: run.cohort),
+            partial(self._stage, LAB_EVENTS, EVENTS, [lab_files, study.lab_names], lambda: run.lab_events),
+            partial(self._stage, NURSE_EVENTS, EVENTS, [charting_files, charted], lambda: run.nurse_events),
+        )
+
+    def _stage(self, stage: str, columns: Columns, depends_on: list, build: Callable) -> _Finished:
+        """Build and store a stage, unless its current version depends on the very same things."""
+        label, versions = fingerprint(depends_on), self.output.versions(stage)
+        published = versions.published()
+        if published and published[-1].label == label:
             log.info("stage %s is already finished", stage)
         else:
             log.info("running stage %s", stage)
-            with versions.new_version(fingerprint) as version:
+            with versions.new_version(label) as version:
                 self.store(stage, build(), version.path)
         path = versions.current().path
         if stage in _CSV_STAGES:
-            return csv_reader(self.spark, columns).load(path), fingerprint
-        return self.spark.read.schema(ddl(columns)).parquet(path), fingerprint
+            return _Finished(csv_reader(self.spark, columns).load(path), label)
+        return _Finished(self.spark.read.schema(ddl(columns)).parquet(path), label)
 
-    def _listing(self, table: RawTable) -> str:
+    def _listing(self, table: RawTable) -> list:
         """A digest of the paths, sizes and modification times of a table's files."""
         path = table.path(self.input_dir, self.input_format)
         filesystem.require_input(self.spark, path)
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
         digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        return str(tuple(files.agg(F.count("*"), F.sum("length"), digest).first()))
+        return list(files.agg(F.count("*"), F.sum("length"), digest).first())

@@ -7,23 +7,31 @@ from pyspark.sql import functions as F
 
 from stayline import rules
 from stayline.functions.parsing import lookup
-from stayline.functions.templates import each, literal
+from stayline.functions.templates import each, literal, replacing
 from stayline.operators import series
 from stayline.operators.filling import clip
 from stayline.operators.joins import of_stays
 from stayline.operators.ranking import count_values, lower_quantile, mean_value, ranked_histogram
 from stayline.operators.timeline import Timeline
-from stayline.plans.series import bin_series
 from stayline.plans.stages import Extraction
-from stayline.schema import HOSPITAL, ITEM, OFFSET, STAY, VALUE, value_columns
+from stayline.schema import DEMOGRAPHICS, HOSPITAL, ITEM, OFFSET, STAY, VALUE, value_columns
 from stayline.sources.scratch import materialize
 from stayline.study import STANDARD, Study
 
 
-def count_missing(wide: DataFrame) -> DataFrame:
-    """Per column of a series: the rows in which it is null, and the stays that never have it."""
-    columns = value_columns(wide)
-    per_stay = wide.groupBy(STAY).agg(F.count("*").alias("length"), *each(columns, "count({0})"))
+def count_missing(bins: DataFrame, stays: DataFrame) -> DataFrame:
+    """Per column of `bins` joined with `stays`: its null rows, and the stays that never have it.
+
+    The bins are counted before the join, since a column of `stays` is in all of a stay's rows or none.
+    """
+    variables, constants = value_columns(bins), value_columns(stays)
+    columns = [*variables, *constants]
+    per_stay = (
+        bins.groupBy(STAY)
+        .agg(F.count("*").alias("length"), *each(variables, "count({0})"))
+        .join(stays, STAY)
+        .withColumns(replacing(constants, "IF({0} IS NULL, 0, length)"))
+    )
     totals = per_stay.agg(
         F.expr("coalesce(sum(length), 0) AS total_rows"),
         *each(columns, "coalesce(sum(length - {0}), 0)", "{0}_rows"),
@@ -37,7 +45,8 @@ def count_missing(wide: DataFrame) -> DataFrame:
 
 def missing_value_counts(spark: SparkSession, data_dir: str, study: Study = STANDARD) -> DataFrame:
     """The gaps in each column of the cohort's hourly series, before any is filled."""
-    return count_missing(bin_series(spark, data_dir, study))
+    run = Extraction.read(spark, data_dir, study)
+    return count_missing(run.bins, run.cohort.select(*DEMOGRAPHICS))
 
 
 def measure_coverage(bins: DataFrame, stays: DataFrame, study: Study = STANDARD) -> DataFrame:

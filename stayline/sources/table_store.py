@@ -20,6 +20,7 @@ from stayline.sources import filesystem
 from stayline.sources.scratch import empty_frame, write_and_read
 from stayline.sources.versions import Version, VersionedFolder
 
+COMMITS_BEFORE_COMPACTION = 64
 _SNAPSHOT = "snapshot."
 _BOOKKEEPING = {"_commit": "int", "_cleared": "boolean"}
 
@@ -101,6 +102,8 @@ class TableStore:
         """Collect writes, which readers see together once the block ends without an error."""
         with self._versions.new_version(label) as version:
             yield Commit(version)
+        if len(self.commits()) > COMMITS_BEFORE_COMPACTION:
+            self.compact()
 
     def read(self, table: Table, stays: DataFrame | None = None) -> DataFrame:
         """A table as of now, or its rows of `stays`. Later commits do not alter the result."""

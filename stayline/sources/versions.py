@@ -12,6 +12,8 @@ writer at a time.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -66,6 +68,11 @@ class VersionedFolder:
         filesystem.create_marker(self.spark, f"{version.path}/{marker}")
 
 
+def fingerprint(facts: object) -> str:
+    """A label that changes with `facts`, which are made of texts, numbers, lists and dictionaries."""
+    return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
+
+
 def _version_number(path: str) -> int:
     """The number in a version's folder name; 0 for any other folder."""
     digits = path.rpartition("/v")[2]

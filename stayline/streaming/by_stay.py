@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from stayline.operators import events, series
+from stayline.operators.joins import of_stays
 from stayline.operators.timeline import Timeline
 from stayline.plans.incremental import dataset_table, minutes_table, rebuild_stays
 from stayline.schema import OFFSET, STAY, series_columns
@@ -26,13 +27,14 @@ def live_dataset(feeds: Records, cohort: DataFrame, root: str, study: Study = ST
 
     A stay enters when its series is long enough, and is withdrawn whole when it grows too long.
     """
+    members = materialize(cohort, "cohort")
     return rebuilt_by_stay(
         events.selected_events(feeds.lab, feeds.charting, study),
         root,
         digests=minutes_table(study),
-        digest=partial(series.pivot_partial, items=study.items),
+        digest=lambda batch: of_stays(series.pivot_partial(batch, study.items), members),
         result=dataset_table(study),
-        rebuild=partial(rebuild_stays, members=materialize(cohort, "cohort"), study=study),
+        rebuild=partial(rebuild_stays, members=members, study=study),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.schema import STAY
+from stayline.session import SHUFFLE_PARTITIONS, stored_partitions
 from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.table_store import Commit, KeyedTable, StayTable, Table, TableStore
 
@@ -20,7 +21,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-COMMITS_BEFORE_COMPACTION = 64
 
 
 class LiveTable:
@@ -55,7 +55,8 @@ class LiveTable:
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .foreachBatch(self._commit_batch)
         )
-        with _default_settings(self._stream.sparkSession, _STATE_SETTINGS):
+        spark = self._stream.sparkSession
+        with _default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(stored_partitions(spark))}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -70,8 +71,6 @@ class LiveTable:
             return
         with scratch_scope(), self.store.commit(label) as commit:
             self._write_batch(commit, batch)
-        if len(self.store.commits()) > COMMITS_BEFORE_COMPACTION:
-            self.store.compact()
 
 
 def upserted(aggregate: DataFrame, root: str, name: str, key: Sequence[str]) -> LiveTable:

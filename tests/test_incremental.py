@@ -20,6 +20,8 @@ def test_people_leave_for_good_and_codes_stay(spark, tmp_path):
     assert merge(*second, (6, "A", "Gout"), (7, "E", "Asthma")) == [(2, 1), (4, 3), (5, 2), (7, 0)]
     dictionary = stored.store.read(incremental.DICTIONARY)
     assert tuples(dictionary) == list(enumerate(["Asthma", "Burn", "Fall", "Drowning"]))
+    with pytest.raises(ValueError, match="another study"):
+        StoredCohort.at(spark, str(tmp_path), Study(min_age=16)).merge(table(spark, "patient", []))
 
 
 def test_a_load_rebuilds_only_its_stays_even_if_stopped_or_repeated(spark, tmp_path, monkeypatch):

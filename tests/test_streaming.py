@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from stayline.operators.joins import EventFilter
 from stayline.schema import EVENTS, OFFSET, STAY, VALUE
-from stayline.sources import filesystem
+from stayline.sources import filesystem, table_store
 from stayline.streaming import backfill, by_stay, keyed, live
 from stayline.streaming.feeds import land, open_feeds
 from tests.records import charted, frame, pulse, result, stay, table, tuples, write_tables
@@ -68,7 +68,7 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, feeds, send, monkeypatch,
 
 
 def test_a_late_row_joins_two_sessions(tmp_path, feeds, send, monkeypatch):
-    monkeypatch.setattr(live, "COMMITS_BEFORE_COMPACTION", 1)
+    monkeypatch.setattr(table_store, "COMMITS_BEFORE_COMPACTION", 1)
     sessions = by_stay.live_sessions(feeds, str(tmp_path))
     send(nursecharting=[pulse(1, -179), pulse(1, 0), pulse(1, 180), pulse(2, 0)])
     crash_once(sessions, monkeypatch, after_storing=True)
