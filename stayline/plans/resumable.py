@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from stayline.plans.cohort import ALL_STAYS
 from stayline.plans.extraction import ALL_DATA
-from stayline.plans.stages import Extraction, assemble_dataset, bin_events
+from stayline.plans.stages import Extraction, dataset_from_events
 from stayline.schema import COHORT, EVENTS, OFFSET, STAY, Columns, dataset_columns, ddl
 from stayline.session import run_together
 from stayline.sources import filesystem
 from stayline.sources.outputs import OutputFolder, csv_reader, csv_writer
-from stayline.sources.scratch import materialize
 from stayline.sources.tables import RAW_TABLES, RawTable, Records
 from stayline.sources.versions import fingerprint
 from stayline.study import STANDARD, Study
@@ -64,8 +63,7 @@ class ResumableExtraction:
         cohort, lab, nurse = inputs = self._input_stages()
 
         def build_series() -> DataFrame:
-            bins = materialize(bin_events(nurse.rows.unionByName(lab.rows), self.study), "bins")
-            return assemble_dataset(bins, cohort.rows, self.study).rows
+            return dataset_from_events(cohort.rows, nurse.rows.unionByName(lab.rows), self.study).rows
 
         columns = dataset_columns(self.study.variables)
         depends_on = [asdict(self.study), *(stage.fingerprint for stage in inputs)]

@@ -51,6 +51,11 @@ def assemble_dataset(bins: DataFrame, demographics: DataFrame, study: Study) ->
     return Dataset(finish_series(bins, judged, study), judged)
 
 
+def dataset_from_events(demographics: DataFrame, long_events: DataFrame, study: Study) -> Dataset:
+    """The second half of an extraction, for a cohort and cleaned events that were stored earlier."""
+    return assemble_dataset(materialize(bin_events(long_events, study), "bins"), demographics, study)
+
+
 class Extraction:
     """A study applied to records. Each stage is built when it is first asked for, and only once.
 

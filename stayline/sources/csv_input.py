@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stayline.functions import csv_fields
 from stayline.functions.measures import bin_index
 from stayline.functions.parsing import parse_as
-from stayline.functions.templates import literal
+from stayline.functions.templates import literal, replacing
 from stayline.schema import FILE_ORDER, Columns, require_columns
 from stayline.sources import filesystem
 from stayline.sources.scratch import materialize
@@ -38,6 +38,7 @@ def read_csv_table(
     """
     filesystem.require_input(spark, path)
     lines = spark.read.text(path, lineSep="\n").select(_line(), *(_place() if ordered else ()))
+    # Spark reads the largest split first, and no split of a file is larger than its first.
     first = lines.select(csv_fields.header_names("line")).first()
     header = first[0] if first else []
     require_columns(header, columns, path)
@@ -106,10 +107,8 @@ class CsvTexts(CsvFiles):
 
     def __init__(self, texts: DataFrame) -> None:
         has_text = ~F.col("filetext").isin("", csv_fields.BYTE_ORDER_MARK)
-        self.files = (
-            texts.withColumn("header", F.split("filetext", csv_fields.LINE_END, 2)[0])
-            .withColumn("header", F.when(has_text, csv_fields.header_names("header")))
-        )
+        first_lines = texts.withColumn("header", F.split("filetext", csv_fields.LINE_END, 2)[0])
+        self.files = first_lines.withColumn("header", F.when(has_text, csv_fields.header_names("header")))
 
     def _with_lines(self, files: DataFrame) -> DataFrame:
         # Lines are dealt out in chunks, so that many tasks share the parsing of a large file.
@@ -122,7 +121,10 @@ class CsvTexts(CsvFiles):
 
 
 class CsvFolder(CsvFiles):
-    """The files anywhere below a folder. Only those named `*.csv` are read; large ones are split."""
+    """The files anywhere below a folder, each with its `relative_path` there.
+
+    Only those named `*.csv` are read, and large ones are split among tasks.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         filesystem.require_input(spark, root)
@@ -147,7 +149,9 @@ class CsvFolder(CsvFiles):
         headers = self._splits.where(F.col("split") == 0).select(
             "filepath", csv_fields.header_names("first_line").alias("header")
         )
-        self.files = listed.select(_filepath("uri")).join(headers, "filepath", "left")
+        above = rf"^\w+:(//[^/]*)?(/[^/]+){{{filesystem.depth(spark, root)}}}/"
+        paths = listed.select(_filepath("uri"), F.regexp_replace("uri", above, "").alias("relative_path"))
+        self.files = paths.join(headers, "filepath", "left")
 
     def _with_lines(self, files: DataFrame) -> DataFrame:
         splits = self._splits.select("filepath", "split", "row_to_line").join(files, "filepath")
@@ -176,6 +180,23 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("surplus") > 0).select("filepath", "line_no", "rejected_line")
 
 
+def stored_rows(source: CsvFiles, files: DataFrame, columns: Columns) -> DataFrame:
+    """The rows of files that a program wrote, rather than a hospital.
+
+    A line with surplus fields is damage, and fails the job. An integer may be written as `12.0`, as
+    tools without a nullable integer type do.
+    """
+    integers = {name: kind for name, kind in columns.items() if kind in ("int", "bigint")}
+    lines = source.parse(files, {**columns, **dict.fromkeys(integers, "string")})
+    damage = F.format_string("surplus fields in %s, line %d", "filepath", "line_no")
+    return (
+        lines.where(F.assert_true(F.col("surplus") <= 0, damage).isNull())
+        .withColumns(replacing(integers, "regexp_replace({0}, '[.]0$', '')"))
+        .withColumns({name: parse_as(name, kind) for name, kind in integers.items()})
+        .select(*columns)
+    )
+
+
 def _line() -> Column:
     """A text scan's line without the CR of a CRLF. A CR anywhere else is data."""
     return F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")

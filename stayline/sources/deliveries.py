@@ -40,7 +40,7 @@ class Deliveries:
         source = CsvFolder(spark, inbox)
         named = source.files.withColumns(
             {
-                DELIVERY: F.regexp_extract("filepath", r"/(\d+)/[^/]+$", 1).try_cast("bigint"),
+                DELIVERY: F.regexp_extract("relative_path", r"^(\d+)/[^/]+$", 1).try_cast("bigint"),
                 "filename": F.substring_index("filepath", "/", -1),
             }
         )

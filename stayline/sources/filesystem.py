@@ -22,6 +22,12 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of its file system to `path`."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).depth()
+
+
 def glob(spark: SparkSession, pattern: str, *, folders: bool = False) -> list[str]:
     """The sorted paths of the files, or else the folders, that match `pattern`."""
     store, location = _locate(spark, pattern)

@@ -113,6 +113,14 @@ def write_tables(folder: Path, base: Path | None = None, **tables: Sequence[dict
     return str(folder)
 
 
+def write_files(folder: Path, texts: dict[str, str]) -> str:
+    """Write texts, byte for byte, to their paths below a folder."""
+    for name, text in texts.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def csv_text(rows: Iterable[dict], columns: Sequence[str], missing: str = "", **dialect) -> str:
     """The rows as headed CSV, one line each."""
     text = io.StringIO()

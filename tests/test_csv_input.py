@@ -14,7 +14,7 @@ from stayline.sources.csv_input import CsvTexts, accepted_lines, read_csv_table
 from stayline.sources.deliveries import Deliveries
 from stayline.sources.tables import CHARTING, LAB
 from tests.comparison import assert_same_rows
-from tests.records import csv_text, frame, odd_deliveries, table, tuples, write_tables
+from tests.records import csv_text, frame, odd_deliveries, table, tuples, write_files, write_tables
 
 COLUMNS = {STAY: "bigint", "note": "string"}
 
@@ -23,9 +23,7 @@ COLUMNS = {STAY: "bigint", "note": "string"}
 def delivered(tmp_path_factory):
     """The same deliveries as a table in a folder, and as files in its `inbox`."""
     folder, files = tmp_path_factory.mktemp("delivered files"), odd_deliveries(seed=2)
-    for file in files:
-        (folder / file["filepath"]).parent.mkdir(parents=True, exist_ok=True)
-        (folder / file["filepath"]).write_bytes(file["filetext"].encode())
+    write_files(folder, {file["filepath"]: file["filetext"] for file in files})
     return write_tables(folder, csv_files=files)
 
 
