@@ -16,6 +16,7 @@ from stayline.plans.deliveries import extract_from_deliveries
 from stayline.plans.extraction import ALL_DATA, combine_batches, extract
 from stayline.plans.incremental import StoredDataset
 from stayline.plans.resumable import ResumableExtraction
+from stayline.schema import MissingColumnsError
 from stayline.session import build_session
 from stayline.sources.outputs import OutputFolder
 from stayline.sources.tables import INPUT_FORMATS, Records
@@ -34,7 +35,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"{args.job.__name__} takes no study options")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stayline").setLevel(logging.INFO)
-    print(args.run(SparkSession.getActiveSession() or build_session(), args, study))
+    try:
+        print(args.run(SparkSession.getActiveSession() or build_session(), args, study))
+    except (FileNotFoundError, MissingColumnsError) as problem:
+        parser.exit(1, f"{parser.prog}: {problem}\n")
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:

@@ -98,13 +98,15 @@ class Timeline:
     def with_margins(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Assign rows to blocks, and add to each block copies of the rows within reach of it.
 
-        Adds the columns `BLOCK` and `OWN`, which is false for the copies.
+        Adds the columns `BLOCK` and `OWN`, which is false for the copies. The result is partitioned
+        by block explicitly: input that a join left partitioned by stay would otherwise remain so.
         """
         span, time = max(self.block_span, before, after), quoted(self.time)
         steps = (0, -before, after) if self.descending else (0, before, -after)
         blocks = ", ".join(f"coalesce(try_add({time}, {step}), {time}) div {span}" for step in steps)
         copies = rows.withColumn(BLOCK, F.expr(f"explode(array_distinct(array({blocks})))"))
-        return copies.withColumn(OWN, F.col(BLOCK) == bin_index(self.time, span))
+        is_own = F.col(BLOCK) == bin_index(self.time, span)
+        return copies.repartition(*self.keys, BLOCK).withColumn(OWN, is_own)
 
     def _two_level(
         self, rows: DataFrame, summary: Mapping[str, str], across: str, values: Mapping[str, str]

@@ -86,8 +86,7 @@ def clip_ranges(spark: SparkSession, data_dir: str, study: Study = STANDARD) ->
 def filter_series_length(spark: SparkSession, data_dir: str, study: Study = STANDARD) -> DataFrame:
     """The series of the stays that reach the dataset, as observed: nothing filled or clipped."""
     run = Extraction.read(spark, data_dir, study)
-    kept = series.kept_stays(run.judge(run.stored_bins))
-    return of_stays(run.stored_bins, kept)
+    return of_stays(run.stored_bins, run.kept_stays)
 
 
 def fill_empty_hours(
@@ -96,7 +95,7 @@ def fill_empty_hours(
     """A regular hourly series: values carried forward, clipped, and copied into empty hours."""
     run = Extraction.read(spark, data_dir, study)
     filled = filling.clip(filling.impute(run.stored_bins, "forward", study.normals), study.bounds)
-    return filling.bridge_gaps(run.of_cohort(filled), max_gap)
+    return run.of_cohort(filling.bridge_gaps(filled, max_gap))
 
 
 def bin_unlisted_items(

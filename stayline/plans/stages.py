@@ -145,6 +145,11 @@ class Extraction:
         """`stays`, each with its number of rows in `bins` or `stored_bins`, and its verdict."""
         return series.judge_lengths(self.stays, bins, self.study.min_bins, self.study.max_bins)
 
+    @cached_property
+    def kept_stays(self) -> DataFrame:
+        """The rows of `stays` whose series has a usable length."""
+        return materialize(series.kept_stays(self.judge(self.stored_bins)), "stays")
+
     @cached_property
     def dataset(self) -> Dataset:
         """The end of the extraction."""

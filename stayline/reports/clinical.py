@@ -12,7 +12,7 @@ from stayline.functions.templates import array_of, literal
 from stayline.operators.events import of_items, plausible, resolve_duplicates
 from stayline.operators.filling import blank_implausible, clip
 from stayline.operators.ranking import interpolated_quantile, mean_value, ranked_histogram
-from stayline.operators.series import by_item, kept_stays, pivot
+from stayline.operators.series import by_item, pivot
 from stayline.operators.timeline import Timeline
 from stayline.plans.stages import Extraction
 from stayline.schema import HOSPITAL_STATUS, ITEM, OFFSET, STAY, VALUE
@@ -148,7 +148,7 @@ def trace_trajectories(bins: DataFrame, stays: DataFrame) -> DataFrame:
 def trajectories_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's typical course in the dataset, for survivors and for those who died."""
     run = Extraction.read(spark, data_dir)
-    return trace_trajectories(clip(run.stored_bins), kept_stays(run.judge(run.stored_bins)))
+    return trace_trajectories(clip(run.stored_bins), run.kept_stays)
 
 
 def correlate_variables(bins: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.functions.templates import quoted
+from stayline.functions.templates import each, quoted
 from stayline.schema import STAY, Columns, ddl
 from stayline.sources import filesystem
 from stayline.sources.scratch import empty_frame, write_and_read
@@ -44,9 +44,8 @@ class KeyedTable(Table):
     key: tuple[str, ...]
 
     def current_rows(self, history: DataFrame) -> DataFrame:
-        # A key has at most one row per commit.
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
-        return history.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        others = (name for name in history.columns if name not in self.key)
+        return history.groupBy(*self.key).agg(*each(others, "max_by({0}, _commit)"))
 
 
 @dataclass(frozen=True)

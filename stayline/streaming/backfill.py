@@ -20,7 +20,7 @@ from stayline.session import run_together
 from stayline.sources.scratch import scratch_folder
 from stayline.sources.tables import CHARTING, LAB, PATIENT, RawTable, Records
 from stayline.streaming import by_stay, keyed
-from stayline.streaming.feeds import FEED_COLUMNS, land, open_feeds
+from stayline.streaming.feeds import FEED_COLUMNS, Load, open_feeds
 from stayline.streaming.live import LiveTable
 
 PERIODS = 3
@@ -43,14 +43,17 @@ def backfill(
     records, landing = Records.read(spark, data_dir), f"{root}/landing"
     history = {t.name: records.open_table(t).select(*FEED_COLUMNS[t.name]) for t in tables}
 
-    live = None
-    for number, in_period in enumerate(_periods(list(history.values()), periods)):
-        deliveries = (
-            partial(land, rows.where(in_period), landing, table, f"history-{number}")
-            for table, rows in history.items()
-        )
-        run_together(spark, *deliveries)
-        live = live or define(open_feeds(spark, landing), root=root)
+    writes = [
+        partial(Load, rows.where(in_period), landing, table, f"history-{number}")
+        for number, in_period in enumerate(_periods(list(history.values()), periods))
+        for table, rows in history.items()
+    ]
+    loads = run_together(spark, *writes)
+
+    live = define(open_feeds(spark, landing), root=root)
+    for first in range(0, len(loads), len(tables)):
+        for load in loads[first : first + len(tables)]:
+            load.release()
         live.catch_up()
     return live.read()
 

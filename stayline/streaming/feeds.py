@@ -33,11 +33,21 @@ def open_feeds(spark: SparkSession, landing: str, files_per_batch: int | None =
     return Records(open_table)
 
 
-def land(rows: DataFrame, landing: str, table: str, name: str) -> None:
-    """Add rows to a feed, all at once, unless rows have been landed under that name before."""
-    spark, feed = rows.sparkSession, f"{landing}/{table}"
-    if not filesystem.exists(spark, f"{feed}/{name}"):
-        # Spark's readers do not look into folders whose name starts with an underscore.
-        hidden = filesystem.TemporaryFolder(spark, feed, "_landing")
-        rows.write.parquet(hidden.path, mode="append")
-        hidden.keep_as(f"{feed}/{name}")
+class Load:
+    """Rows written beside a feed, which sees them all at once when they are released.
+
+    A load whose name the feed has already received is not written or released again.
+    """
+
+    def __init__(self, rows: DataFrame, landing: str, table: str, name: str) -> None:
+        spark, feed = rows.sparkSession, f"{landing}/{table}"
+        self._path, self._hidden = f"{feed}/{name}", None
+        if not filesystem.exists(spark, self._path):
+            # Spark's readers do not look into folders whose name starts with an underscore.
+            self._hidden = filesystem.TemporaryFolder(spark, feed, "_waiting")
+            rows.write.parquet(self._hidden.path, mode="append")
+
+    def release(self) -> None:
+        """Hand the rows to the feed."""
+        if self._hidden:
+            self._hidden.keep_as(self._path)

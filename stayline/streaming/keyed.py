@@ -59,9 +59,9 @@ def live_latest_values(feeds: Records, root: str) -> LiveTable:
     """Keep each stay's latest plausible value of every variable; in a tie, the largest."""
     placed = events.selected_events(feeds.lab, feeds.charting).where(events.is_placed())
     latest = (
-        events.plausible(placed)
-        .groupBy(STAY, ITEM)
-        .agg(F.max(F.struct(OFFSET, VALUE)).alias("latest"))
+        placed.groupBy(STAY, ITEM)
+        .agg(F.max(F.when(is_plausible(), F.struct(OFFSET, VALUE))).alias("latest"))
+        .dropna(subset="latest")
         .select(STAY, ITEM, "latest.*")
     )
     return upserted(latest, root, "latest_values", [STAY, ITEM])

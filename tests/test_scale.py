@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayline import Extraction, Records
 from stayline.operators.joins import EventFilter
+from stayline.operators.timeline import Timeline
 from stayline.plans import events, series
 from stayline.reports import clinical, completeness, quality
 from stayline.schema import STAY
@@ -84,6 +85,13 @@ def test_a_huge_stay_is_binned_by_all_tasks(skewed, configure):
     assert largest_share(skewed.bins) < 0.2
 
 
+def test_a_window_spreads_a_huge_stay_that_arrives_in_one_partition(skewed, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    by_stay = skewed.nurse_events.repartition(STAY)
+    lagged = Timeline().nearby(by_stay, lambda window: {"lag": F.lag("itemvalue").over(window)}, before=10)
+    assert largest_share(lagged.where("lag > 0")) < 0.2
+
+
 def test_raw_events_are_not_shuffled_for_a_small_cohort(skewed):
     kept = skewed.cohort_filter(skewed.nurse_events)
     assert "hashpartitioning" not in executed_plan(kept.agg(F.max("itemoffset")))

@@ -7,7 +7,7 @@ from stayline.operators.joins import EventFilter
 from stayline.schema import EVENTS, OFFSET, STAY, VALUE
 from stayline.sources import filesystem, table_store
 from stayline.streaming import backfill, by_stay, keyed, live
-from stayline.streaming.feeds import land, open_feeds
+from stayline.streaming.feeds import Load, open_feeds
 from tests.records import charted, frame, pulse, result, stay, table, tuples, write_tables
 
 
@@ -30,7 +30,7 @@ def send(spark, tmp_path):
 
     def deliver(**tables):
         for name, rows in tables.items():
-            land(table(spark, name, rows), f"{tmp_path}/landing", name, f"load-{next(numbers)}")
+            Load(table(spark, name, rows), f"{tmp_path}/landing", name, f"load-{next(numbers)}").release()
 
     return deliver
 
@@ -93,6 +93,18 @@ def test_a_late_saturation_takes_over_a_pair(tmp_path, feeds, send):
     assert tuples(pairs.read()) == [(1, 0, 40, -30, 93), (1, 500, 50, 530, 92)]
 
 
+def test_a_running_stream_is_not_set_back_by_late_rows(tmp_path, feeds, send):
+    latest = keyed.live_latest_values(feeds, str(tmp_path))
+    running = latest.start()
+    try:
+        for rows in ([pulse(1, 60, 70)], [pulse(1, 0, 99), pulse(1, 60, 75), pulse(1, 120, 999)]):
+            send(nursecharting=rows)
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert tuples(latest.read()) == [(1, "Heart Rate", 60, 75)]
+
+
 def test_a_cohort_too_large_to_broadcast_is_joined_with_salt(spark, tmp_path, feeds, send):
     send(lab=[result(stay_id, offset, "pH", 7) for stay_id in (1, 2) for offset in range(100)])
     events = feeds.lab.selectExpr(STAY, "labresultoffset", "labname", "double(labresult)").toDF(*EVENTS)
