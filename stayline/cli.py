@@ -84,7 +84,7 @@ def _combine(spark: SparkSession, args: argparse.Namespace, study: Study) -> str
 
 def _job(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:
     """Run any other job on a folder of Parquet tables, and store its result under its name."""
-    offered = {"output_dir": args.output_dir, "study": study}
+    offered = {"output_dir": args.output_dir} | ({} if study == STANDARD else {"study": study})
     accepted = offered.keys() & inspect.signature(args.job).parameters.keys()
     result = args.job(spark, args.input_dir, **{name: offered[name] for name in accepted})
     output = OutputFolder(spark, args.output_dir)

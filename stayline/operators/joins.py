@@ -40,4 +40,5 @@ class EventFilter:
             return events.join(F.broadcast(self._ids), STAY)
         salted_ids = self._ids.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         salt = F.pmod(F.hash(OFFSET, F.spark_partition_id()), F.lit(_SALTS))
-        return events.withColumn("_salt", salt).join(salted_ids, [STAY, "_salt"]).drop("_salt")
+        # Spark's size estimate overlooks the copies, so it must not be left to choose a broadcast.
+        return events.withColumn("_salt", salt).join(salted_ids.hint("merge"), [STAY, "_salt"]).drop("_salt")

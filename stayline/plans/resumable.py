@@ -92,8 +92,8 @@ class ResumableExtraction:
     def _stage(self, stage: str, columns: Columns, depends_on: list, build: Callable) -> _Finished:
         """Build and store a stage, unless its current version depends on the very same things."""
         label, versions = fingerprint(depends_on), self.output.versions(stage)
-        published = versions.published()
-        if published and published[-1].label == label:
+        stored = versions.latest()
+        if stored and stored.label == label:
             log.info("stage %s is already finished", stage)
         else:
             log.info("running stage %s", stage)

@@ -28,11 +28,15 @@ def depth(spark: SparkSession, path: str) -> int:
     return store.makeQualified(location).depth()
 
 
-def glob(spark: SparkSession, pattern: str, *, folders: bool = False) -> list[str]:
-    """The sorted paths of the files, or else the folders, that match `pattern`."""
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern, in which `*` is any text and `{a,b}` is either name."""
     store, location = _locate(spark, pattern)
-    entries = store.globStatus(location) or ()
-    return sorted(entry.getPath().toString() for entry in entries if entry.isDirectory() == folders)
+    entries = store.globStatus(location)
+    if not entries:
+        return []
+    # Joined in the JVM, so that a long listing comes back in one call.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

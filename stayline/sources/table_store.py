@@ -86,15 +86,18 @@ class TableStore:
         self._versions = VersionedFolder(spark, root)
 
     def commits(self) -> list[Version]:
-        """The commits that readers use, oldest first. Older folders are no longer needed."""
-        published = self._versions.published()
-        snapshots = [i for i, version in enumerate(published) if version.label.startswith(_SNAPSHOT)]
-        return published[max(snapshots, default=0) :]
+        """The commits that readers use, newest first. Older folders are no longer needed."""
+        needed = []
+        for version in self._versions.published():
+            needed.append(version)
+            if version.label.startswith(_SNAPSHOT):
+                break
+        return needed
 
     def last_label(self) -> str | None:
         """The label of the newest commit, by which a writer can recognise a repeat."""
-        commits = self.commits()
-        return commits[-1].label.removeprefix(_SNAPSHOT) if commits else None
+        newest = self._versions.latest()
+        return newest.label.removeprefix(_SNAPSHOT) if newest else None
 
     @contextmanager
     def commit(self, label: str = "") -> Iterator[Commit]:
@@ -106,8 +109,8 @@ class TableStore:
 
     def read(self, table: Table, stays: DataFrame | None = None) -> DataFrame:
         """A table as of now, or its rows of `stays`. Later commits do not alter the result."""
-        written = set(filesystem.glob(self.spark, f"{self._versions.root}/v*/{table.name}", folders=True))
-        paths = [path for commit in self.commits() if (path := f"{commit.path}/{table.name}") in written]
+        parts = (f"{commit.path}/{table.name}" for commit in self.commits())
+        paths = [path for path in parts if filesystem.exists(self.spark, path)]
         if not paths:
             return empty_frame(self.spark, table.columns)
         history = self.spark.read.schema(ddl({**table.columns, **_BOOKKEEPING})).parquet(*paths)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from pyspark.sql import SparkSession
 from stayline.sources import filesystem
 
 _MARKER = "_DONE"
+_FOLDERS_PER_LISTING = 16
 
 
 class Version(NamedTuple):
@@ -41,39 +43,49 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
-    def published(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        versions = []
-        for marker in filesystem.glob(self.spark, f"{self.root}/v*/{_MARKER}*"):
-            path, _, name = marker.rpartition("/")
-            if number := _version_number(path):
-                versions.append(Version(number, path, name.partition(".")[2]))
-        return sorted(versions)
+    def published(self) -> Iterator[Version]:
+        """The finished versions, newest first. Old folders are opened only if they are reached."""
+        numbers = self._numbers()
+        for start in range(0, len(numbers), _FOLDERS_PER_LISTING):
+            names = ",".join(map(_folder_name, numbers[start : start + _FOLDERS_PER_LISTING]))
+            markers = filesystem.glob(self.spark, f"{self.root}/{{{names}}}/{_MARKER}*")
+            yield from sorted(map(_marked_version, markers), reverse=True)
+
+    def latest(self) -> Version | None:
+        """The newest finished version, if there is one."""
+        return next(self.published(), None)
 
     def current(self) -> Version:
-        """The newest finished version."""
-        versions = self.published()
-        if not versions:
+        """The newest finished version, which must exist."""
+        version = self.latest()
+        if version is None:
             raise FileNotFoundError(f"no finished output in {self.root}")
-        return versions[-1]
+        return version
 
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Version]:
         """Give a version to write to, and publish it if the block ends without an error."""
-        taken = filesystem.glob(self.spark, f"{self.root}/v*", folders=True)
-        number = max(map(_version_number, taken), default=0) + 1
-        version = Version(number, f"{self.root}/v{number:06d}", label)
+        number = max(self._numbers(), default=0) + 1
+        version = Version(number, f"{self.root}/{_folder_name(number)}", label)
         yield version
         marker = f"{_MARKER}.{label}" if label else _MARKER
         filesystem.create_marker(self.spark, f"{version.path}/{marker}")
 
+    def _numbers(self) -> list[int]:
+        """The numbers of all version folders, finished or not, largest first."""
+        matches = (re.search(r"/v(\d+)\Z", path) for path in filesystem.glob(self.spark, f"{self.root}/v*"))
+        return sorted({int(match[1]) for match in matches if match}, reverse=True)
+
 
 def fingerprint(facts: object) -> str:
     """A label that changes with `facts`, which are made of texts, numbers, lists and dictionaries."""
     return hashlib.sha256(json.dumps(facts, sort_keys=True).encode()).hexdigest()
 
 
-def _version_number(path: str) -> int:
-    """The number in a version's folder name; 0 for any other folder."""
-    digits = path.rpartition("/v")[2]
-    return int(digits) if digits.isdecimal() else 0
+def _folder_name(number: int) -> str:
+    return f"v{number:06d}"
+
+
+def _marked_version(marker: str) -> Version:
+    path, _, name = marker.rpartition("/")
+    return Version(int(path.rpartition("/v")[2]), path, label=name.partition(".")[2])

@@ -8,6 +8,7 @@ from stayline.schema import STAY
 from stayline.sources import filesystem
 from stayline.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from stayline.sources.table_store import KeyedTable, StayTable, Table, TableStore
+from stayline.sources.versions import VersionedFolder
 from tests.records import INFINITY, frame, tuples
 
 COLUMNS = {STAY: "bigint", "name": "string", "value": "double"}
@@ -39,6 +40,16 @@ def test_a_rerun_replaces_a_table_but_a_failed_one_does_not(spark, tmp_path):
     assert Path(output.path("table")).name == "v000003"
 
 
+def test_many_versions_are_listed_newest_first(spark, tmp_path):
+    (tmp_path / "various").mkdir()
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(1, 41):
+        with folder.new_version(f"run.{number}"):
+            pass
+    listed = [(version.number, version.label) for version in folder.published()]
+    assert listed == [(number, f"run.{number}") for number in range(40, 0, -1)]
+
+
 def test_tables_change_by_commits_and_survive_compaction(spark, tmp_path):
     log, by_key = Table("log", COLUMNS), KeyedTable("by_key", COLUMNS, (STAY, "name"))
     by_stay = StayTable("by_stay", COLUMNS)
