@@ -123,12 +123,10 @@ def _link(seekers: pd.DataFrame, others: pd.DataFrame, features: list[str], k: i
     squared = np.where(seeker_ids[:, None] == other_ids, np.inf, 0.0)
     for name in features:
         squared += np.square(seekers[name].to_numpy()[:, None] - others[name].to_numpy())
-    nearest = np.argsort(squared, axis=1, kind="stable")[:, :k]
-    links = pd.DataFrame(
-        {
-            STAY: np.repeat(seeker_ids, nearest.shape[1]),
-            "similar_stay": other_ids[nearest].ravel(),
-            "distance": np.sqrt(np.take_along_axis(squared, nearest, axis=1)).ravel(),
-        }
-    )
-    return links[links[STAY] != links["similar_stay"]]
+    links, rows = [], np.arange(len(seekers))
+    for _ in range(k):
+        nearest = squared.argmin(axis=1)
+        found = (seeker_ids, other_ids[nearest], np.sqrt(squared[rows, nearest]))
+        links.append(pd.DataFrame(dict(zip(_LINKS, found))))
+        squared[rows, nearest] = np.inf
+    return pd.concat(link[np.isfinite(link["distance"])] for link in links)

@@ -11,7 +11,7 @@ from stayline.functions.measures import bin_index
 from stayline.functions.parsing import is_listed
 from stayline.operators.events import resolve_duplicates
 from stayline.operators.ranking import number_rows
-from stayline.operators.series import drop_empty, shift_earlier
+from stayline.operators.series import MEAN_IN_BIN, drop_empty, shift_earlier
 from stayline.schema import ITEM, OFFSET, STAY, VALUE
 from stayline.study import STANDARD, Study
 
@@ -25,15 +25,14 @@ def bin_unlisted(events: DataFrame, observations: DataFrame, study: Study = STAN
     `observations` is the pivot of the same events. An unlisted value counts only in a minute that
     survives there. The long form needs no knowledge of which names exist, or of how many.
     """
-    hour = bin_index(OFFSET, study.bin_minutes)
     in_bin = Window.partitionBy(STAY, "bin")
     surviving = (
         drop_empty(shift_earlier(observations, study.shifted), study.variables)
-        .select(STAY, OFFSET, hour.alias("bin"))
+        .select(STAY, OFFSET, bin_index(OFFSET, study.bin_minutes).alias("bin"))
         .withColumn("closes_bin", F.col(OFFSET) == F.max(OFFSET).over(in_bin))
     )
     unlisted = events.where(F.col(ITEM).isNotNull() & ~is_listed(ITEM, study.items))
-    value = f"coalesce(max({VALUE}) FILTER (WHERE closes_bin), nanvl(avg({VALUE}), NULL))"
+    value = f"coalesce(max({VALUE}) FILTER (WHERE closes_bin), {MEAN_IN_BIN.format(VALUE)})"
     return (
         resolve_duplicates(unlisted)
         .join(surviving, [STAY, OFFSET])

@@ -51,11 +51,6 @@ def first_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roll_vitals(bins: DataFrame, hours: int = 6) -> DataFrame:
     """Per bin: the main vital signs over the last `hours` clock hours, this one included."""
-
-    def trailing(stay: WindowSpec) -> dict[str, Column]:
-        window = stay.rangeBetween(1 - hours, 0)
-        return {name: aggregate.over(window) for name, aggregate in aggregates.items()}
-
     aggregates = {
         "window_bins": F.count("*"),
         "heart_rate_mean": F.avg("heart_rate"),
@@ -64,6 +59,11 @@ def roll_vitals(bins: DataFrame, hours: int = 6) -> DataFrame:
         "saturation_min": F.min("o2_saturation"),
         "respiratory_rate_max": F.max("respiratory_rate"),
     }
+
+    def trailing(stay: WindowSpec) -> dict[str, Column]:
+        window = stay.rangeBetween(1 - hours, 0)
+        return {name: aggregate.over(window) for name, aggregate in aggregates.items()}
+
     return Timeline().nearby(bins, trailing, before=hours - 1).select(STAY, OFFSET, *aggregates)
 
 
@@ -104,8 +104,8 @@ def find_low_episodes(readings: DataFrame, threshold: float = 65, max_gap: int =
     low, timeline = F.col(VALUE) < threshold, Timeline()
 
     def opening(stay: WindowSpec) -> dict[str, Column]:
-        previous_low_at = F.lag(F.when(low, F.col(OFFSET))).over(stay)
-        return {"opens": ~(F.col(OFFSET) - previous_low_at <= max_gap).eqNullSafe(True)}
+        since_low = F.col(OFFSET) - F.lag(F.when(low, F.col(OFFSET))).over(stay)
+        return {"opens": since_low.isNull() | (since_low > max_gap)}
 
     marked = timeline.nearby(readings.select(STAY, OFFSET, VALUE), opening, before=max_gap)
     return (
@@ -152,7 +152,10 @@ def trajectories_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlate_variables(bins: DataFrame) -> DataFrame:
-    """Pearson's coefficient of every two variables, over the bins that have both."""
+    """Pearson's coefficient of every two variables, over the bins that have both.
+
+    The 91 pairs of columns are summed within each task, so only their moments are shuffled.
+    """
     items = sorted(rules.VARIABLE_ITEMS)
     indices = ", ".join(f"({a} AS a, {b} AS b)" for a, b in combinations(range(len(items)), 2))
     column_pairs, names = f"inline(array({indices}))", literal(items)

@@ -166,15 +166,13 @@ def glucose_shift_audit(spark: SparkSession, data_dir: str, study: Study = STAND
 def check_coma_scores(nurse_events: DataFrame) -> DataFrame:
     """The minutes with all three parts of the coma score whose total is absent or different."""
     scores = pivot(of_items(nurse_events, COMA_ITEMS), COMA_ITEMS)
-    parts_sum, total = F.col("eyes") + F.col("motor") + F.col("verbal"), F.col("gcs_total")
-    problem = F.when(total.isNull(), "no_total").when(F.abs(total - parts_sum) > TOLERANCE, "mismatch")
-    return scores.where(is_finite("eyes") & is_finite("motor") & is_finite("verbal")).select(
-        STAY,
-        OFFSET,
-        parts_sum.alias("parts_sum"),
-        total.alias("charted_total"),
-        problem.alias("problem"),
-    ).dropna(subset="problem")
+    complete = scores.where(is_finite("eyes") & is_finite("motor") & is_finite("verbal"))
+    totals = complete.selectExpr(
+        STAY, OFFSET, "eyes + motor + verbal AS parts_sum", "gcs_total AS charted_total"
+    )
+    difference = F.abs(F.col("charted_total") - F.col("parts_sum"))
+    problem = F.when(difference.isNull(), "no_total").when(difference > TOLERANCE, "mismatch")
+    return totals.withColumn("problem", problem).dropna(subset="problem")
 
 
 def coma_score_consistency(spark: SparkSession, data_dir: str, study: Study = STANDARD) -> DataFrame:
