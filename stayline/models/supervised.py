@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.templates import array_of, each, literal
+from stayline.functions.templates import each, literal, quoted
 from stayline.models.scaling import OUTLIER_LIMIT, Scale
 from stayline.sources.scratch import one_row
 
@@ -86,19 +86,22 @@ def _fit_and_score(
     learner: LinearRegression | LogisticRegression, examples: DataFrame, inputs: Sequence[str]
 ) -> DataFrame:
     """Fit a linear model to the training rows, and add its linear term to all as `prediction`."""
-    scale = Scale.of(examples.where(_IS_TRAINING), inputs)
-    prepared = examples.withColumn("terms", _terms(scale))
-    size = {"ml_attr": {"num_attrs": len(scale.columns) + len(scale.with_gaps)}}
-    features = array_to_vector(F.col("terms")).alias("features", metadata=size)
-    model = learner.fit(prepared.where(_IS_TRAINING).select("label", features))
-    weighted = f"zip_with(terms, {literal(model.coefficients.toArray())}, (x, weight) -> x * weight)"
-    prediction = F.expr(f"aggregate({weighted}, {literal(model.intercept)}, (total, x) -> total + x)")
-    return prepared.withColumn("prediction", prediction).drop("terms")
-
-
-def _terms(scale: Scale) -> Column:
-    """An array of each input standardised and limited, 0 for a gap, and of flags for the gaps."""
-    standardised = f"(x - {literal(scale.means)}[i]) * {literal(scale.factors)}[i]"
-    limited = f"greatest(-{OUTLIER_LIMIT}, least({OUTLIER_LIMIT}, coalesce({standardised}, 0)))"
-    flags = f"transform({array_of(scale.with_gaps)}, x -> double(x IS NULL))"
-    return F.expr(f"concat(transform({array_of(scale.columns)}, (x, i) -> {limited}), {flags})")
+    terms = _terms(Scale.of(examples.where(_IS_TRAINING), inputs))
+    # Knowing the vectors' size spares the learner a job to find it.
+    size = {"ml_attr": {"num_attrs": len(terms)}}
+    features = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features", metadata=size)
+    model = learner.fit(examples.where(_IS_TRAINING).select("label", features))
+    weighted = (f"{term} * {literal(weight)}" for term, weight in zip(terms, model.coefficients.toArray()))
+    return examples.withColumn("prediction", F.expr(" + ".join([literal(model.intercept), *weighted])))
+
+
+def _terms(scale: Scale) -> list[str]:
+    """As SQL: each input that varies, with outliers limited and its mean for a gap; and gap flags."""
+    values = [
+        f"least(greatest(coalesce({quoted(name)}, {literal(mean)}), {literal(mean - reach)}), "
+        f"{literal(mean + reach)})"
+        for name, mean, reach in zip(scale.columns, scale.means, OUTLIER_LIMIT * scale.deviations)
+        if reach > 0
+    ]
+    flags = [f"double({quoted(name)} IS NULL)" for name in scale.with_gaps]
+    return [*values, *flags] or ["0D"]

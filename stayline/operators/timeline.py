@@ -57,7 +57,9 @@ class Timeline:
             for name, source in zip(columns, map(quoted, columns.values()))
         }
         # Keeping the whole row lets the summary and the window read one and the same shuffle.
-        summary = {"_edge": self._at_end("struct(*)", time)}
+        fields = [quoted(name) for name in rows.columns if name not in (*self.keys, BLOCK)]
+        edge = ", ".join(f"{self._at_end(field, time)} AS {field}" for field in fields)
+        summary = {"_edge": f"struct({edge})"}
         return self._two_level(rows, summary, f"lag({{0}}) {self._across_blocks()}", values)
 
     def last_known(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -104,3 +104,11 @@ def test_predictions_are_constant_without_anything_to_learn(spark, training):
     assert set(tuples(risks, "prediction")) == {(0.25 if training else 0.5,)}
     estimates = supervised.regress(examples, ["x"], penalty=0.1, default=77)
     assert set(tuples(estimates, "prediction")) == {(0 if training else 77,)}
+
+
+@pytest.mark.parametrize("x", [7.4, None])
+def test_an_input_that_never_varies_gives_the_mean_label(spark, x):
+    training = [(False, label, x) for label in (0.0, 0.0, 0.0, 1.0)]
+    examples = frame(spark, EXAMPLES, [*training, (True, 1.0, 9.0)])
+    for scored in (supervised.classify(examples, ["x"], 0.1), supervised.regress(examples, ["x"], 0.1, 77)):
+        assert tuples(scored, "prediction") == [(pytest.approx(0.25, abs=1e-3),)] * 5
