@@ -45,6 +45,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     store.create(location, False).close()
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files that Spark just wrote to a folder, since its writers fix their suffix."""
+    store, location = _locate(spark, folder)
+    entries = store.listStatusIterator(location)
+    while entries.hasNext():
+        path = entries.next().getPath()
+        if (name := path.toString()).endswith(old):
+            if not store.rename(path, _locate(spark, name.removesuffix(old) + new)[1]):
+                raise OSError(f"cannot rename {name}")
+
+
 class TemporaryFolder:
     """A new folder with a unique name, removed when Spark exits at the latest.
 
