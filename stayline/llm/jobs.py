@@ -25,6 +25,7 @@ from stayline.llm.neighbours import nearest_neighbours
 from stayline.llm.spans import word_count, words
 from stayline.llm.substrings import find_repeats
 from stayline.llm.token_counts import Vocabulary, count_tokens
+from stayline.llm.toxicity import learn_toxicity, score_toxicity
 from stayline.llm.warc import follow_revisits, read_archives, write_archives
 from stayline.sources.scratch import scratch_folder
 
@@ -125,3 +126,10 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of exact and near copies, and whether it is the one to keep."""
     return duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. A fifth of them is held out of training, to judge it by."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", fold(5) == 0)
+    model = learn_toxicity(docs.where(~F.col("held_out")), read_table(spark, folder, "labels"))
+    return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
