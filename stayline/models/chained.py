@@ -44,7 +44,8 @@ def fill_by_regression(
 
     `rows` is read three times, so store it. `ridge` steadies the regressions of variables that
     nearly determine each other. The fills have settled when an iteration moves them by less than
-    `tolerance` standard deviations. A variable that is never measured gets its normal value.
+    `tolerance` standard deviations; it is an error if that takes more than `max_iterations`. A variable
+    that is never measured gets its normal value.
     """
     if len(variables) > _MAX_VARIABLES:
         raise ValueError(f"more than {_MAX_VARIABLES} variables have too many patterns of gaps")
@@ -111,9 +112,7 @@ def _settle(
         maps += change
         if np.sum((change @ products) * change) <= tolerance**2 * (rows @ gaps.sum(axis=1)):
             log.info("the fills settled after %d iterations", iteration)
-            break
+            return maps
         filled_products = maps @ products @ maps.swapaxes(1, 2) + rows[:, None, None] * uncertainty
         moments = filled_products.sum(axis=0) / rows.sum()
-    else:
-        log.warning("the fills have not settled after %d iterations", max_iterations)
-    return maps
+    raise RuntimeError(f"the fills have not settled after {max_iterations} iterations")

@@ -68,7 +68,8 @@ def cluster_stays(
 def _complete(profiles: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Centres that leave no cluster empty, and their clusters' exact means, in cluster order.
 
-    Where k-means found too few clusters, the profile that lies farthest out starts a new one.
+    Where k-means found too few clusters, the profile that lies farthest out starts a new one. Where
+    it stopped before its centres had settled, they move on here.
     """
     summary = (
         F.min(STAY).alias("first_stay"),
@@ -87,8 +88,8 @@ def _complete(profiles: DataFrame, centres: np.ndarray, k: int) -> tuple[np.ndar
         elif np.linalg.norm(means - used, axis=1).max() > 2 * _SETTLED:
             centres = means
         else:
-            break
-    return used, means
+            return used, means
+    raise RuntimeError(f"the clusters have not settled after {_MAX_ITERATIONS} further iterations")
 
 
 def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:

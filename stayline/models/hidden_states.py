@@ -5,25 +5,28 @@ variables that were measured and nothing is filled in. One step of the chain lea
 hour to the stay's next one. Training is expectation maximisation (Rabiner, 1989): tasks sum expected
 counts over their share of the hours, Spark adds the sums, and new parameters follow from them.
 
-A long stay is cut into segments, each with a margin of its neighbours' hours as context.
+A long stay is cut into segments, so that it need not fit in one task. Each is reduced to its transfer
+matrix between states. From those, every segment gets the exact evidence of all hours before and after
+it, so the results do not depend on the cuts.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayline import rules
 from stayline.functions.templates import quoted
 from stayline.models.scaling import Scale
 from stayline.operators.filling import blank_implausible
-from stayline.operators.timeline import BLOCK, OWN, Timeline
+from stayline.operators.timeline import BLOCK, Timeline
 from stayline.plans.stages import Extraction
 from stayline.schema import OFFSET, STAY, ddl, value_columns
 from stayline.session import send_with_tasks
@@ -35,7 +38,7 @@ send_with_tasks(__name__)
 
 STATES = "hidden_states"
 _LABELS = {STAY: "bigint", OFFSET: "bigint", "state": "int", "probability": "double"}
-_CONTEXT_HOURS = 24
+_EDGES = {STAY: "bigint", BLOCK: "bigint", "before": "array<double>", "after": "array<double>"}
 # As a share of a variable's variance. It keeps a state from specialising in one value of a score.
 _SMALLEST_VARIANCE = 0.2
 
@@ -60,20 +63,22 @@ def learn_states(
     bins: DataFrame,
     states: int = 4,
     tolerance: float = 2e-3,
-    max_iterations: int = 50,
     segment_hours: int = 256,
 ) -> LearnedStates:
     """Learn `states` states from a stored series, and label its rows.
 
     States are numbered by the distance of their means from the normal values, so 0 is the calmest.
-    Training ends when an iteration gains less than `tolerance` in log-likelihood per hour.
+    Training goes on until an iteration gains less than `tolerance` in log-likelihood per hour. The
+    likelihood is bounded, so that moment comes.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     scale = Scale.of(bins, value_columns(bins))
     scaled = scale.standardise(bins, limited=True)
     segments = materialize(_segments(scaled, segment_hours), "segments")
 
     model, fit = _initial_model(scaled, states), -np.inf
-    for iteration in range(1, max_iterations + 1):
+    for iteration in count(1):
         previous_fit, (model, fit) = fit, _improve(segments, model)
         log.info("iteration %d: log-likelihood per hour %.4f", iteration, fit)
         if fit - previous_fit < tolerance:
@@ -83,13 +88,12 @@ def learn_states(
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hours = _Hours.of(batch)
-            belief = _smooth(hours, model)[0][hours.own]
-            columns = [hours.stays[hours.own], hours.offsets[hours.own]]
-            columns += [belief.argmax(axis=1).astype(np.int32), belief.max(axis=1)]
+            belief = _smooth(hours, _Edges.of(batch), model)[0]
+            columns = [hours.stays, hours.offsets, belief.argmax(axis=1).astype(np.int32), belief.max(axis=1)]
             yield pa.record_batch(columns, names=list(_LABELS))
 
     described = bins.sparkSession.createDataFrame(_describe(model, scale))
-    return LearnedStates(segments.mapInArrow(label, ddl(_LABELS)), described)
+    return LearnedStates(_with_edges(segments, model).mapInArrow(label, ddl(_LABELS)), described)
 
 
 def learn_hidden_states(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,11 +108,34 @@ def learn_hidden_states(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _segments(scaled: DataFrame, segment_hours: int) -> DataFrame:
-    """One row per stay and block of time, with its `hours` in order. A gap is NaN."""
+    """One row per stay and block of time, with its `hours` in order; `cut` if the stay has others."""
     values = ", ".join(f"coalesce({quoted(name)}, double('NaN'))" for name in value_columns(scaled))
-    hours = f"sort_array(collect_list(struct({OFFSET}, {OWN}, array({values}) AS values)))"
-    blocks = Timeline(block_span=segment_hours).with_margins(scaled, _CONTEXT_HOURS, _CONTEXT_HOURS)
-    return blocks.groupBy(STAY, BLOCK).agg(F.expr(hours).alias("hours"))
+    hours = F.expr(f"sort_array(collect_list(struct({OFFSET}, array({values}) AS values)))")
+    blocks = Timeline(block_span=segment_hours).in_blocks(scaled)
+    has_others = F.count("*").over(Window.partitionBy(STAY)) > 1
+    cuts = blocks.select(STAY, BLOCK).distinct().withColumn("cut", has_others)
+    return blocks.groupBy(STAY, BLOCK).agg(hours.alias("hours")).join(cuts, [STAY, BLOCK])
+
+
+def _with_edges(segments: DataFrame, model: StateModel) -> DataFrame:
+    """Add what `_Edges` holds. Only the transfer matrices of a stay's segments are brought together."""
+    states = len(model.start)
+
+    def reduce_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrices = _transfer_matrices(_Hours.of(batch), model).reshape(len(batch), -1)
+            yield batch.select([STAY, BLOCK]).append_column("transfer", pa.array(matrices.tolist()))
+
+    def connect(stay: pa.Table) -> pa.Table:
+        stay = stay.sort_by(BLOCK)
+        before, after = _pass_along(np.reshape(stay["transfer"].to_pylist(), (-1, states, states)), model)
+        return pa.table([stay[STAY], stay[BLOCK], before, after], names=list(_EDGES))
+
+    cut = segments.where("cut")
+    transfers = cut.mapInArrow(reduce_segments, f"{STAY} bigint, {BLOCK} bigint, transfer array<double>")
+    edges = transfers.groupBy(STAY).applyInArrow(connect, ddl(_EDGES))
+    whole = segments.where("NOT cut").withColumns({"before": F.lit([0.0] * states), "after": F.lit([1.0] * states)})
+    return whole.unionByName(cut.join(edges, [STAY, BLOCK]))
 
 
 def _initial_model(scaled: DataFrame, states: int) -> StateModel:
@@ -129,14 +156,14 @@ def _improve(segments: DataFrame, model: StateModel) -> tuple[StateModel, float]
     shapes = [(1,), (1,), (states,), (states, states), *[(states, variables)] * 3]
     sizes = [int(np.prod(shape)) for shape in shapes]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(sum(sizes))
         for batch in batches:
-            counts += np.concatenate(_expected_counts(_Hours.of(batch), model), axis=None)
+            counts += np.concatenate(_expected_counts(_Hours.of(batch), _Edges.of(batch), model), axis=None)
         yield pa.record_batch({"slot": np.arange(len(counts)), "amount": counts})
 
     totals = np.zeros(sum(sizes))
-    partial_sums = segments.mapInArrow(count, "slot bigint, amount double")
+    partial_sums = _with_edges(segments, model).mapInArrow(add_up, "slot bigint, amount double")
     for slot, amount in partial_sums.groupBy("slot").sum("amount").collect():
         totals[slot] = amount
     parts = (p.reshape(shape) for p, shape in zip(np.split(totals, np.cumsum(sizes)), shapes))
@@ -154,7 +181,6 @@ class _Hours(NamedTuple):
 
     stays: np.ndarray
     offsets: np.ndarray
-    own: np.ndarray
     values: np.ndarray
     measured: np.ndarray
     lengths: np.ndarray
@@ -166,50 +192,100 @@ class _Hours(NamedTuple):
         return cls(
             np.repeat(batch[STAY].to_numpy(), lengths),
             hours.field(OFFSET).to_numpy(),
-            hours.field(OWN).to_numpy(zero_copy_only=False),
             np.nan_to_num(values),
             (~np.isnan(values)).astype(float),
             lengths,
         )
 
+    @property
+    def firsts(self) -> np.ndarray:
+        """The position of each segment's first hour."""
+        return np.cumsum(self.lengths) - self.lengths
 
-def _smooth(hours: _Hours, model: StateModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Forward-backward over all segments at once.
 
-    Returns each hour's state probabilities and log-likelihood, and the expected moves into the
-    segments' own hours.
+class _Edges(NamedTuple):
+    """Per segment, by state, what the rest of its stay says.
+
+    `before` is the belief in the preceding hour, given the hours up to it, or zero if there is none.
+    `after` is proportional to the likelihood of all later hours, given the segment's last state.
     """
+
+    before: np.ndarray
+    after: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> _Edges:
+        return cls(*(batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in cls._fields))
+
+    @property
+    def opens_stay(self) -> np.ndarray:
+        """Whether a segment is its stay's first."""
+        return ~self.before.any(axis=1)
+
+
+def _densities(hours: _Hours, model: StateModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each hour's density under every state relative to the largest, and the logarithm of that one."""
     precision = 1 / model.variances
     constant = model.means**2 * precision + np.log(2 * np.pi * model.variances)
     log_density = hours.values @ (model.means * precision).T
     log_density -= (hours.values**2 @ precision.T + hours.measured @ constant.T) / 2
     peak = log_density.max(axis=1)
-    density = np.exp(log_density - peak[:, None])
+    return np.exp(log_density - peak[:, None]), peak
+
+
+def _transfer_matrices(hours: _Hours, model: StateModel) -> np.ndarray:
+    """Per segment, up to a factor: the likelihood of its hours and last state, given its first state."""
+    density, firsts = _densities(hours, model)[0], hours.firsts
+    matrices = density[firsts, None, :] * np.eye(len(model.start))
+    for step in range(1, hours.lengths.max()):
+        going = hours.lengths > step
+        longer = matrices[going] @ model.transitions * density[firsts[going] + step, None, :]
+        matrices[going] = longer / longer.sum(axis=(1, 2), keepdims=True)
+    return matrices
+
+
+def _pass_along(transfers: np.ndarray, model: StateModel) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The edges of one stay's segments, from their transfer matrices in order."""
+
+    def forward(before: np.ndarray, transfer: np.ndarray) -> np.ndarray:
+        return _normalised((before @ model.transitions if before.any() else model.start) @ transfer)
 
-    firsts = np.cumsum(hours.lengths) - hours.lengths
+    def backward(after: np.ndarray, transfer: np.ndarray) -> np.ndarray:
+        return _normalised(model.transitions @ transfer @ after)
+
+    before = accumulate(transfers[:-1], forward, initial=np.zeros_like(model.start))
+    after = accumulate(transfers[:0:-1], backward, initial=np.ones_like(model.start))
+    return list(before), list(after)[::-1]
+
+
+def _smooth(hours: _Hours, edges: _Edges, model: StateModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Forward-backward over all segments at once.
+
+    Returns each hour's state probabilities and log-likelihood, and the expected moves into these hours.
+    """
+    (density, peak), firsts = _densities(hours, model), hours.firsts
     steps = [firsts[hours.lengths > step] + step for step in range(1, hours.lengths.max())]
-    prior, future = np.empty_like(density), np.ones_like(density)
-    prior[firsts] = model.start
+    earlier, prior, future = (np.empty_like(density) for _ in range(3))
+    earlier[firsts], future[firsts + hours.lengths - 1] = edges
+    prior[firsts] = np.where(edges.opens_stay[:, None], model.start, edges.before @ model.transitions)
     for now in steps:
-        prior[now] = _normalised(prior[now - 1] * density[now - 1]) @ model.transitions
+        earlier[now] = _normalised(prior[now - 1] * density[now - 1])
+        prior[now] = earlier[now] @ model.transitions
     for now in reversed(steps):
         future[now - 1] = _normalised((density[now] * future[now]) @ model.transitions.T)
 
     joint = prior * density
     belief = _normalised(joint * future)
-    entered = np.setdiff1d(np.flatnonzero(hours.own), firsts, assume_unique=True)
-    moves = _normalised(joint[entered - 1]).T @ (belief[entered] / prior[entered])
-    return belief, np.log(joint.sum(axis=1)) + peak, moves * model.transitions
+    return belief, np.log(joint.sum(axis=1)) + peak, earlier.T @ (belief / prior) * model.transitions
 
 
-def _expected_counts(hours: _Hours, model: StateModel) -> tuple:
-    """The sums that `_improve` needs, in its order, over the hours that are not mere context."""
-    belief, likelihood, moves = _smooth(hours, model)
-    belief *= hours.own[:, None]
+def _expected_counts(hours: _Hours, edges: _Edges, model: StateModel) -> tuple:
+    """The sums that `_improve` needs, in its order."""
+    belief, likelihood, moves = _smooth(hours, edges, model)
     return (
-        likelihood[hours.own].sum(),
-        hours.own.sum(),
-        belief[np.cumsum(hours.lengths) - hours.lengths].sum(axis=0),
+        likelihood.sum(),
+        len(belief),
+        belief[hours.firsts[edges.opens_stay]].sum(axis=0),
         moves,
         belief.T @ hours.measured,
         belief.T @ hours.values,

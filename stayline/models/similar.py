@@ -1,9 +1,10 @@
 """Each stay's nearest neighbours, without comparing every stay with every other.
 
-A random projection tree halves the stays again and again, at the median along a random direction,
-until each cell is small. Neighbours are sought within cells, which costs time in proportion to the
-number of stays. One tree parts some true neighbours, so trees are added until an exact search for
-a few probe stays confirms that enough are found (Dasgupta and Sinha, COLT 2013).
+A tree gives every stay a code: on which side of each of a series of random planes it lies. Sorted by
+that code, near stays tend to follow each other (Bawa, Condie and Ganesan, "LSH Forest", 2005), so the
+order is cut into cells of equal size, and neighbours are sought within cells. That takes one sort,
+however deep the tree. One tree parts some true neighbours, so trees are added until an exact search
+for some probe stays confirms that enough are found.
 """
 
 from __future__ import annotations
@@ -18,50 +19,55 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayline.functions.templates import quoted
 from stayline.models.scaling import stay_profiles
+from stayline.operators.ranking import number_rows
 from stayline.plans.stages import Extraction
 from stayline.schema import STAY, ddl, value_columns
 from stayline.session import send_with_tasks
-from stayline.sources.scratch import empty_frame, materialize, scratch_folder, scratch_scope, write_and_read
+from stayline.sources.scratch import empty_frame, scratch_folder, scratch_scope, write_and_read
 from stayline.study import STANDARD, Study
 
 log = logging.getLogger(__name__)
 send_with_tasks(__name__)
 
 _LINKS = {STAY: "bigint", "similar_stay": "bigint", "distance": "double"}
-_TREES_PER_PASS = 6
-_MAX_PASSES = 50
-_PROBES = 256
-_MAX_BROADCAST_CUTS = 1_000_000
+_PLANES = 62
+_FEWEST_CELLS = 4
 
 
 def nearest_stays(
-    profiles: DataFrame, k: int = 5, recall: float = 0.9, cell_size: int = 1024
+    profiles: DataFrame,
+    k: int = 5,
+    recall: float = 0.9,
+    cell_size: int = 1024,
+    probes: int = 256,
+    trees_per_pass: int = 8,
+    max_passes: int = 50,
 ) -> DataFrame:
     """For each profile, `k` others by `place`, of which about `recall` are among its true nearest.
 
-    `profiles` has the stay id and numeric columns. Distances are Euclidean and exact.
+    `profiles` has the stay id and standardised numeric columns. Distances are Euclidean and exact.
+    A cell holds at most `cell_size` stays and a quarter of all, but more than `k`. Each pass adds
+    `trees_per_pass` trees and measures the recall on `probes` stays; after `max_passes`, the job fails.
     """
     if cell_size < 4 * (k + 1):
         raise ValueError("cells must have room for several times k stays")
-    depth = math.ceil(math.log2(max(profiles.count() / cell_size, 1)))
-    if depth == 0:
-        return _closest(_search_trees(profiles, range(1), depth, k), k)
+    spark, stays = profiles.sparkSession, profiles.count()
+    cells = max(1, math.ceil(stays / cell_size), min(_FEWEST_CELLS, stays // (k + 1)))
+    radii = _true_radii(profiles, k, probes)
 
-    spark, radii = profiles.sparkSession, _true_radii(profiles, k)
     found, folder = empty_frame(spark, _LINKS), scratch_folder(spark, "neighbours")
-    for first_tree in range(0, _MAX_PASSES * _TREES_PER_PASS, _TREES_PER_PASS):
-        trees = range(first_tree, first_tree + _TREES_PER_PASS)
+    for first_tree in range(0, max_passes * trees_per_pass, trees_per_pass):
+        trees = range(first_tree, first_tree + trees_per_pass)
         with scratch_scope():
-            links = found.select(*_LINKS).union(_search_trees(profiles, trees, depth, k))
+            links = found.select(*_LINKS).union(_search_trees(profiles, trees, stays, cells, k))
             found = write_and_read(_closest(links, k), f"{folder}/{trees.stop}-trees")
-        audited = found.where(f"{STAY} IN ({', '.join(map(str, radii))})").collect()
-        reached = np.mean([link["distance"] <= radii[link[STAY]] for link in audited])
-        log.info("%d trees find %.1f%% of the probes' neighbours", trees.stop, 100 * reached)
-        if reached >= recall:
+        audited = found.where(F.col(STAY).isin(list(radii))).collect()
+        hits = sum(link["distance"] <= radii[link[STAY]] for link in audited)
+        log.info("%d trees find %d of the probes' %d neighbours", trees.stop, hits, len(audited))
+        if hits >= recall * len(audited):
             return found
-    raise RuntimeError(f"a recall of {recall} was not reached; use larger cells")
+    raise RuntimeError(f"a recall of {recall} was not reached; use larger cells or more passes")
 
 
 def approx_similar_stays(spark: SparkSession, data_dir: str, study: Study = STANDARD) -> DataFrame:
@@ -69,32 +75,33 @@ def approx_similar_stays(spark: SparkSession, data_dir: str, study: Study = STAN
     return nearest_stays(stay_profiles(Extraction.read(spark, data_dir, study)))
 
 
-def _search_trees(profiles: DataFrame, trees: range, depth: int, k: int) -> DataFrame:
+def _search_trees(profiles: DataFrame, trees: range, stays: int, cells: int, k: int) -> DataFrame:
     """Links from each profile to the `k` nearest in its cell of each tree."""
-    features, cell = value_columns(profiles), ["tree", "cell"]
-    terms = [f"{quoted(name)} * hash(tree, cell, {i})" for i, name in enumerate(features)]
-    # The last term is too small to reorder different profiles, but lets identical ones be halved.
-    projection = F.expr(" + ".join([*terms, f"hash(tree, cell, {STAY}) * 1e-8"]))
-
-    every_tree = f"explode(sequence({trees[0]}, {trees[-1]})) AS tree"
-    placed = profiles.selectExpr("*", every_tree, "1L AS cell")
-    for level in range(depth):
-        projected = placed.withColumn("along", projection)
-        if level:
-            projected = materialize(projected, "cells")
-        cuts = projected.groupBy(*cell).agg(F.percentile_approx("along", 0.5).alias("cut"))
-        if len(trees) << level <= _MAX_BROADCAST_CUTS:
-            cuts = F.broadcast(cuts)
-        halved = projected.join(cuts, cell).withColumn("cell", F.expr("2 * cell + int(along > cut)"))
-        placed = halved.drop("along", "cut")
-    return placed.groupBy(*cell).applyInPandas(
+    features = value_columns(profiles)
+
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for tree in trees:
+                yield batch.assign(tree=tree, code=_codes(batch[features].to_numpy(), tree))
+
+    coded = profiles.mapInPandas(encode, ddl({**dict(profiles.dtypes), "tree": "bigint", "code": "bigint"}))
+    # Each tree holds every stay once, so one running number cuts all trees into their cells.
+    ordered = number_rows(coded.withColumn("tie", F.xxhash64("tree", STAY)), ["tree", "code", "tie"], "number")
+    return ordered.groupBy(F.expr(f"number * {cells} div {max(stays, 1)}")).applyInPandas(
         lambda members: _link(members, members, features, k), ddl(_LINKS)
     )
 
 
-def _true_radii(profiles: DataFrame, k: int) -> dict[int, float]:
-    """For some arbitrary stays, the exact distance to their `k`-th nearest neighbour."""
-    chosen = profiles.orderBy(F.xxhash64(STAY)).take(_PROBES)
+def _codes(points: np.ndarray, tree: int) -> np.ndarray:
+    """The sides of a tree's planes, read as a Gray code, so that successive codes are adjacent regions."""
+    planes = np.random.default_rng(tree).normal(size=(points.shape[1] + 1, _PLANES))
+    sides = points @ planes[1:] > planes[0]
+    return np.logical_xor.accumulate(sides, axis=1) @ (1 << np.arange(_PLANES)[::-1])
+
+
+def _true_radii(profiles: DataFrame, k: int, count: int) -> dict[int, float]:
+    """For `count` arbitrary stays, the exact distance to their `k`-th nearest neighbour."""
+    chosen = profiles.orderBy(F.xxhash64(STAY)).take(count)
     probes = pd.DataFrame(chosen, columns=profiles.columns)
     link = partial(_link, probes, features=value_columns(profiles), k=k)
 

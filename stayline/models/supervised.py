@@ -55,7 +55,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row: the held-out area under the ROC curve, null unless both labels occur there."""
     test = scored.where(_IS_TEST)
     rows, positives = test.selectExpr("count(*)", "count_if(label = 1)").first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", numBins=0)
     area = evaluator.evaluate(test) if 0 < positives < rows else None
     return one_row(scored.sparkSession).select(
         F.lit("area_under_roc").alias("metric"),
