@@ -12,8 +12,10 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
+from stayline.plans.combination import combine_batches
+from stayline.plans.comparison import compare_runs
 from stayline.plans.deliveries import extract_from_deliveries
-from stayline.plans.extraction import ALL_DATA, combine_batches, extract
+from stayline.plans.extraction import ALL_DATA, extract
 from stayline.plans.incremental import StoredDataset
 from stayline.plans.resumable import ResumableExtraction
 from stayline.schema import MissingColumnsError
@@ -53,14 +55,14 @@ def _extract(spark: SparkSession, args: argparse.Namespace, study: Study) -> str
         folders=args.folders,
         item_headers=args.item_headers,
     )
-    return OutputFolder(spark, args.output_dir).path(ALL_DATA)
+    return OutputFolder(spark, args.output_dir).current().path(ALL_DATA)
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:
     """Extract in stored stages, skipping those that an earlier run has finished."""
     job = ResumableExtraction(spark, args.input_dir, args.output_dir, study, args.format)
     job.run()
-    return job.output.path(ALL_DATA)
+    return job.output.current().path(ALL_DATA)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:
@@ -73,13 +75,20 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, study: Study) -> str
 def _deliveries(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:
     """Extract one dataset from an inbox of numbered delivery folders."""
     extract_from_deliveries(spark, args.input_dir, args.output_dir, study, inbox=True)
-    return OutputFolder(spark, args.output_dir).path(ALL_DATA)
+    return OutputFolder(spark, args.output_dir).current().path(ALL_DATA)
 
 
 def _combine(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:
     """Combine all series stored as CSV below a folder, aligned by column name."""
     combine_batches(spark, args.input_dir, args.output_dir, study)
-    return OutputFolder(spark, args.output_dir).path(ALL_DATA)
+    return OutputFolder(spark, args.output_dir).current().path(ALL_DATA)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:
+    """List the hours in which the run in the input folder differs from an earlier one."""
+    output = OutputFolder(spark, args.output_dir)
+    output.write_parquet("differences", compare_runs(spark, args.old_dir, args.input_dir))
+    return output.current().path("differences")
 
 
 def _job(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:
@@ -89,7 +98,7 @@ def _job(spark: SparkSession, args: argparse.Namespace, study: Study) -> str:
     result = args.job(spark, args.input_dir, **{name: offered[name] for name in accepted})
     output = OutputFolder(spark, args.output_dir)
     output.write_parquet(args.job.__name__, result)
-    return output.path(args.job.__name__)
+    return output.current().path(args.job.__name__)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="stayline", description=__doc__)
     subparsers, commands = parser.add_subparsers(required=True), {}
-    for run in (_extract, _resume, _refresh, _deliveries, _combine, _job):
+    for run in (_extract, _resume, _refresh, _deliveries, _combine, _compare, _job):
         commands[run] = subparsers.add_parser(run.__name__[1:], parents=[shared], help=run.__doc__)
         commands[run].set_defaults(run=run)
     for run in (_extract, _resume, _refresh):
@@ -116,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     extras.add_argument("--stay-exports", action="store_true", help="also export each kept stay")
     extras.add_argument("--folders", type=int, help="folders per export; 0 for one per stay")
     extras.add_argument("--item-headers", action="store_true", help="head variables as charted")
+    commands[_compare].add_argument("--old-dir", required=True, help="the output folder of the earlier run")
     commands[_job].add_argument("job", type=_find_job, help="such as reports.quality.item_catalog")
     return parser
 

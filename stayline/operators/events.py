@@ -12,6 +12,7 @@ from stayline.functions.measures import erasing, fahrenheit_to_celsius, is_plaus
 from stayline.functions.parsing import is_listed, lookup, null_if_missing, parse_number
 from stayline.schema import (
     CHARTING_INPUT,
+    ENTRY_OFFSET,
     EVENTS,
     ITEM,
     LAB_INPUT,
@@ -29,7 +30,7 @@ def annotate_lab(lab: DataFrame, names: Collection[str] = rules.LAB_NAMES) -> Da
     """Every lab row in the shape of `annotate_events`; `selected` marks the listed tests."""
     require_columns(lab.columns, LAB_INPUT, "lab")
     conformed = lab.select(
-        *_origin(lab, "lab", "labid"),
+        *_origin(lab, "lab", "labid", "labresultrevisedoffset"),
         F.expr(f"bigint(labresultoffset) AS {OFFSET}"),
         F.expr(f"string(NULL) AS {LABEL}"),
         null_if_missing("labname").alias("raw_name"),
@@ -49,7 +50,7 @@ def annotate_charting(
     require_columns(charting.columns, CHARTING_INPUT, "nurse charting")
     label, name = "nursingchartcelltypevallabel", "nursingchartcelltypevalname"
     conformed = charting.select(
-        *_origin(charting, "nurse", "nursingchartid"),
+        *_origin(charting, "nurse", "nursingchartid", "nursingchartentryoffset"),
         F.expr(f"bigint(nursingchartoffset) AS {OFFSET}"),
         null_if_missing(label).alias(LABEL),
         null_if_missing(name).alias("raw_name"),
@@ -73,8 +74,8 @@ def annotate_charting(
 def annotate_events(lab: DataFrame, charting: DataFrame, study: Study = STANDARD) -> DataFrame:
     """Both raw event tables in one shape, with what cleaning makes of each row. Works on streams.
 
-    Columns: `source`, `row_id`, `loadedat`, the stay and `itemoffset`; the raw `itemlabel`,
-    `raw_name` and `raw_value`; `selected`, whether the study takes the row; and the cleaned
+    Columns: `source`, `row_id`, `loadedat`, `entryoffset`, the stay and `itemoffset`; the raw
+    `itemlabel`, `raw_name` and `raw_value`; `selected`, whether the study takes the row; and the cleaned
     `itemname` and `itemvalue`. Spark reads and computes only the columns that a job goes on to use.
     """
     nurse = annotate_charting(charting, study.charting_labels, study.charting_names)
@@ -128,13 +129,15 @@ def resolve_duplicates(events: DataFrame) -> DataFrame:
     )
 
 
-def _origin(table: DataFrame, source: str, id_column: str) -> list[Column]:
+def _origin(table: DataFrame, source: str, id_column: str, entry_column: str) -> list[Column]:
     """Where a row came from. Only the stay is required: plain files have no id or arrival time."""
     row_id = id_column if id_column in table.columns else "bigint(NULL)"
+    entered = entry_column if entry_column in table.columns else "NULL"
     loaded_at = LOADED_AT if LOADED_AT in table.columns else "CAST(NULL AS timestamp_ntz)"
     return [
         F.expr(f"'{source}' AS source"),
         F.expr(f"{row_id} AS row_id"),
         F.expr(f"{loaded_at} AS {LOADED_AT}"),
+        F.expr(f"bigint({entered}) AS {ENTRY_OFFSET}"),
         F.expr(f"bigint({STAY}) AS {STAY}"),
     ]

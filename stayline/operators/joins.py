@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.schema import OFFSET, STAY
+from stayline.schema import STAY
 from stayline.sources.scratch import materialize
 
 # This many ids make a hash table of roughly 100 MB.
@@ -39,6 +39,6 @@ class EventFilter:
         if self._fits_broadcast:
             return events.join(F.broadcast(self._ids), STAY)
         salted_ids = self._ids.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        salt = F.pmod(F.hash(OFFSET, F.spark_partition_id()), F.lit(_SALTS))
+        salt = F.pmod(F.hash("*", F.spark_partition_id()), F.lit(_SALTS))
         # Spark's size estimate overlooks the copies, so it must not be left to choose a broadcast.
         return events.withColumn("_salt", salt).join(salted_ids.hint("merge"), [STAY, "_salt"]).drop("_salt")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +13,8 @@ from stayline.operators.series import MEAN_IN_BIN, drop_empty, shift_earlier
 from stayline.schema import ITEM, OFFSET, STAY, VALUE
 from stayline.study import STANDARD, Study
 
-COLUMNS_PER_SHEET = 256
-_NAME_LENGTH = 64
+# Spark cannot plan a table that is much wider than this.
+MAX_EXTRA_COLUMNS = 10_000
 
 
 def bin_unlisted(events: DataFrame, observations: DataFrame, study: Study = STANDARD) -> DataFrame:
@@ -43,30 +41,21 @@ def bin_unlisted(events: DataFrame, observations: DataFrame, study: Study = STAN
     )
 
 
-def name_columns(unlisted: DataFrame, per_sheet: int = COLUMNS_PER_SHEET) -> DataFrame:
-    """Assign each item a `sheet` and a `column_name`, made unique by a running number."""
+def name_columns(unlisted: DataFrame) -> DataFrame:
+    """Assign each item a `column_name`, made unique by a running number."""
     numbered = number_rows(unlisted.select(ITEM).distinct(), [ITEM], "number")
-    hint = F.left(F.regexp_replace(F.lower(ITEM), r"\W+", "_"), F.lit(_NAME_LENGTH))
-    return numbered.select(
-        ITEM,
-        bin_index("number", per_sheet).alias("sheet"),
-        F.concat_ws("_", F.lit("extra"), "number", hint).alias("column_name"),
-    )
-
-
-def wide_sheets(series: DataFrame, unlisted: DataFrame, columns: DataFrame) -> Iterator[DataFrame]:
-    """The series with one extra column per item of `name_columns`.
-
-    Free text can yield more names than a table can have columns. Those beyond the first sheet
-    follow in further sheets, which hold only the stay, the bin and their own columns.
-    """
-    cells = unlisted.join(columns, ITEM)
-    last_sheet = columns.agg(F.max("sheet")).first()[0]
-    if last_sheet is None:
-        yield series
-        return
-    for sheet in range(last_sheet + 1):
-        on_sheet = F.col("sheet") == sheet
-        names = sorted(row[0] for row in columns.where(on_sheet).select("column_name").collect())
-        wide = cells.where(on_sheet).groupBy(STAY, OFFSET).pivot("column_name", names).max(VALUE)
-        yield series.join(wide, [STAY, OFFSET], "left") if sheet == 0 else wide
+    hint = F.regexp_replace(F.lower(ITEM), r"\W+", "_")
+    return numbered.select(ITEM, F.concat_ws("_", F.lit("extra"), "number", hint).alias("column_name"))
+
+
+def widen(
+    series: DataFrame, unlisted: DataFrame, columns: DataFrame, max_columns: int = MAX_EXTRA_COLUMNS
+) -> DataFrame:
+    """The series with one extra column per item of `name_columns`; an error beyond `max_columns`."""
+    names = sorted(row[0] for row in columns.select("column_name").take(max_columns + 1))
+    if len(names) > max_columns:
+        raise ValueError(f"more than {max_columns} unlisted names do not fit one table; use `bin_unlisted`")
+    if not names:
+        return series
+    wide = unlisted.join(columns, ITEM).groupBy(STAY, OFFSET).pivot("column_name", names).max(VALUE)
+    return series.join(wide, [STAY, OFFSET], "left")

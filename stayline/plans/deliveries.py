@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.templates import each
-from stayline.plans.extraction import write_dataset
+from stayline.plans.extraction import REJECTED_LINES, write_dataset
 from stayline.plans.stages import Extraction
 from stayline.session import run_together
 from stayline.sources.csv_input import accepted_lines, rejected_lines
@@ -21,6 +21,7 @@ from stayline.sources.tables import CHARTING, LAB, PATIENT, RawTable
 from stayline.study import STANDARD, Study
 
 REFUSED_DELIVERIES = "refused_deliveries"
+STRAY_FILES = "stray_files"
 
 
 def open_deliveries(spark: SparkSession, data_dir: str, inbox: bool = False) -> Deliveries:
@@ -42,15 +43,14 @@ def ingest(deliveries: Deliveries, table: RawTable, output: OutputFolder) -> Dat
         .select("filepath", "missing_columns")
     )
 
-    def read_lines() -> DataFrame:
-        parsed = materialize(deliveries.parse(table), "lines")
-        output.write_parquet(f"{table.name}_rejected_lines", rejected_lines(parsed))
-        return accepted_lines(parsed)
-
-    rows, _ = run_together(
-        output.spark, read_lines, lambda: output.write_parquet(f"{table.name}_bad_files", bad_files)
-    )
-    return rows
+    with output.new_run(keep_others=True) as tables:
+        parsed, _ = run_together(
+            output.spark,
+            lambda: materialize(deliveries.parse(table), "lines"),
+            lambda: tables.write_parquet(f"{table.name}_bad_files", bad_files),
+        )
+        tables.write_parquet(f"{table.name}_rejected_lines", rejected_lines(parsed))
+    return accepted_lines(parsed)
 
 
 def read_patient_csv(
@@ -98,9 +98,16 @@ def extract_from_deliveries(
     """Extract one dataset from all deliveries whose three files are usable; return `all_data`.
 
     People are recognised across deliveries. `refused_deliveries` lists the files for which other
-    deliveries were set aside, with their status.
+    deliveries were set aside, with their status. `stray_files` lists the files that were not read at
+    all, and `rejected_lines` the lines of accepted deliveries that have surplus fields.
     """
-    deliveries, output = open_deliveries(spark, data_dir, inbox), OutputFolder(spark, output_dir)
-    faults = deliveries.statuses().where(F.col("status") != "ok")
-    refused = output.write_parquet(REFUSED_DELIVERIES, faults)
-    return write_dataset(Extraction(deliveries.without(refused).records(), study), output)
+    deliveries = open_deliveries(spark, data_dir, inbox)
+    with OutputFolder(spark, output_dir).new_run() as tables:
+        faults = deliveries.statuses().where(F.col("status") != "ok")
+        accepted = deliveries.without(tables.write_parquet(REFUSED_DELIVERIES, faults))
+        return run_together(
+            spark,
+            lambda: write_dataset(Extraction(accepted.records(), study), tables),
+            lambda: tables.write_parquet(STRAY_FILES, deliveries.stray_files()),
+            lambda: tables.write_parquet(REJECTED_LINES, rejected_lines(accepted.lines())),
+        )[0]

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.operators.events import is_placed, resolve_duplicates
+from stayline.operators.joins import MAX_BROADCAST_STAYS, EventFilter
 from stayline.plans.stages import Extraction
 from stayline.schema import EVENTS, ITEM, OFFSET, STAY
 from stayline.sources.outputs import OutputFolder
-from stayline.sources.scratch import materialize
 from stayline.study import STANDARD, Study
 
 QUARANTINE = "quarantined_events"
@@ -39,21 +39,19 @@ def resolve_duplicate_events(
     return run.of_cohort(resolve_duplicates(run.events))
 
 
-def find_unplaced(events: DataFrame, patient: DataFrame) -> DataFrame:
+def find_unplaced(events: DataFrame, patient: DataFrame, max_broadcast: int = MAX_BROADCAST_STAYS) -> DataFrame:
     """The events that fit no known stay's time line, with the first `reason` that applies.
 
-    The unknown stays are found first, from the ids alone. They are usually few enough for Spark to
-    broadcast, even where the known ones are not, and then no event is shuffled.
+    Events without a stay or offset need no join. For the others, the unknown stays are found first,
+    from the ids alone. They are usually few enough to broadcast, even where the known ones are not.
     """
-    strangers = events.select(STAY).distinct().join(patient.select(STAY), STAY, "left_anti")
-    unknown = materialize(strangers, "stays").withColumn("unknown", F.lit(True))
-    reason = (
-        F.when(F.col(STAY).isNull(), "no_stay")
-        .when(F.col(OFFSET).isNull(), "no_offset")
-        .when(F.col("unknown"), "unknown_stay")
-    )
-    judged = events.join(unknown, STAY, "left").select(*events.columns, reason.alias("reason"))
-    return judged.dropna(subset="reason")
+    placed = events.where(is_placed())
+    # Catalyst would push an anti join below the `distinct`, and so shuffle one id per event.
+    seen = placed.select(STAY).distinct().join(patient.select(STAY, F.lit(True).alias("known")), STAY, "left")
+    strangers = seen.where(F.col("known").isNull())
+    lacking = F.when(F.col(STAY).isNull(), "no_stay").otherwise("no_offset")
+    unknown = EventFilter(strangers, max_broadcast)(placed).withColumn("reason", F.lit("unknown_stay"))
+    return events.where(~is_placed()).withColumn("reason", lacking).unionByName(unknown)
 
 
 def quarantine_events(

@@ -28,7 +28,7 @@ from stayline.schema import (
 )
 from stayline.session import run_together
 from stayline.sources.scratch import materialize, scratch_folder
-from stayline.sources.table_store import Commit, StayTable, Table, TableStore
+from stayline.sources.table_store import Commit, MinutesTable, StayTable, Table, TableStore
 from stayline.sources.tables import Records
 from stayline.sources.versions import fingerprint
 from stayline.study import STANDARD, Study
@@ -39,7 +39,7 @@ DEFAULT_CUTOFF = datetime(2024, 1, 1)
 # the first two.
 KNOWN_STAYS = Table("known_stays", {STAY: "bigint", PERSON: "string"})
 DICTIONARY = Table("diagnoses", DIAGNOSIS_CODES)
-MEMBERS = StayTable("cohort", COHORT)
+MEMBERS = StayTable("cohort", COHORT, by_stay=True)
 
 
 class CohortChange(NamedTuple):
@@ -70,7 +70,9 @@ class StoredCohort:
     def merge(self, patient: DataFrame) -> CohortChange:
         """Take in raw patient rows. Stays that were merged before are ignored."""
         with _commit(self.store, self.study) as commit:
-            return self.merge_into(commit, patient)
+            change = self.merge_into(commit, patient)
+        self.store.compact()
+        return change
 
     def merge_into(self, commit: Commit, patient: DataFrame) -> CohortChange:
         """`merge` as part of a larger commit."""
@@ -93,9 +95,9 @@ class StoredCohort:
         return CohortChange(commit.write(MEMBERS, coded, clear=deleted), deleted)
 
 
-def minutes_table(study: Study) -> Table:
+def minutes_table(study: Study) -> MinutesTable:
     """Each load's `pivot_partial`, for all stays: events arrive long before their patient row."""
-    return Table("minutes", series_columns(study.variables))
+    return MinutesTable("minutes", series_columns(study.variables))
 
 
 def dataset_table(study: Study) -> StayTable:
@@ -144,6 +146,7 @@ class StoredDataset:
             history = self.store.read(self._minutes, affected).unionByName(minutes)
             rows = rebuild_stays(history, staying.unionByName(change.inserted), self.study)
             commit.write(self._dataset, rows, clear=affected)
+        self.store.compact()
         return affected
 
 

@@ -19,7 +19,7 @@ from stayline.session import run_together
 from stayline.sources import filesystem
 from stayline.sources.outputs import OutputFolder, csv_reader, csv_writer
 from stayline.sources.tables import RAW_TABLES, RawTable, Records
-from stayline.sources.versions import fingerprint
+from stayline.sources.versions import VersionedFolder, fingerprint
 from stayline.study import STANDARD, Study
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,10 @@ _CSV_STAGES = (ALL_STAYS, ALL_DATA)
 
 
 class _Finished(NamedTuple):
-    """A stage's stored rows, and the fingerprint of everything that they depend on."""
+    """A stage's stored rows, their folder, and the fingerprint of everything that they depend on."""
 
     rows: DataFrame
+    path: str
     fingerprint: str
 
 
@@ -42,6 +43,8 @@ class ResumableExtraction:
     A finished stage is marked with a fingerprint of the input files and the parameters that it
     depends on. It is reused only under the same fingerprint, so a changed age range rebuilds the
     cohort and what follows it, but not the cleaned events. Unmarked output is never read.
+
+    The stages lie in `stages/`. When all are finished, `all_stays` and `all_data` are published together.
     """
 
     def __init__(
@@ -69,7 +72,13 @@ class ResumableExtraction:
         depends_on = [asdict(self.study), *(stage.fingerprint for stage in inputs)]
         series = self._stage(SERIES, columns, depends_on, build_series)
         combine = partial(series.rows.orderBy, STAY, OFFSET)
-        return self._stage(ALL_DATA, columns, [series.fingerprint], combine).rows
+        all_data = self._stage(ALL_DATA, columns, [series.fingerprint], combine)
+
+        results = {ALL_STAYS: cohort.path, ALL_DATA: all_data.path}
+        if self.output.current().paths != results:
+            with self.output.new_run() as tables:
+                tables.paths.update(results)
+        return all_data.rows
 
     def store(self, stage: str, rows: DataFrame, path: str) -> None:
         """Write one stage's rows. The stage counts as finished only if this returns."""
@@ -91,18 +100,17 @@ class ResumableExtraction:
 
     def _stage(self, stage: str, columns: Columns, depends_on: list, build: Callable) -> _Finished:
         """Build and store a stage, unless its current version depends on the very same things."""
-        label, versions = fingerprint(depends_on), self.output.versions(stage)
-        stored = versions.latest()
-        if stored and stored.label == label:
+        label, versions = fingerprint(depends_on), VersionedFolder(self.spark, f"{self.output.root}/stages/{stage}")
+        version = versions.latest()
+        if version and version.label == label:
             log.info("stage %s is already finished", stage)
         else:
             log.info("running stage %s", stage)
             with versions.new_version(label) as version:
                 self.store(stage, build(), version.path)
-        path = versions.current().path
         if stage in _CSV_STAGES:
-            return _Finished(csv_reader(self.spark, columns).load(path), label)
-        return _Finished(self.spark.read.schema(ddl(columns)).parquet(path), label)
+            return _Finished(csv_reader(self.spark, columns).load(version.path), version.path, label)
+        return _Finished(self.spark.read.schema(ddl(columns)).parquet(version.path), version.path, label)
 
     def _listing(self, table: RawTable) -> list:
         """A digest of the paths, sizes and modification times of a table's files."""

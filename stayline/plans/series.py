@@ -103,21 +103,19 @@ def bin_unlisted_items(
 ) -> DataFrame:
     """The hourly values of unexpected items found under accepted labels, in long form.
 
-    Writes them as `unlisted_values`, and as extra columns of the hourly series in `wide_series_0`
-    (and further sheets, if there are very many). `unlisted_columns` tells each item's column.
+    Writes them as `unlisted_values`, and as extra columns of the hourly series in `wide_series`.
+    `unlisted_columns` tells each item's column.
     """
-    run, output = Extraction.read(spark, data_dir, study), OutputFolder(spark, output_dir)
+    run = Extraction.read(spark, data_dir, study)
     observations, cohort = run_together(
         spark, lambda: materialize(run.observations, "observations"), lambda: run.cohort
     )
-    values = run.of_cohort(unlisted.bin_unlisted(run.events, observations, study))
-    values = output.write_parquet("unlisted_values", values)
-    columns = output.write_parquet("unlisted_columns", unlisted.name_columns(values))
-
-    bins = series.bin_observations(observations, study.bin_minutes, study.shifted)
-    hourly = series.attach_demographics(bins, cohort)
-    for number, sheet in enumerate(unlisted.wide_sheets(hourly, values, columns)):
-        output.write_parquet(f"wide_series_{number}", sheet)
+    hourly = series.attach_demographics(series.bin_observations(observations, study.bin_minutes, study.shifted), cohort)
+    with OutputFolder(spark, output_dir).new_run() as tables:
+        values = run.of_cohort(unlisted.bin_unlisted(run.events, observations, study))
+        values = tables.write_parquet("unlisted_values", values)
+        columns = tables.write_parquet("unlisted_columns", unlisted.name_columns(values))
+        tables.write_parquet("wide_series", unlisted.widen(hourly, values, columns))
     return values
 
 

@@ -22,7 +22,8 @@ SELECT
         WHEN 'lab' THEN raw_name IN ('bedside glucose', 'glucose', 'pH', 'FiO2')
         ELSE itemlabel IN ('Glasgow coma score', 'Heart Rate', 'O2 Saturation', 'Respiratory Rate',
                 'MAP (mmHg)', 'Arterial Line MAP (mmHg)')
-            OR raw_name SIMILAR TO '(Non-)?Invasive BP (Systolic|Diastolic)|Temperature \([CF]\)'
+            OR raw_name IN ('Non-Invasive BP Systolic', 'Invasive BP Systolic', 'Non-Invasive BP Diastolic',
+                'Invasive BP Diastolic', 'Temperature (C)', 'Temperature (F)')
     END, false) AS selected,
     CASE
         WHEN source = 'lab' THEN if(raw_name = 'bedside glucose', 'glucose', raw_name)

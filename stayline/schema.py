@@ -19,6 +19,7 @@ FILE_ORDER = "filerow"
 LOADED_AT = "loadedat"
 
 OFFSET = "itemoffset"
+ENTRY_OFFSET = "entryoffset"
 ITEM = "itemname"
 LABEL = "itemlabel"
 VALUE = "itemvalue"

@@ -6,6 +6,7 @@ import re
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -54,10 +55,10 @@ def stored_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that a small one leaves no executors idle.
 
-    Returns their results in order. The jobs inherit the caller's job group and tags.
+    Returns their results in order. The jobs inherit the caller's job group, tags and scratch scope.
     """
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
 
 

@@ -13,14 +13,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayline.functions import csv_fields
 from stayline.functions.measures import bin_index
 from stayline.functions.parsing import parse_as
-from stayline.functions.templates import literal, replacing
+from stayline.functions.templates import literal
 from stayline.schema import FILE_ORDER, Columns, require_columns
 from stayline.sources import filesystem
 from stayline.sources.scratch import materialize
@@ -36,11 +35,7 @@ def read_csv_table(
     With `ordered`, the column `filerow` sorts the rows as they lie in the files, taken by name.
     An absent input or column fails at once; a file with another layout fails when it is reached.
     """
-    filesystem.require_input(spark, path)
-    lines = spark.read.text(path, lineSep="\n").select(_line(), *(_place() if ordered else ()))
-    # Spark reads the largest split first, and no split of a file is larger than its first.
-    first = lines.select(csv_fields.header_names("line")).first()
-    header = first[0] if first else []
+    lines, header = _lines_and_header(spark, path, *(_place() if ordered else ()))
     require_columns(header, columns, path)
 
     data = _with_fields(lines.where(F.col("line") != ""))
@@ -50,6 +45,22 @@ def read_csv_table(
     return rows.select(*columns, *order)
 
 
+def surplus_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that `read_csv_table` rejects, each with its file. Only those with many commas are split."""
+    lines, header = _lines_and_header(spark, path, _filepath("_metadata.file_path"))
+    has_many_commas = F.octet_length(F.substring_index("line", ",", len(header))) < F.octet_length("line")
+    is_rejected = F.when(has_many_commas, F.size(csv_fields.split_fields("line")) > len(header))
+    return lines.where(is_rejected).select("filepath", F.col("line").alias("rejected_line"))
+
+
+def _lines_and_header(spark: SparkSession, path: str, *extras: Column) -> tuple[DataFrame, list[str]]:
+    filesystem.require_input(spark, path)
+    lines = spark.read.text(path, lineSep="\n").select(line_text(), *extras)
+    # Spark reads the largest split first, and no split of a file is larger than its first.
+    first = lines.select(csv_fields.header_names("line")).first()
+    return lines, first[0] if first else []
+
+
 def _is_header(header: Sequence[str], columns: Columns, path: str) -> Column:
     """Whether `fields` repeats `header`; an error if it is a different header.
 
@@ -86,20 +97,9 @@ class CsvFiles(ABC):
         fields less the header's, and `rejected_line`, the raw text if that number is positive.
         A column that a file lacks is null.
         """
-        positions = {
-            f"position_{i}": F.expr(f"int(array_position(header, {literal(name)})) - 1")
-            for i, name in enumerate(columns)
-        }
-        layouts = files.withColumns({**positions, "width": F.size("header")})
-        lines = self._with_lines(layouts).where("line_no > 1 AND line <> ''")
-        surplus = F.size("fields") - F.col("width")
-        return _with_values(_with_fields(lines), columns, positions).select(
-            "filepath",
-            "line_no",
-            *columns,
-            surplus.alias("surplus"),
-            F.when(surplus > 0, F.col("line")).alias("rejected_line"),
-        )
+        lines = self._with_lines(with_layout(files, columns)).where("line_no > 1 AND line <> ''")
+        rejected = F.when(F.col("surplus") > 0, F.col("line")).alias("rejected_line")
+        return typed_fields(lines, columns).select("filepath", "line_no", *columns, "surplus", rejected)
 
 
 class CsvTexts(CsvFiles):
@@ -123,15 +123,15 @@ class CsvTexts(CsvFiles):
 class CsvFolder(CsvFiles):
     """The files anywhere below a folder, each with its `relative_path` there.
 
-    Only those named `*.csv` are read, and large ones are split among tasks.
+    Only those with one of the `names` are opened, and large ones are split among tasks.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, names: Sequence[str]) -> None:
         filesystem.require_input(spark, root)
         scan = spark.read.text(root, lineSep="\n", recursiveFileLookup=True)
-        csv_lines = scan.where(F.col("_metadata.file_name").endswith(".csv"))
+        csv_lines = scan.where(F.col("_metadata.file_name").isin(*names))
         # Stored once, so that the row numbers are the same for both of their readers.
-        self._lines = materialize(csv_lines.select(_line(), *_place()), "lines")
+        self._lines = materialize(csv_lines.select(line_text(), *_place()), "lines")
 
         splits = self._lines.groupBy("filepath", "split").agg(
             F.count("*").alias("lines"),
@@ -144,13 +144,10 @@ class CsvFolder(CsvFiles):
             splits.withColumn("row_to_line", lines_before - F.col("first_row") + 1), "splits"
         )
 
-        # Empty files have no lines; only the scan's listing knows of them.
-        listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
         headers = self._splits.where(F.col("split") == 0).select(
             "filepath", csv_fields.header_names("first_line").alias("header")
         )
-        above = rf"^\w+:(//[^/]*)?(/[^/]+){{{filesystem.depth(spark, root)}}}/"
-        paths = listed.select(_filepath("uri"), F.regexp_replace("uri", above, "").alias("relative_path"))
+        paths = listed_files(scan).select(_filepath("uri"), path_below(spark, root, "uri").alias("relative_path"))
         self.files = paths.join(headers, "filepath", "left")
 
     def _with_lines(self, files: DataFrame) -> DataFrame:
@@ -159,6 +156,36 @@ class CsvFolder(CsvFiles):
         return lines.withColumn("line_no", F.col("row") + F.col("row_to_line"))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `uri` of every file of a scan, empty ones included. The listing stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
+
+
+def path_below(spark: SparkSession, root: str, uri: str) -> Column:
+    """The plain path, within the folder `root`, of the file in the column `uri`."""
+    above = rf"^\w+:(//[^/]*)?(/[^/]+){{{filesystem.depth(spark, root)}}}/"
+    return F.url_decode(F.replace(F.regexp_replace(uri, above, ""), F.lit("+"), F.lit("%2B")))
+
+
+def with_layout(files: DataFrame, columns: Columns) -> DataFrame:
+    """Add what `typed_fields` must know of a file's `header`: its width and the columns' positions."""
+    positions = {
+        f"position_{i}": F.expr(f"int(array_position(header, {literal(name)})) - 1")
+        for i, name in enumerate(columns)
+    }
+    return files.withColumns({**positions, "width": F.size("header")})
+
+
+def typed_fields(lines: DataFrame, columns: Columns) -> DataFrame:
+    """Add the columns, and the number of `surplus` fields, to lines that carry their file's layout."""
+    positions = (f"position_{i}" for i in range(len(columns)))
+    split = _with_fields(lines).withColumn("surplus", F.size("fields") - F.col("width"))
+    return _with_values(split, columns, positions)
+
+
 def lacking_columns(required: Iterable[str]) -> Column:
     """The required names that a file's `header` lacks, sorted."""
     return F.array_except(_text_array(sorted(required)), F.col("header"))
@@ -180,24 +207,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("surplus") > 0).select("filepath", "line_no", "rejected_line")
 
 
-def stored_rows(source: CsvFiles, files: DataFrame, columns: Columns) -> DataFrame:
-    """The rows of files that a program wrote, rather than a hospital.
-
-    A line with surplus fields is damage, and fails the job. An integer may be written as `12.0`, as
-    tools without a nullable integer type do.
-    """
-    integers = {name: kind for name, kind in columns.items() if kind in ("int", "bigint")}
-    lines = source.parse(files, {**columns, **dict.fromkeys(integers, "string")})
-    damage = F.format_string("surplus fields in %s, line %d", "filepath", "line_no")
-    return (
-        lines.where(F.assert_true(F.col("surplus") <= 0, damage).isNull())
-        .withColumns(replacing(integers, "regexp_replace({0}, '[.]0$', '')"))
-        .withColumns({name: parse_as(name, kind) for name, kind in integers.items()})
-        .select(*columns)
-    )
-
-
-def _line() -> Column:
+def line_text() -> Column:
     """A text scan's line without the CR of a CRLF. A CR anywhere else is data."""
     return F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line")
 

@@ -37,7 +37,7 @@ class Deliveries:
     @classmethod
     def from_folder(cls, spark: SparkSession, inbox: str) -> Deliveries:
         """Files that lie in `<inbox>/<deliveryid>/`. Folders not named by a number are skipped."""
-        source = CsvFolder(spark, inbox)
+        source = CsvFolder(spark, inbox, _FILE_NAMES)
         named = source.files.withColumns(
             {
                 DELIVERY: F.regexp_extract("relative_path", r"^(\d+)/[^/]+$", 1).try_cast("bigint"),
@@ -66,6 +66,10 @@ class Deliveries:
             .withColumn("status", status)
         )
 
+    def stray_files(self) -> DataFrame:
+        """The `filepath` of every file that is not read: it has another name, or is in no delivery."""
+        return self.source.files.select("filepath").join(self.checked_files(), "filepath", "left_anti")
+
     def statuses(self) -> DataFrame:
         """One row per delivery and expected file: `absent`, `empty`, `bad_header` or `ok`."""
         expected = (
@@ -79,10 +83,13 @@ class Deliveries:
             "filepath",
         )
 
+    def lines(self) -> DataFrame:
+        """The data lines of the files with one of the three names, split but not typed."""
+        return self.source.parse(self.files.where(is_listed("filename", _FILE_NAMES)), {})
+
     def line_counts(self) -> DataFrame:
         """Per file that has data lines: how many, and how many have too few or too many fields."""
-        lines = self.source.parse(self.files.where(is_listed("filename", _FILE_NAMES)), {})
-        return lines.groupBy("filepath").agg(
+        return self.lines().groupBy("filepath").agg(
             F.count("*").alias("data_lines"),
             F.count_if(F.col("surplus") < 0).alias("short_lines"),
             F.count_if(F.col("surplus") > 0).alias("rejected_lines"),

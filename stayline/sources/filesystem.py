@@ -6,6 +6,7 @@ They go through the session's Hadoop configuration, so they reach the same store
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,18 @@ def depth(spark: SparkSession, path: str) -> int:
     return store.makeQualified(location).depth()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and authority, as other libraries need it."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below `path`."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in which `*` is any text and `{a,b}` is either name."""
     store, location = _locate(spark, pattern)
@@ -39,6 +52,26 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file; fails if there is one already."""
+    store, location = _locate(spark, path)
+    with closing(store.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fails if there is one already."""
     store, location = _locate(spark, path)

@@ -1,15 +1,30 @@
-"""A job's output folder: named tables in headed CSV or Parquet, each replaced by a rerun."""
+"""A job's output folder: named tables in headed CSV or Parquet, published a whole run at a time.
+
+    out/v000002/all_stays/
+    out/v000002/all_data/
+    out/v000002/_TABLES      names the run's tables and where they lie
+    out/v000002/_DONE        makes them current, all at once
+
+See `stayline.sources.versions` for the numbering.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from stayline.schema import Columns, ddl
+from stayline.sources import filesystem
 from stayline.sources.scratch import scratch_folder, write_and_read
 from stayline.sources.versions import VersionedFolder
 
+_TABLE_LIST = "_TABLES"
 # Standard CSV with doubled quotes. Text survives a round trip untrimmed; the empty text is null.
-_CSV_DIALECT = {
+CSV_DIALECT = {
     "header": True,
     "escape": '"',
     "lineSep": "\n",
@@ -22,7 +37,7 @@ _ROWS_PER_FILE = 5_000_000
 
 def csv_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer of the library's CSV dialect."""
-    return frame.write.format("csv").options(**_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+    return frame.write.format("csv").options(**CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
 
 
 def csv_reader(spark: SparkSession, columns: Columns) -> DataFrameReader:
@@ -30,47 +45,91 @@ def csv_reader(spark: SparkSession, columns: Columns) -> DataFrameReader:
     return (
         spark.read.format("csv")
         .schema(ddl(columns))
-        .options(**_CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+        .options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
         .option("multiLine", "string" in columns.values())
     )
 
 
-class OutputFolder:
-    """Tables stored as `<root>/<table>/<version>/`; see `stayline.sources.versions`.
+@dataclass(frozen=True)
+class Run:
+    """The tables of one run, by their folders. Later runs do not alter what it reads."""
 
-    Without a root, the tables go to a scratch folder that lasts as long as the application.
-    """
+    spark: SparkSession
+    folder: str
+    paths: dict[str, str]
 
-    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
-        self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "output")
+    def path(self, table: str) -> str:
+        """The folder that holds a table's files."""
+        if table not in self.paths:
+            raise FileNotFoundError(f"no finished table {table} in {self.folder}")
+        return self.paths[table]
 
-    def versions(self, table: str) -> VersionedFolder:
-        """All versions of a table."""
-        return VersionedFolder(self.spark, f"{self.root}/{table}")
+    def read_csv(self, table: str, columns: Columns) -> DataFrame:
+        """A CSV table."""
+        return csv_reader(self.spark, columns).load(self.path(table))
 
-    def path(self, table: str) -> str:
-        """The folder that holds a table's current files."""
-        return self.versions(table).current().path
+    def read_parquet(self, table: str) -> DataFrame:
+        """A Parquet table."""
+        return self.spark.read.parquet(self.path(table))
+
+
+class NewRun(Run):
+    """A run that is being written, each table at most once. Several threads may write at a time."""
+
+    def add(self, table: str) -> str:
+        """Make a table part of the run, and return the new folder to write it to."""
+        self.paths[table] = f"{self.folder}/{table}"
+        return self.paths[table]
 
     def write_csv(self, table: str, frame: DataFrame) -> DataFrame:
-        """Replace a table with headed CSV files, and return it as read back.
+        """Write a table as headed CSV files, and return it as read back.
 
         The files of a sorted frame keep its order when taken by name.
         """
-        with self.versions(table).new_version() as version:
-            csv_writer(frame).save(version.path)
-        return csv_reader(self.spark, dict(frame.dtypes)).load(version.path)
-
-    def read_csv(self, table: str, columns: Columns) -> DataFrame:
-        """The current version of a CSV table."""
-        return csv_reader(self.spark, columns).load(self.path(table))
+        csv_writer(frame).save(self.add(table))
+        return self.read_csv(table, dict(frame.dtypes))
 
     def write_parquet(self, table: str, frame: DataFrame) -> DataFrame:
-        """Replace a table with Parquet files, and return it as read back."""
-        with self.versions(table).new_version() as version:
-            return write_and_read(frame, version.path)
+        """Write a table as Parquet files, and return it as read back."""
+        return write_and_read(frame, self.add(table))
 
-    def read_parquet(self, table: str) -> DataFrame:
-        """The current version of a Parquet table."""
-        return self.spark.read.parquet(self.path(table))
+
+class OutputFolder:
+    """The runs stored in a folder. Without a root, that is scratch and lasts as long as the application."""
+
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
+        self.spark = spark
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "output")
+        self._versions = VersionedFolder(spark, self.root)
+
+    def current(self) -> Run:
+        """The last finished run; it has no tables if there is none."""
+        version = self._versions.latest()
+        if version is None:
+            return Run(self.spark, self.root, {})
+        places = json.loads(filesystem.read_text(self.spark, f"{version.path}/{_TABLE_LIST}"))
+        return Run(self.spark, version.path, {table: f"{self.root}/{place}" for table, place in places.items()})
+
+    @contextmanager
+    def new_run(self, keep_others: bool = False) -> Iterator[NewRun]:
+        """Collect tables, which become current together if the block ends without an error.
+
+        Tables that the run does not write are absent afterwards. With `keep_others` it amends the
+        current run instead, whose other tables stay current without being copied.
+        """
+        kept = self.current().paths if keep_others else {}
+        with self._versions.new_version() as version:
+            run = NewRun(self.spark, version.path, kept)
+            yield run
+            places = {table: path.removeprefix(f"{self.root}/") for table, path in sorted(run.paths.items())}
+            filesystem.write_text(self.spark, f"{version.path}/{_TABLE_LIST}", json.dumps(places, indent=1))
+
+    def write_csv(self, table: str, frame: DataFrame) -> DataFrame:
+        """Add or replace one CSV table, such as a report, beside the current ones."""
+        with self.new_run(keep_others=True) as tables:
+            return tables.write_csv(table, frame)
+
+    def write_parquet(self, table: str, frame: DataFrame) -> DataFrame:
+        """Add or replace one Parquet table beside the current ones."""
+        with self.new_run(keep_others=True) as tables:
+            return tables.write_parquet(table, frame)

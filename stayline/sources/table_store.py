@@ -9,33 +9,66 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.functions.measures import bin_index
 from stayline.functions.templates import each, quoted
-from stayline.schema import STAY, Columns, ddl
+from stayline.schema import OFFSET, STAY, Columns, ddl
 from stayline.sources import filesystem
 from stayline.sources.scratch import empty_frame, write_and_read
 from stayline.sources.versions import Version, VersionedFolder
 
-COMMITS_BEFORE_COMPACTION = 64
-_SNAPSHOT = "snapshot."
+# Compaction waits for this many recent commits. It takes in one that is small, or at most twice as large
+# as all newer ones together. So a row is rewritten only a few times, and no more than the limit at once.
+COMMITS_BEFORE_COMPACTION = 16
+SMALL_COMMIT_BYTES = 16 << 20
+MAX_COMPACTED_BYTES = 8 << 30
+
 _BOOKKEEPING = {"_commit": "int", "_cleared": "boolean"}
+_STAY_FILES = ".stay_files"
+_MINUTES_PER_BLOCK = 16_384
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that is only appended to."""
+    """A table that is only appended to.
+
+    Attributes:
+        by_stay: Whether it is read a few stays at a time. A stay's rows are then kept together, and
+            every commit notes which of its files hold which stays.
+        time: The column of minutes, if any, by which a very long stay is still spread over files.
+    """
 
     name: str
     columns: Columns
+    by_stay: bool = field(default=False, kw_only=True)
+    time: str | None = field(default=None, kw_only=True)
 
     def current_rows(self, history: DataFrame) -> DataFrame:
         """Of the rows of all commits, those that still count."""
         return history
 
+    def compacted(self, history: DataFrame) -> DataFrame:
+        """The fewest rows that can stand for those of consecutive commits."""
+        return self.current_rows(history)
+
+
+@dataclass(frozen=True)
+class MinutesTable(Table):
+    """Partial pivots of events, in which the rows of one minute merge by their largest values."""
+
+    by_stay: bool = field(default=True, kw_only=True)
+    time: str | None = field(default=OFFSET, kw_only=True)
+
+    def compacted(self, history: DataFrame) -> DataFrame:
+        others = (name for name in history.columns if name not in (STAY, OFFSET))
+        return history.groupBy(STAY, OFFSET).agg(*each(others, "max({0})"))
+
 
 @dataclass(frozen=True)
 class KeyedTable(Table):
@@ -71,60 +104,100 @@ class Commit:
             cleared = clear.selectExpr(STAY, "true AS _cleared")
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         changes = changes.withColumn("_commit", F.lit(self.version.number))
-        if STAY in table.columns:
-            # Sorted files let a reader of a few stays skip the rest by Parquet's statistics.
-            changes = changes.sortWithinPartitions(STAY)
-        return _visible(table, write_and_read(changes, f"{self.version.path}/{table.name}"))
+        return _visible(table, _store(table, changes, self.version.path))
+
+
+class Segment(NamedTuple):
+    """A folder with the rows of the commits from `first` to `last`."""
+
+    first: int
+    last: int
+    path: str
 
 
 class TableStore:
-    """A folder of tables that change together. It takes one writer at a time."""
+    """A folder of tables that change together. It takes one writer and one compaction at a time."""
 
     def __init__(self, spark: SparkSession, root: str, tables: Sequence[Table]) -> None:
         self.spark = spark
         self.tables = tables
         self._versions = VersionedFolder(spark, root)
-
-    def commits(self) -> list[Version]:
-        """The commits that readers use, newest first. Older folders are no longer needed."""
-        needed = []
-        for version in self._versions.published():
-            needed.append(version)
-            if version.label.startswith(_SNAPSHOT):
-                break
-        return needed
+        self._compactions = VersionedFolder(spark, f"{root}/compacted")
+
+    def segments(self) -> list[Segment]:
+        """The folders that readers use, newest first."""
+        compacted = []
+        for version in self._compactions.published():
+            segment = Segment(*map(int, version.label.split("-")), version.path)
+            if not compacted or segment.last < compacted[-1].first:
+                compacted.append(segment)
+        others = self._versions.published(lambda number: not any(s.first <= number <= s.last for s in compacted))
+        return sorted([*compacted, *(Segment(v.number, v.number, v.path) for v in others)], reverse=True)
 
     def last_label(self) -> str | None:
         """The label of the newest commit, by which a writer can recognise a repeat."""
         newest = self._versions.latest()
-        return newest.label.removeprefix(_SNAPSHOT) if newest else None
+        return newest.label if newest else None
 
     @contextmanager
     def commit(self, label: str = "") -> Iterator[Commit]:
         """Collect writes, which readers see together once the block ends without an error."""
         with self._versions.new_version(label) as version:
             yield Commit(version)
-        if len(self.commits()) > COMMITS_BEFORE_COMPACTION:
-            self.compact()
 
     def read(self, table: Table, stays: DataFrame | None = None) -> DataFrame:
-        """A table as of now, or its rows of `stays`. Later commits do not alter the result."""
-        parts = (f"{commit.path}/{table.name}" for commit in self.commits())
-        paths = [path for path in parts if filesystem.exists(self.spark, path)]
+        """A table as of now, or its rows of `stays`. Later commits do not alter the result.
+
+        Of a table that is kept by stay, only the files that hold those stays are opened.
+        """
+        paths = folders = self._folders(table, self.segments())
+        if stays is not None and table.by_stay and folders:
+            paths = self._files_of(folders, stays)
         if not paths:
             return empty_frame(self.spark, table.columns)
-        history = self.spark.read.schema(ddl({**table.columns, **_BOOKKEEPING})).parquet(*paths)
+        history = self._history(table, paths)
         if stays is not None:
-            first, last = stays.agg(F.min(STAY), F.max(STAY)).first()
-            in_range = history.where(F.col(STAY).between(first, last))
-            history = in_range.join(stays.select(STAY), STAY, "left_semi")
-        return _visible(table, table.current_rows(history) if len(paths) > 1 else history)
+            history = history.join(stays.select(STAY), STAY, "left_semi")
+        return _visible(table, table.current_rows(history) if len(folders) > 1 else history)
 
     def compact(self) -> None:
-        """Write all tables in full as one commit, so that readers can ignore the earlier ones."""
-        with self.commit(f"{_SNAPSHOT}{self.last_label() or ''}") as snapshot:
+        """Merge the small recent commits, once there are enough. This may run beside the writer."""
+        chosen, total = [], 0
+        for segment in self.segments():
+            size = filesystem.size(self.spark, segment.path)
+            if chosen and size > max(SMALL_COMMIT_BYTES, 2 * total) or total + size > MAX_COMPACTED_BYTES:
+                break
+            chosen.append(segment)
+            total += size
+        if len(chosen) < COMMITS_BEFORE_COMPACTION:
+            return
+        with self._compactions.new_version(f"{chosen[-1].first}-{chosen[0].last}") as version:
             for table in self.tables:
-                snapshot.write(table, self.read(table))
+                if folders := self._folders(table, chosen):
+                    _store(table, table.compacted(self._history(table, folders)), version.path)
+
+    def _folders(self, table: Table, segments: Sequence[Segment]) -> list[str]:
+        paths = (f"{segment.path}/{table.name}" for segment in segments)
+        return [path for path in paths if filesystem.exists(self.spark, path)]
+
+    def _files_of(self, folders: Sequence[str], stays: DataFrame) -> list[str]:
+        notes = self.spark.read.schema(f"{STAY} bigint, file string").parquet(*(f + _STAY_FILES for f in folders))
+        folder = F.regexp_replace("_metadata.file_path", f"{_STAY_FILES}/[^/]+$", "/")
+        files = notes.select(STAY, F.concat(folder, "file").alias("uri")).join(stays, STAY, "left_semi")
+        return [unquote(row.uri) for row in files.select("uri").distinct().collect()]
+
+    def _history(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(ddl({**table.columns, **_BOOKKEEPING})).parquet(*paths)
+
+
+def _store(table: Table, rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{table.name}"
+    if not table.by_stay:
+        return write_and_read(rows, path)
+    blocks = [bin_index(table.time, _MINUTES_PER_BLOCK)] if table.time else []
+    stored = write_and_read(rows.repartition(STAY, *blocks).sortWithinPartitions(STAY), path)
+    stored.select(STAY, F.col("_metadata.file_name").alias("file")).distinct().write.parquet(path + _STAY_FILES)
+    return stored
 
 
 def _visible(table: Table, rows: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Every write goes to a new numbered folder, and an empty marker file, created last, publishes it:
 
-    all_data/v000001/_DONE    an earlier run
-    all_data/v000002/_DONE    the current version
-    all_data/v000003/         a run that stopped; ignored
+    out/v000001/_DONE    an earlier run
+    out/v000002/_DONE    the current version
+    out/v000003/         a run that stopped; ignored
 
 Nothing is deleted, so a failed rerun leaves the last good result in place. A folder takes one
 writer at a time.
@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -43,25 +43,18 @@ class VersionedFolder:
     spark: SparkSession
     root: str
 
-    def published(self) -> Iterator[Version]:
-        """The finished versions, newest first. Old folders are opened only if they are reached."""
-        numbers = self._numbers()
+    def published(self, wanted: Callable[[int], bool] = lambda number: True) -> Iterator[Version]:
+        """The finished versions, newest first. Only wanted folders are opened, when they are reached."""
+        numbers = list(filter(wanted, self._numbers()))
         for start in range(0, len(numbers), _FOLDERS_PER_LISTING):
             names = ",".join(map(_folder_name, numbers[start : start + _FOLDERS_PER_LISTING]))
             markers = filesystem.glob(self.spark, f"{self.root}/{{{names}}}/{_MARKER}*")
-            yield from sorted(map(_marked_version, markers), reverse=True)
+            yield from sorted(map(self._marked, markers), reverse=True)
 
     def latest(self) -> Version | None:
         """The newest finished version, if there is one."""
         return next(self.published(), None)
 
-    def current(self) -> Version:
-        """The newest finished version, which must exist."""
-        version = self.latest()
-        if version is None:
-            raise FileNotFoundError(f"no finished output in {self.root}")
-        return version
-
     @contextmanager
     def new_version(self, label: str = "") -> Iterator[Version]:
         """Give a version to write to, and publish it if the block ends without an error."""
@@ -71,6 +64,10 @@ class VersionedFolder:
         marker = f"{_MARKER}.{label}" if label else _MARKER
         filesystem.create_marker(self.spark, f"{version.path}/{marker}")
 
+    def _marked(self, marker: str) -> Version:
+        _, folder, name = marker.rsplit("/", 2)
+        return Version(int(folder.removeprefix("v")), f"{self.root}/{folder}", label=name.partition(".")[2])
+
     def _numbers(self) -> list[int]:
         """The numbers of all version folders, finished or not, largest first."""
         matches = (re.search(r"/v(\d+)\Z", path) for path in filesystem.glob(self.spark, f"{self.root}/v*"))
@@ -84,8 +81,3 @@ def fingerprint(facts: object) -> str:
 
 def _folder_name(number: int) -> str:
     return f"v{number:06d}"
-
-
-def _marked_version(marker: str) -> Version:
-    path, _, name = marker.rpartition("/")
-    return Version(int(path.rpartition("/v")[2]), path, label=name.partition(".")[2])

@@ -13,7 +13,7 @@ from stayline.operators.timeline import Timeline
 from stayline.plans.incremental import dataset_table, minutes_table, rebuild_stays
 from stayline.schema import OFFSET, STAY, series_columns
 from stayline.sources.scratch import materialize
-from stayline.sources.table_store import StayTable, Table
+from stayline.sources.table_store import MinutesTable, StayTable, Table
 from stayline.sources.tables import Records
 from stayline.streaming.live import LiveTable, rebuilt_by_stay
 from stayline.study import STANDARD, Study
@@ -74,7 +74,7 @@ def live_sessions(feeds: Records, root: str, gap: int = 180) -> LiveTable:
     return rebuilt_by_stay(
         events.clean_charting(feeds.charting).where(events.is_placed()),
         root,
-        digests=Table("fragments", {**_SPANS, "slot": "bigint"}),
+        digests=Table("fragments", {**_SPANS, "slot": "bigint"}, by_stay=True, time="slot"),
         digest=partial(session_fragments, gap=gap),
         result=StayTable("sessions", _SPANS),
         rebuild=partial(join_fragments, gap=gap),
@@ -106,7 +106,7 @@ def live_oxygen_pairs(feeds: Records, root: str, reach: int = 30) -> LiveTable:
     return rebuilt_by_stay(
         events.plausible(inspired.unionByName(saturation)),
         root,
-        digests=Table("minutes", series_columns(["fio2", "o2_saturation"])),
+        digests=MinutesTable("minutes", series_columns(["fio2", "o2_saturation"])),
         digest=partial(series.pivot_partial, items=["FiO2", "O2 Saturation"]),
         result=StayTable("oxygen_pairs", _PAIRS),
         rebuild=lambda partials: pair_oxygen(series.merge_partials(partials), reach),

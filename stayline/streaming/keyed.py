@@ -22,15 +22,7 @@ def live_events(feeds: Records, stays: DataFrame, root: str, study: Study = STAN
     """Append each cleaned event of `stays` once, however often and however far apart it is sent."""
     table = Table("events", {"source": "string", "row_id": "bigint", **EVENTS})
     placed = events.selected_events(feeds.lab, feeds.charting, study).where(events.is_placed())
-    # `dropDuplicates` would send all copies of a row to one task. Here a row is new while all its
-    # copies came in one batch, known by the batch's timestamp, which is the same in a replay.
-    first_arrivals = (
-        placed.transform(EventFilter(stays))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*table.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    first_arrivals = EventFilter(stays)(placed.select(*table.columns)).dropDuplicates(["source", "row_id"])
     return LiveTable(first_arrivals, root, table, lambda commit, batch: commit.write(table, batch))
 
 

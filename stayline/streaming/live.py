@@ -49,7 +49,10 @@ class LiveTable:
         return self.store.read(self._result)
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start the stream; the arguments are those of `DataStreamWriter.trigger`."""
+        """Start the stream; the arguments are those of `DataStreamWriter.trigger`.
+
+        No batch merges earlier commits. Call `store.compact()` now and then while the stream runs.
+        """
         writer = (
             self._stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.root}/checkpoint")
@@ -60,8 +63,9 @@ class LiveTable:
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
+        """Process everything that has arrived, stop, and merge small commits if there are many."""
         self.start(availableNow=True).awaitTermination()
+        self.store.compact()
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
