@@ -10,15 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = ("patient", "lab", "nursecharting", "csv_files")
-
 
 def run_sql(query: str, data_dir: str | Path) -> pa.Table:
     """Run a query over views of the raw tables that a folder has."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            if (path := Path(data_dir, f"{table}.parquet")).exists():
-                database.read_parquet(str(path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return database.sql(query).to_arrow_table()
 
 

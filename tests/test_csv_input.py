@@ -91,8 +91,8 @@ def test_what_cannot_be_read_is_reported(spark):
     output = OutputFolder(spark)
     rows = ingest(Deliveries.from_table(table(spark, "csv_files", files)), LAB, output)
     assert tuples(rows) == [("0", 4, 1, 2, "pH", None)]
-    assert tuples(output.read_parquet("lab_rejected_lines")) == [("0", 3, "1,2,pH,7,8")]
-    assert tuples(output.read_parquet("lab_bad_files")) == [("1", "labresult,labresultoffset")]
+    assert tuples(output.current().read_parquet("lab_rejected_lines")) == [("0", 3, "1,2,pH,7,8")]
+    assert tuples(output.current().read_parquet("lab_bad_files")) == [("1", "labresult,labresultoffset")]
 
 
 def test_split_files_in_a_folder_have_the_lines_of_the_table(spark, delivered, configure):
@@ -111,6 +111,6 @@ def test_a_folder_is_validated_like_the_table(spark, delivered):
 def test_refused_deliveries_are_listed_with_the_reason(spark, delivered):
     output = OutputFolder(spark)
     assert extract_from_deliveries(spark, f"{delivered}/inbox", output.root, inbox=True).count() > 0
-    refused = output.read_parquet("refused_deliveries")
+    refused = output.current().read_parquet("refused_deliveries")
     reasons = set(tuples(refused, "deliveryid", "status"))
     assert reasons == {(5, "absent"), (6, "empty"), (7, "bad_header"), (9, "absent")}

@@ -29,7 +29,7 @@ def run(job, spark, folder, examples):
     assert_same_rows(rows.select(rows.column_names[:-1]), run_sql(statement(examples), folder))
     table = rows.to_pandas()
     assert np.isfinite(table.iloc[:, -1]).all() and (table.iloc[:, -1] >= 0).all()
-    quality = output.read_csv(forecasts.QUALITY, supervised.QUALITY_COLUMNS).first()
+    quality = output.current().read_csv(forecasts.QUALITY, supervised.QUALITY_COLUMNS).first()
     return table[~table["held_out"]], table[table["held_out"]], quality["model"]
 
 

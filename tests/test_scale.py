@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stayline import Extraction, Records
+from stayline import Extraction, OutputFolder, Records
 from stayline.operators.joins import EventFilter
 from stayline.operators.timeline import Timeline
-from stayline.plans import events, series
+from stayline.plans import events, exports, series
 from stayline.reports import clinical, completeness, quality
 from stayline.schema import STAY
+from stayline.sources.stay_exports import StayExport
 from tests.records import records_of, stay
 
 
@@ -104,6 +105,29 @@ def test_a_huge_stay_is_spread_where_raw_events_meet_a_large_cohort(skewed, conf
     assert largest_share(kept) < 0.25
 
 
+def test_a_huge_unknown_stay_and_rows_without_one_are_quarantined_by_all_tasks(skewed, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    faulty = skewed.nurse_events.withColumn(STAY, F.when(F.col(STAY) < 150, F.col(STAY)))
+    unplaced = events.find_unplaced(faulty, skewed.records.patient.where(F.col(STAY) > 0), max_broadcast=0)
+    assert unplaced.count() == 300_000
+    assert largest_share(unplaced) < 0.25
+
+
+def test_a_huge_stay_is_pruned_by_all_tasks(spark, skewed, configure, monkeypatch):
+    output, shares = OutputFolder(spark), []
+    with output.new_run() as tables:
+        exports.write_exports(skewed, tables)
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+    def measure(export, tables, rows, folders):
+        if export is exports.STAY_CHARTING:
+            shares.append(largest_share(rows))
+
+    monkeypatch.setattr(StayExport, "write", measure)
+    exports.prune_exports(output.current(), tables, skewed.stays, max_broadcast=0)
+    assert shares[0] < 0.25
+
+
 def test_a_huge_stay_is_split_where_its_minutes_meet_the_cohort(skewed, configure):
     configure(
         {

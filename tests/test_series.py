@@ -127,10 +127,14 @@ def test_only_short_gaps_are_bridged(spark):
     ]
 
 
-def test_every_unlisted_name_gets_a_column_of_its_own(spark):
-    names = ["Site", "ph", "site"]
+def test_every_unlisted_name_gets_a_column_of_its_own_in_one_table(spark):
+    names = ["Site", "ph", "site", *(f"{'z' * 70}{number}" for number in range(100, 397))]
     values = frame(spark, EVENTS, [(1, 0, name, float(i)) for i, name in enumerate(names)])
     series = frame(spark, series_columns(["ph"]), [(1, 0, 7.0), (1, 1, 7.1)])
-    first, second = unlisted.wide_sheets(series, values, unlisted.name_columns(values, per_sheet=2))
-    assert tuples(first, OFFSET, "ph", "extra_0_site", "extra_1_ph") == [(0, 7, 0, 1), (1, 7.1, None, None)]
-    assert tuples(second, OFFSET, "extra_2_site") == [(0, 2)]
+    columns = unlisted.name_columns(values)
+    wide = unlisted.widen(series, values, columns)
+    assert len(wide.columns) == 3 + 300
+    shown = tuples(wide, "ph", "extra_0_site", "extra_1_ph", "extra_2_site", f"extra_299_{names[-1]}")
+    assert shown == [(7, 0, 1, 2, 299), (7.1, None, None, None, None)]
+    with pytest.raises(ValueError, match="do not fit one table"):
+        unlisted.widen(series, values, columns, max_columns=299)

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 
 from stayline import OutputFolder
-from stayline.schema import STAY
-from stayline.sources import filesystem
+from stayline.schema import OFFSET, STAY, series_columns
+from stayline.session import run_together
+from stayline.sources import filesystem, table_store
 from stayline.sources.scratch import scratch_folder, scratch_scope, shared_folder
-from stayline.sources.table_store import KeyedTable, StayTable, Table, TableStore
+from stayline.sources.table_store import KeyedTable, MinutesTable, StayTable, Table, TableStore
 from stayline.sources.versions import VersionedFolder
 from tests.records import INFINITY, frame, tuples
 
@@ -26,18 +27,31 @@ def test_the_empty_text_is_missing_in_outputs_as_in_inputs(spark):
     assert tuples(written) == [(1, None, 0)]
 
 
-def test_a_rerun_replaces_a_table_but_a_failed_one_does_not(spark, tmp_path):
-    output, (first, second) = OutputFolder(spark, tmp_path), ([(n, "a", 1.0)] for n in (1, 2))
+def test_a_run_replaces_all_tables_together_or_none(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+
+    def publish(number, names, stops=False, **options):
+        with output.new_run(**options) as tables:
+            for name in names:
+                tables.write_csv(name, frame(spark, COLUMNS, [(number,)]))
+            if stops:
+                raise InterruptedError
+
+    def current():
+        tables = OutputFolder(spark, tmp_path).current()
+        return {name: tables.read_csv(name, COLUMNS).first()[STAY] for name in tables.paths}
+
     with pytest.raises(FileNotFoundError):
-        output.path("table")
-    output.write_csv("table", frame(spark, COLUMNS, first))
-    with pytest.raises(InterruptedError), output.versions("table").new_version() as unfinished:
-        frame(spark, COLUMNS, second).write.csv(unfinished.path)
-        raise InterruptedError
-    assert tuples(output.read_csv("table", COLUMNS)) == first
-    output.write_csv("table", frame(spark, COLUMNS, second))
-    assert tuples(output.read_csv("table", COLUMNS)) == second
-    assert Path(output.path("table")).name == "v000003"
+        output.current().path("a")
+    publish(1, "abc")
+    with pytest.raises(InterruptedError):
+        publish(2, "ab", stops=True)
+    assert current() == {"a": 1, "b": 1, "c": 1}
+    publish(3, "ab")
+    assert current() == {"a": 3, "b": 3}
+    publish(4, "bd", keep_others=True)
+    assert current() == {"a": 3, "b": 4, "d": 4}
+    assert Path(output.current().path("a")) == tmp_path / "v000003" / "a"
 
 
 def test_many_versions_are_listed_newest_first(spark, tmp_path):
@@ -50,9 +64,9 @@ def test_many_versions_are_listed_newest_first(spark, tmp_path):
     assert listed == [(number, f"run.{number}") for number in range(40, 0, -1)]
 
 
-def test_tables_change_by_commits_and_survive_compaction(spark, tmp_path):
+def test_tables_change_by_commits_and_survive_compaction(spark, tmp_path, monkeypatch):
     log, by_key = Table("log", COLUMNS), KeyedTable("by_key", COLUMNS, (STAY, "name"))
-    by_stay = StayTable("by_stay", COLUMNS)
+    by_stay = StayTable("by_stay", COLUMNS, by_stay=True)
     store = TableStore(spark, str(tmp_path), [log, by_key, by_stay])
     assert tuples(store.read(log)) == []
 
@@ -71,9 +85,32 @@ def test_tables_change_by_commits_and_survive_compaction(spark, tmp_path):
     assert tuples(store.read(by_stay, frame(spark, COLUMNS, [(2,), (3,)]))) == [old[3]]
     assert tuples(store.read(log, frame(spark, COLUMNS, []))) == []
 
+    monkeypatch.setattr(table_store, "COMMITS_BEFORE_COMPACTION", 2)
     store.compact()
     assert [tuples(store.read(table)) for table in store.tables] == expected
-    assert (len(store.commits()), store.last_label()) == (1, "new")
+    assert (len(store.segments()), store.last_label()) == (1, "new")
+
+
+def test_a_few_stays_cost_only_their_files_and_compaction_only_small_commits(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(table_store, "COMMITS_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(table_store, "SMALL_COMMIT_BYTES", 0)
+    minutes = MinutesTable("minutes", series_columns(["ph"]))
+    store = TableStore(spark, f"{tmp_path}/a store", [minutes])
+    history = spark.range(50_000).selectExpr(f"id % 1000 AS {STAY}", f"id div 1000 AS {OFFSET}", "rand(0) AS ph")
+    extremes = frame(spark, minutes.columns, [(0, 77, 7.0), (999, 77, 7.0)])
+    for rows in (history, extremes, extremes):
+        with store.commit() as commit:
+            commit.write(minutes, rows)
+
+    touched = store.read(minutes, extremes)
+    assert touched.count() == 2 * (50 + 2)
+    assert sum("v000001" in path for path in store.read(minutes).inputFiles()) == 8
+    assert sum("v000001" in path for path in touched.inputFiles()) <= 2
+
+    store.compact()
+    assert [segment[:2] for segment in store.segments()] == [(2, 3), (1, 1)]
+    assert store.read(minutes, extremes).count() == 2 * (50 + 1)
 
 
 def session(master, folder):
@@ -91,6 +128,6 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_scope_removes_only_its_own_scratch(spark):
     before = scratch_folder(spark, "test")
     with scratch_scope():
-        inside = scratch_folder(spark, "test")
+        (inside,) = run_together(spark, lambda: scratch_folder(spark, "test"))
     after = scratch_folder(spark, "test")
     assert [filesystem.exists(spark, path) for path in (before, inside, after)] == [True, False, True]

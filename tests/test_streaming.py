@@ -3,12 +3,13 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stayline import Extraction
 from stayline.operators.joins import EventFilter
 from stayline.schema import EVENTS, OFFSET, STAY, VALUE
 from stayline.sources import filesystem, table_store
 from stayline.streaming import backfill, by_stay, keyed, live
 from stayline.streaming.feeds import Load, open_feeds
-from tests.records import charted, frame, pulse, result, stay, table, tuples, write_tables
+from tests.records import charted, frame, hourly_pulses, pulse, records_of, result, stay, table, tuples, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -68,7 +69,7 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, feeds, send, monkeypatch,
 
 
 def test_a_late_row_joins_two_sessions(tmp_path, feeds, send, monkeypatch):
-    monkeypatch.setattr(table_store, "COMMITS_BEFORE_COMPACTION", 1)
+    monkeypatch.setattr(table_store, "COMMITS_BEFORE_COMPACTION", 2)
     sessions = by_stay.live_sessions(feeds, str(tmp_path))
     send(nursecharting=[pulse(1, -179), pulse(1, 0), pulse(1, 180), pulse(2, 0)])
     crash_once(sessions, monkeypatch, after_storing=True)
@@ -76,7 +77,24 @@ def test_a_late_row_joins_two_sessions(tmp_path, feeds, send, monkeypatch):
     send(nursecharting=[pulse(1, 1, None)])
     sessions.catch_up()
     assert tuples(sessions.read()) == [(1, -179, 180, 4), (2, 0, 0, 1)]
-    assert len(sessions.store.commits()) == 1
+    assert len(sessions.store.segments()) == 1
+
+
+def test_the_live_dataset_is_right_after_every_batch(spark, tmp_path, feeds, send):
+    cohort = Extraction(records_of(spark, [stay(1), stay(2)])).cohort
+    dataset = by_stay.live_dataset(feeds, cohort, f"{tmp_path}/live")
+
+    def hours_after(*rows):
+        send(nursecharting=rows)
+        dataset.catch_up()
+        stored = tuples(dataset.read(), STAY, OFFSET)
+        return [[hour for own, hour in stored if own == stay_id] for stay_id in (1, 2)]
+
+    assert hours_after(*hourly_pulses(1, range(14)), *hourly_pulses(2, range(200))) == [[], [*range(200)]]
+    # Stay 1 enters with its 15th hour, and stay 2 leaves with its 201st.
+    assert hours_after(pulse(1, 14 * 60), pulse(2, 200 * 60)) == [[*range(15)], []]
+    # A late value that is no number erases the only one of its hour, so stay 2 fits again.
+    assert hours_after(pulse(2, 0, "error")) == [[*range(15)], [*range(1, 201)]]
 
 
 def test_a_late_saturation_takes_over_a_pair(tmp_path, feeds, send):

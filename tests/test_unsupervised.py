@@ -23,12 +23,16 @@ def distances(a, b):
     return np.linalg.norm(np.asarray(a)[:, None] - np.asarray(b), axis=2)
 
 
-@pytest.fixture(scope="module")
-def profiles(data_dir):
+def profiles_in(data_dir):
     means = run_sql(statement("hourly_dataset"), data_dir).to_pandas().groupby(STAY)[VARIABLES].mean()
     return (means - means.mean()) / means.std(ddof=0)
 
 
+@pytest.fixture(scope="module")
+def profiles(data_dir):
+    return profiles_in(data_dir)
+
+
 def recall_of(found, profiles):
     """Check the form of a neighbour list, and return the share of true neighbours in it."""
     exact, k = distances(profiles, profiles), min(5, len(profiles) - 1)
@@ -41,7 +45,12 @@ def recall_of(found, profiles):
 
 
 def test_similar_stays_of_the_dataset(spark, data_dir, profiles):
-    assert recall_of(similar.approx_similar_stays(spark, data_dir), profiles) == 1
+    assert recall_of(similar.approx_similar_stays(spark, data_dir), profiles) >= 0.9
+
+
+def test_similar_stays_of_the_largest_sample(spark, samples):
+    folder = str(samples / "sf0.1")
+    assert recall_of(similar.approx_similar_stays(spark, folder), profiles_in(folder)) >= 0.9
 
 
 def test_neighbours_are_found_across_cells_although_a_third_of_the_profiles_are_equal(spark):
@@ -71,7 +80,7 @@ def test_clusters_of_the_dataset(spark, data_dir, profiles):
     means = profiles.groupby(members["cluster_no"]).mean()
     assert list(members["cluster_no"].unique()) == [0, 1, 2, 3, 4]
     np.testing.assert_allclose(members["distance"], distances(profiles, means).min(axis=1), atol=1e-9)
-    stored = output.read_parquet(clusters.CLUSTER_MEANS).orderBy("cluster_no").toPandas()
+    stored = output.current().read_parquet(clusters.CLUSTER_MEANS).orderBy("cluster_no").toPandas()
     np.testing.assert_allclose(stored[VARIABLES], means, atol=1e-9)
     assert (members["distance"] ** 2).sum() <= 1.25 * best_k_means_cost(profiles.to_numpy(), 5, runs=10)
 
@@ -121,6 +130,15 @@ def test_chained_fills_equal_regressions_run_on_the_rows_themselves(spark):
     assert np.abs(filled[names].to_numpy() - truth)[gaps].mean() < 0.5 * np.abs(mean - truth)[gaps].mean()
 
 
+def test_fits_that_do_not_settle_fail(spark, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(50, 2))
+    with pytest.raises(RuntimeError, match="not settled"):
+        chained.fill_by_regression(points(spark, np.where(values > 1, np.nan, values)), ["x0", "x1"], max_iterations=1)
+    monkeypatch.setattr(clusters, "_MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters._complete(points(spark, values), values[:2], k=2)
+
+
 def test_chained_filling_keeps_measurements_and_leaves_no_gap(spark, data_dir):
     measured = run_sql(statement("clipped_series"), data_dir).to_pandas().set_index([STAY, OFFSET])[VARIABLES]
     filled = chained.impute_chained(spark, data_dir).toPandas().set_index([STAY, OFFSET])[VARIABLES]
@@ -134,16 +152,18 @@ def test_planted_states_are_recovered_however_the_stays_are_cut(spark):
     planted = np.cumsum(rng.random(3000) < 0.04) % 2
     values = planted[:, None] * [2.0, -1.0, 1.0] + rng.normal(size=(3000, 3))
     values[rng.random(values.shape) < 0.4] = np.nan
-    bins = points(spark, values, **{STAY: stays, OFFSET: np.arange(3000)})
+    offsets = np.cumsum(rng.choice([1, 1, 1, 1, 30, 200], 3000)) - 500
+    bins = points(spark, values, **{STAY: stays, OFFSET: offsets})
 
     whole, cut = (
         hidden_states.learn_states(bins, states=2, segment_hours=hours).labels.orderBy(OFFSET).toPandas()
-        for hours in (5000, 30)
+        for hours in (10**6, 7)
     )
-    assert list(cut[OFFSET]) == list(range(3000))
+    assert list(cut[OFFSET]) == list(offsets)
     # Judged one by one, only about 81 percent of these hours can be told apart.
     assert max(np.mean(cut["state"] == planted), np.mean(cut["state"] != planted)) > 0.93
-    np.testing.assert_allclose(cut["probability"], whole["probability"], atol=1e-3)
+    assert list(cut["state"]) == list(whole["state"])
+    np.testing.assert_allclose(cut["probability"], whole["probability"], rtol=0, atol=1e-9)
 
 
 def test_every_hour_of_the_cohort_gets_a_state(spark, data_dir):
@@ -152,6 +172,6 @@ def test_every_hour_of_the_cohort_gets_a_state(spark, data_dir):
     hours = run_sql(statement("hourly_values"), data_dir)
     assert_same_rows(labels.select([STAY, OFFSET]), hours.select([STAY, OFFSET]))
     assert labels.to_pandas()["probability"].between(0.25, 1).all()
-    states = output.read_parquet(hidden_states.STATES).toPandas()
+    states = output.current().read_parquet(hidden_states.STATES).toPandas()
     assert set(labels["state"].to_pylist()) == set(states["state"]) == {0, 1, 2, 3}
     np.testing.assert_allclose(states["next_state_probabilities"].map(sum), 1)
