@@ -31,10 +31,14 @@ class EventFilter:
     a stateful stream.
     """
 
-    def __init__(self, stays: DataFrame, max_broadcast: int = MAX_BROADCAST_STAYS) -> None:
-        self._ids = materialize(stays.select(STAY), "ids")
+    def __init__(self, stays: DataFrame, max_broadcast: int = MAX_BROADCAST_STAYS, stored: bool = False) -> None:
+        self._ids = stays.select(STAY) if stored else materialize(stays.select(STAY), "ids")
         self._fits_broadcast = self._ids.count() <= max_broadcast
 
+    def thin(self, events: DataFrame) -> DataFrame:
+        """Drop the events of other stays if that moves no event, and otherwise keep them all."""
+        return self(events) if self._fits_broadcast else events
+
     def __call__(self, events: DataFrame) -> DataFrame:
         if self._fits_broadcast:
             return events.join(F.broadcast(self._ids), STAY)

@@ -10,7 +10,7 @@ from stayline.schema import OFFSET, STAY, dataset_columns
 from stayline.sources.csv_input import lacking_columns, rename_columns
 from stayline.sources.csv_tree import PATH, CsvTree
 from stayline.sources.outputs import OutputFolder
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.stay_exports import STAY_SERIES
 from stayline.study import STANDARD, Study
 
@@ -22,6 +22,7 @@ _IN_OUTPUT = r"^(((?:[^/]+/)*?)(?:v\d{6,}/[^/]+|stages/[^/]+/v\d{6,}))/"
 _CSV_NAME = r"\.csv(\.(gz|bz2|zst))?$"
 
 
+@scratch_scope()
 def combine_batches(
     spark: SparkSession, batch_root: str, output_dir: str | None = None, study: Study = STANDARD
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from stayline.session import run_together
 from stayline.sources.csv_input import accepted_lines, rejected_lines
 from stayline.sources.deliveries import DELIVERY, Deliveries
 from stayline.sources.outputs import OutputFolder
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.tables import CHARTING, LAB, PATIENT, RawTable
 from stayline.study import STANDARD, Study
 
@@ -87,6 +87,7 @@ def validate_csv_files(spark: SparkSession, data_dir: str, *, inbox: bool = Fals
     )
 
 
+@scratch_scope()
 def extract_from_deliveries(
     spark: SparkSession,
     data_dir: str,

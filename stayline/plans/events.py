@@ -10,6 +10,7 @@ from stayline.operators.joins import MAX_BROADCAST_STAYS, EventFilter
 from stayline.plans.stages import Extraction
 from stayline.schema import EVENTS, ITEM, OFFSET, STAY
 from stayline.sources.outputs import OutputFolder
+from stayline.sources.scratch import scratch_scope
 from stayline.study import STANDARD, Study
 
 QUARANTINE = "quarantined_events"
@@ -36,7 +37,7 @@ def resolve_duplicate_events(
 ) -> DataFrame:
     """The cohort's events with one value per stay, minute and item, and the `copies` behind it."""
     run = Extraction.read(spark, data_dir, study)
-    return run.of_cohort(resolve_duplicates(run.events))
+    return run.of_cohort(resolve_duplicates(run.wanted_events))
 
 
 def find_unplaced(events: DataFrame, patient: DataFrame, max_broadcast: int = MAX_BROADCAST_STAYS) -> DataFrame:
@@ -54,6 +55,7 @@ def find_unplaced(events: DataFrame, patient: DataFrame, max_broadcast: int = MA
     return events.where(~is_placed()).withColumn("reason", lacking).unionByName(unknown)
 
 
+@scratch_scope()
 def quarantine_events(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = STANDARD
 ) -> DataFrame:

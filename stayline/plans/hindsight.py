@@ -51,4 +51,4 @@ def known_values(events: DataFrame, bins: DataFrame, study: Study = STANDARD) ->
 def values_known_each_hour(spark: SparkSession, data_dir: str, study: Study = STANDARD) -> DataFrame:
     """The `known_values` of every row of the dataset, from the plausible events. Glucose is not moved."""
     run = Extraction.read(spark, data_dir, study)
-    return known_values(plausible(run.events), of_stays(run.stored_bins, run.kept_stays), study)
+    return known_values(plausible(run.wanted_events), of_stays(run.stored_bins, run.kept_stays), study)

@@ -18,6 +18,7 @@ from stayline.schema import COHORT, EVENTS, OFFSET, STAY, Columns, dataset_colum
 from stayline.session import run_together
 from stayline.sources import filesystem
 from stayline.sources.outputs import OutputFolder, csv_reader, csv_writer
+from stayline.sources.scratch import scratch_scope
 from stayline.sources.tables import RAW_TABLES, RawTable, Records
 from stayline.sources.versions import VersionedFolder, fingerprint
 from stayline.study import STANDARD, Study
@@ -61,6 +62,7 @@ class ResumableExtraction:
         self.output = OutputFolder(spark, output_dir)
         self.study = study
 
+    @scratch_scope()
     def run(self) -> DataFrame:
         """Finish whatever is left to do, and return `all_data` as read back."""
         cohort, lab, nurse = inputs = self._input_stages()

@@ -15,7 +15,7 @@ from stayline.plans.stages import Extraction, fill_series
 from stayline.schema import OFFSET, STAY
 from stayline.session import run_together
 from stayline.sources.outputs import OutputFolder
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.tables import Records
 from stayline.study import STANDARD, Study
 
@@ -98,6 +98,7 @@ def fill_empty_hours(
     return run.of_cohort(filling.bridge_gaps(filled, max_gap))
 
 
+@scratch_scope()
 def bin_unlisted_items(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, study: Study = STANDARD
 ) -> DataFrame:
@@ -112,7 +113,7 @@ def bin_unlisted_items(
     )
     hourly = series.attach_demographics(series.bin_observations(observations, study.bin_minutes, study.shifted), cohort)
     with OutputFolder(spark, output_dir).new_run() as tables:
-        values = run.of_cohort(unlisted.bin_unlisted(run.events, observations, study))
+        values = run.of_cohort(unlisted.bin_unlisted(run.wanted_events, observations, study))
         values = tables.write_parquet("unlisted_values", values)
         columns = tables.write_parquet("unlisted_columns", unlisted.name_columns(values))
         tables.write_parquet("wide_series", unlisted.widen(hourly, values, columns))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import cached_property
-from typing import NamedTuple
+from threading import Lock
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.operators import cohort, events, filling, series
-from stayline.operators.joins import EventFilter, of_stays
+from stayline.operators.joins import MAX_BROADCAST_STAYS, EventFilter, of_stays
 from stayline.schema import DEMOGRAPHICS
 from stayline.session import run_together
 from stayline.sources.scratch import materialize
@@ -32,8 +33,11 @@ def bin_events(long_events: DataFrame, study: Study) -> DataFrame:
 def fill_series(bins: DataFrame, demographics: DataFrame, study: Study) -> DataFrame:
     """The bins with their stays' demographics, gaps filled as the study asks.
 
-    Demographics are constant within a stay, so they are filled before they are repeated.
+    Demographics are constant within a stay, so they are filled before they are repeated. Values are
+    carried only along the stays that have demographics.
     """
+    if study.fill in filling.CARRYING_STRATEGIES:
+        bins = of_stays(bins, demographics)
     return series.attach_demographics(
         filling.impute(bins, study.fill, study.normals),
         filling.fill_constants(demographics.select(*DEMOGRAPHICS), study.fill, study.normals),
@@ -56,42 +60,52 @@ def dataset_from_events(demographics: DataFrame, long_events: DataFrame, study:
     return assemble_dataset(materialize(bin_events(long_events, study), "bins"), demographics, study)
 
 
+class _Stage(cached_property):
+    """A cached property for which further threads wait, instead of building it again."""
+
+    def __get__(self, run: Extraction | None, owner: type | None = None) -> Any:
+        if run is None:
+            return self
+        with run.locks.setdefault(self.attrname, Lock()):
+            return super().__get__(run, owner)
+
+
 class Extraction:
     """A study applied to records. Each stage is built when it is first asked for, and only once.
 
-    Events are reduced to minutes and bins before they meet the cohort. The cohort grows with the
-    data and cannot be counted on to fit a broadcast, so joining it first would shuffle raw events.
+    A cohort that fits a broadcast filters the events as they are read. A larger one would shuffle raw
+    events by stay, so they are first reduced to minutes and bins. The stages from `resolved` to
+    `stored_bins` may therefore hold other stays too, until `of_cohort` or the demographics drop them.
     """
 
     def __init__(self, records: Records, study: Study = STANDARD) -> None:
         self.records = records
         self.study = study
+        self.locks: dict[str, Lock] = {}
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, study: Study = STANDARD) -> Extraction:
         """The extraction of the raw Parquet tables in a folder."""
         return cls(Records.read(spark, data_dir), study)
 
-    @cached_property
+    @_Stage
     def eligible_stays(self) -> DataFrame:
         """The encoded stays within the study's ages."""
         encoded = cohort.encode_stays(self.records.patient)
         return cohort.within_ages(encoded, self.study.min_age, self.study.max_age)
 
-    @cached_property
+    @_Stage
     def stays(self) -> DataFrame:
         """The cohort's encoded stays, with every input column and the diagnosis still as text."""
         selected = cohort.only_stays(self.eligible_stays)
-        if self.records.keyed:
-            return selected
-        return materialize(cohort.first_row_per_stay(selected), "stays")
+        return materialize(selected if self.records.keyed else cohort.first_row_per_stay(selected), "stays")
 
-    @cached_property
+    @_Stage
     def dictionary(self) -> DataFrame:
         """The cohort's diagnosis texts and their codes."""
         return cohort.number_diagnoses(self.stays)
 
-    @cached_property
+    @_Stage
     def cohort(self) -> DataFrame:
         """The cohort table, all numeric."""
         return cohort.code_diagnoses(self.stays, self.dictionary)
@@ -100,43 +114,48 @@ class Extraction:
         """The aggregated rows of cohort stays."""
         return of_stays(rows, self.stays)
 
-    @cached_property
+    @_Stage
     def cohort_filter(self) -> EventFilter:
         """The function that keeps the raw events of cohort stays."""
-        return EventFilter(self.stays)
+        return EventFilter(self.stays, MAX_BROADCAST_STAYS, stored=True)
 
-    @cached_property
+    @_Stage
     def lab_events(self) -> DataFrame:
         """The cleaned lab events of all stays."""
         return events.clean_lab(self.records.lab, self.study.lab_names)
 
-    @cached_property
+    @_Stage
     def nurse_events(self) -> DataFrame:
         """The cleaned nurse events of all stays."""
         study = self.study
         return events.clean_charting(self.records.charting, study.charting_labels, study.charting_names)
 
-    @cached_property
+    @_Stage
     def events(self) -> DataFrame:
         """The selected events of both sources and all stays, with their raw columns."""
         return events.selected_events(self.records.lab, self.records.charting, self.study)
 
-    @cached_property
+    @_Stage
+    def wanted_events(self) -> DataFrame:
+        """The selected events of at least the cohort's stays."""
+        return self.cohort_filter.thin(self.events)
+
+    @_Stage
     def resolved(self) -> DataFrame:
-        """One value per stay, minute and variable, for all stays."""
-        return events.resolve_duplicates(events.of_items(self.events, self.study.items))
+        """One value per stay, minute and variable."""
+        return events.resolve_duplicates(events.of_items(self.wanted_events, self.study.items))
 
-    @cached_property
+    @_Stage
     def observations(self) -> DataFrame:
-        """The wide series by minute, for all stays."""
-        return series.pivot(self.events, self.study.items)
+        """The wide series by minute."""
+        return series.pivot(self.wanted_events, self.study.items)
 
-    @cached_property
+    @_Stage
     def bins(self) -> DataFrame:
-        """The wide series by bin, with its gaps, for all stays."""
-        return bin_events(self.events, self.study)
+        """The wide series by bin, with its gaps."""
+        return bin_events(self.wanted_events, self.study)
 
-    @cached_property
+    @_Stage
     def stored_bins(self) -> DataFrame:
         """`bins`, computed once, for steps that read it several times."""
         return materialize(self.bins, "bins")
@@ -145,12 +164,12 @@ class Extraction:
         """`stays`, each with its number of rows in `bins` or `stored_bins`, and its verdict."""
         return series.judge_lengths(self.stays, bins, self.study.min_bins, self.study.max_bins)
 
-    @cached_property
+    @_Stage
     def kept_stays(self) -> DataFrame:
         """The rows of `stays` whose series has a usable length."""
         return materialize(series.kept_stays(self.judge(self.stored_bins)), "stays")
 
-    @cached_property
+    @_Stage
     def dataset(self) -> Dataset:
         """The end of the extraction."""
         spark = self.records.patient.sparkSession

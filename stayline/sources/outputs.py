@@ -99,7 +99,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "output")
+        self.root = str(root).rstrip("/") if root else scratch_folder(spark, "output", scoped=False)
         self._versions = VersionedFolder(spark, self.root)
 
     def current(self) -> Run:

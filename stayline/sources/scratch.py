@@ -30,17 +30,20 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in the shared folder. It lasts as long as the application or `scratch_scope`."""
+def scratch_folder(spark: SparkSession, purpose: str, scoped: bool = True) -> str:
+    """A new folder in the shared folder. It lasts as long as the application, or if `scoped`, the scope."""
     folder = TemporaryFolder(spark, shared_folder(spark), f"stayline-{purpose}")
-    if (scope := _scope.get()) is not None:
+    if scoped and (scope := _scope.get()) is not None:
         scope.callback(folder.remove)
     return folder.path
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, at the end of the block, the scratch folders that this thread made within it."""
+    """Remove, at the end of the block, the scratch folders that were made within it.
+
+    As a decorator, it suits a job that returns only what it has written to its output folder.
+    """
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayline import Extraction, OutputFolder, Records
 from stayline.operators.joins import EventFilter
 from stayline.operators.timeline import Timeline
-from stayline.plans import events, exports, series
+from stayline.plans import events, exports, series, stages
 from stayline.reports import clinical, completeness, quality
 from stayline.schema import STAY
 from stayline.sources.stay_exports import StayExport
@@ -22,7 +22,8 @@ def executed_plan(rows):
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
+    monkeypatch.setattr(stages, "MAX_BROADCAST_STAYS", 0)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
 
 
@@ -93,8 +94,9 @@ def test_a_window_spreads_a_huge_stay_that_arrives_in_one_partition(skewed, conf
     assert largest_share(lagged.where("lag > 0")) < 0.2
 
 
-def test_raw_events_are_not_shuffled_for_a_small_cohort(skewed):
-    kept = skewed.cohort_filter(skewed.nurse_events)
+def test_a_small_cohort_drops_other_stays_events_without_a_shuffle(skewed):
+    kept = EventFilter(skewed.stays.where(F.col(STAY) == 0)).thin(skewed.nurse_events)
+    assert kept.count() == 200_000
     assert "hashpartitioning" not in executed_plan(kept.agg(F.max("itemoffset")))
 
 
