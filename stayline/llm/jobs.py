@@ -26,7 +26,7 @@ from stayline.llm.spans import word_count, words
 from stayline.llm.substrings import find_repeats
 from stayline.llm.token_counts import Vocabulary, count_tokens
 from stayline.llm.toxicity import learn_toxicity, score_toxicity
-from stayline.llm.warc import follow_revisits, read_archives, write_archives
+from stayline.llm.warc import as_captures, follow_revisits, read_archives, write_archives
 from stayline.sources.scratch import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -58,7 +58,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages to deduplicated web archives, and list each page's record as read back."""
     archives = output_dir or f"{scratch_folder(spark, 'output')}/archives"
-    write_archives(read_table(spark, folder, "pages"), archives)
+    write_archives(as_captures(read_table(spark, folder, "pages")), archives)
     return follow_revisits(read_archives(spark, archives, payloads=False)).select(
         F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from stayline.llm.frames import look_up, stored, with_group_facts
 from stayline.llm.warc_records import format_record, parse_records
 from stayline.sources import filesystem
+from stayline.sources.scratch import scratch_scope
 
 _RECORD = pa.schema(
     {
@@ -22,6 +23,7 @@ _RECORD = pa.schema(
         "record_type": pa.string(),
         "url": pa.string(),
         "date": pa.string(),
+        "http_headers": pa.binary(),
         "original_record_id": pa.string(),
         "payload_bytes": pa.int64(),
         "payload_digest": pa.string(),
@@ -32,15 +34,36 @@ _BYTES_PER_BATCH = 8 << 20
 _HEADER_BYTES = 512
 
 
-def write_archives(
-    captures: DataFrame,
-    folder: str,
+def as_captures(
+    pages: DataFrame,
     id_column: str = "page_id",
     url_column: str = "url",
     payload_column: str = "html",
-    min_revisit_bytes: int = 0,
     content_type: str = "text/html; charset=utf-8",
     date: datetime | None = None,
+) -> DataFrame:
+    """Pages as `write_archives` takes them, each as if fetched at `date`, by default now.
+
+    Ids are integers, and payloads are bytes or text, which is stored as UTF-8. A null payload is empty.
+    Other columns are ignored.
+    """
+    stamp = (date or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
+    status = F.lit(f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\nContent-Length: ")
+    return pages.select(
+        F.col(id_column).cast("long").alias("capture_id"),
+        F.make_valid_utf8(url_column).alias("url"),
+        F.lit(stamp).alias("date"),
+        F.concat(status, F.length(payload).cast("string")).cast("binary").alias("http_headers"),
+        payload.alias("payload"),
+    )
+
+
+@scratch_scope()
+def write_archives(
+    captures: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = 0,
     records_per_file: int = 5_000,
     compression_level: int = 3,
 ) -> None:
@@ -50,26 +73,20 @@ def write_archives(
     response and the others are revisits of it. Only headers are shuffled by payload digest. The
     payloads move once, by record, so a page with very many copies burdens no task.
 
-    Ids are integers, and payloads are bytes or text, which is stored as UTF-8. A null payload is
-    empty, a null address is `about:blank`, and a null id is the smallest. A repeated row is archived
-    once; ties between other rows with one id are broken by a hash. Further columns are ignored, and
-    an empty table gives archives without records. Records are dated `date`, by default now.
+    A null id is the smallest, and ties go to the latest date and then by a hash. A null address is
+    `about:blank`, and a repeated row is archived once. An empty table gives archives without records.
     """
-    stamp = (date or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    identity = F.to_json(F.struct("capture_id", "url", "date", "http_headers", "digest"))
     rows = (
-        captures.select(
-            F.col(id_column).cast("long").alias("capture_id"),
-            F.make_valid_utf8(url_column).alias("url"),
-            F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
-        )
+        captures.select("capture_id", "url", "date", "http_headers", "payload")
         .withColumns({"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")})
-        .withColumn("record", F.unhex(F.sha1(F.to_json(F.struct("capture_id", "url", "digest")))))
+        .withColumn("record", F.unhex(F.sha1(identity)))
     )
-    revisits = _revisits(stored(rows.drop("payload").distinct(), "warc-headers"), min_revisit_bytes)
+    revisits = _revisits(stored(rows.drop("http_headers", "payload").distinct(), "warc-headers"), min_revisit_bytes)
 
     def gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            records = (format_record(capture, stamp, content_type) for capture in batch.to_pylist())
+            records = map(format_record, batch.to_pylist())
             members = [_gzip_but_for_final_zero(record, compression_level) for record in records]
             yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
@@ -86,7 +103,7 @@ def write_archives(
 
 def _revisits(headers: DataFrame, min_bytes: int) -> DataFrame:
     """The records that become revisits, each with the header of its `original` response."""
-    latest = F.max(F.struct("capture_id", "record", "url")).alias("original")
+    latest = F.max(F.struct("capture_id", "date", "record", "url")).alias("original")
     copies = with_group_facts(
         headers.where(F.col("size") >= min_bytes),
         ["digest"],
@@ -109,7 +126,7 @@ def _gzip_but_for_final_zero(record: bytes, level: int) -> bytes:
 
 
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """One row per response or revisit record in a folder's `*.warc` and `*.warc.gz` files.
+    """One row per response or revisit record in the `*.warc` and `*.warc.gz` files below a folder.
 
     A response has its `payload`, if asked for, and that payload's size and base32 SHA-1 as computed
     from it. In a revisit these are null until `follow_revisits` fills them. A task holds one file at
@@ -128,7 +145,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
                     held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, schema)
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return files.select("content").mapInArrow(parse, from_arrow_schema(schema))
 
 
@@ -146,3 +163,15 @@ def follow_revisits(records: DataFrame) -> DataFrame:
     revisits = records.where(F.col("record_type") == "revisit").drop(*of_payload)
     followed = look_up(revisits, originals, ["original_record_id"], spread_by=["record_id"])
     return responses.unionByName(followed, allowMissingColumns=True)
+
+
+@scratch_scope()
+def deduplicate_archives(spark: SparkSession, source: str, target: str, min_revisit_bytes: int = 0) -> None:
+    """Write the captures of the archives in `source` anew, as `write_archives` does.
+
+    They keep their dates and HTTP headers, and get fresh WARC headers. Records of other types are not
+    copied. A revisit whose response is not in `source` fails the job, as its payload would be lost.
+    """
+    records = follow_revisits(read_archives(spark, source))
+    lost = F.raise_error(F.format_string("the response that %s revisits is missing", "record_id"))
+    write_archives(records.withColumn("payload", F.coalesce("payload", lost)), target, min_revisit_bytes)

@@ -17,15 +17,14 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
-def format_record(capture: dict, date: str, content_type: str) -> bytes:
+def format_record(capture: dict) -> bytes:
     """A revisit record if the capture names an `original`, and otherwise a response record."""
     original = capture["original"]
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\nContent-Length: {capture['size']}".encode()
-    block += _BLANK_LINE + (b"" if original else capture["payload"])
+    block = capture["http_headers"] + _BLANK_LINE + (b"" if original else capture["payload"])
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_uri(capture["record"]),
-        "WARC-Date": date,
+        "WARC-Date": capture["date"],
         "WARC-Target-URI": _target_uri(capture["url"]),
         _CAPTURE_FIELD: capture["capture_id"],
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(capture['digest']).decode()}",
@@ -36,7 +35,7 @@ def format_record(capture: dict, date: str, content_type: str) -> bytes:
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": _record_uri(original["record"]),
             "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": original["date"],
             "WARC-Truncated": "length",
         }
     fields |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
@@ -63,17 +62,18 @@ def parse_records(archive: bytes) -> Iterator[dict]:
 
 def _described(fields: dict[str, str], block: bytes) -> dict:
     capture_id = fields.get(_CAPTURE_FIELD.lower())
+    http_headers, _, payload = block.partition(_BLANK_LINE)
     record = {
         "capture_id": None if capture_id is None else int(capture_id),
         "record_id": fields.get("warc-record-id"),
         "record_type": fields["warc-type"],
         "url": fields.get("warc-target-uri"),
         "date": fields.get("warc-date"),
+        "http_headers": http_headers,
         "original_record_id": fields.get("warc-refers-to"),
     }
     if record["record_type"] == "revisit":
         return record
-    payload = block.partition(_BLANK_LINE)[2]
     return record | {"payload_bytes": len(payload), "payload_digest": _base32_sha1(payload), "payload": payload}
 
 

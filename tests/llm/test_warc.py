@@ -2,11 +2,12 @@ import base64
 import gzip
 import hashlib
 import zlib
+from datetime import datetime, timezone
 
 import pytest
 
 from stayline.llm import warc
-from stayline.llm.warc import follow_revisits, read_archives, write_archives
+from stayline.llm.warc import as_captures, deduplicate_archives, follow_revisits, read_archives, write_archives
 from stayline.llm.warc_records import parse_records
 from tests.llm.corpus import with_clashing_columns
 
@@ -24,7 +25,7 @@ PAGES = [
 
 
 def round_trip(spark, folder, pages, **options):
-    write_archives(with_clashing_columns(spark.createDataFrame(pages, SCHEMA)), str(folder), **options)
+    write_archives(as_captures(with_clashing_columns(spark.createDataFrame(pages, SCHEMA))), str(folder), **options)
     return follow_revisits(read_archives(spark, str(folder))).collect()
 
 
@@ -50,6 +51,22 @@ def test_every_payload_comes_back_and_is_stored_once(spark, tmp_path):
     assert sum(b"twice" in member for member in members) == 1
 
 
+def test_two_crawls_are_deduplicated_against_each_other(spark, tmp_path):
+    for year, ids in {2023: (1, 2), 2024: (3, 4)}.items():
+        pages = spark.createDataFrame([(i, f"http://example.org/{i}", "same") for i in ids], SCHEMA)
+        captures = as_captures(pages, content_type=f"text/{year}", date=datetime(year, 1, 1, tzinfo=timezone.utc))
+        write_archives(captures, f"{tmp_path}/crawls/{year}")
+    deduplicate_archives(spark, f"{tmp_path}/crawls", f"{tmp_path}/out")
+    records = sorted(follow_revisits(read_archives(spark, f"{tmp_path}/out")).collect())
+    assert [(r.capture_id, r.refers_to, r.date[:4], r.payload) for r in records] == [
+        (1, 4, "2023", b"same"),
+        (2, 4, "2023", b"same"),
+        (3, 4, "2024", b"same"),
+        (4, None, "2024", b"same"),
+    ]
+    assert records[0].http_headers == b"HTTP/1.1 200 OK\r\nContent-Type: text/2023\r\nContent-Length: 4"
+
+
 def test_small_payloads_stay_responses(spark, tmp_path):
     records = round_trip(spark, tmp_path / "out", PAGES[:4], min_revisit_bytes=1)
     assert [record.capture_id for record in records if record.record_type == "revisit"] == [1]
