@@ -104,10 +104,12 @@ def _repeated_spans(texts: DataFrame, min_words: int, anchor_words: int) -> Data
     forks = (F.min("fingerprint") != F.max("fingerprint")).alias("forks")
     seeds = stored(_occurring_twice(anchors, ["anchor"], forks), "seeds")
 
-    # Equal reaches extend alike, so any one of them can stand for the others.
+    # Equal reaches extend alike, so the first stands for all. A repeated task picks the same one.
     unsettled = (
         seeds.where("forks")
-        .dropDuplicates(["anchor", "fingerprint"])
+        .groupBy("anchor", "fingerprint")
+        .agg(F.min(F.struct("row", "word", "windows")).alias("first"))
+        .select("anchor", "first.*")
         .groupBy("row")
         .agg(F.collect_list(F.struct("anchor", "word", "windows")).alias("seeds"))
     )
