@@ -7,7 +7,6 @@ of a word vouches for its others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,7 +133,8 @@ def _choose_terms(examples: DataFrame, telling: int, common: int) -> tuple[np.nd
     def entropy(ones: Column, zeros: Column) -> Column:
         return sum(F.when(n > 0, n * F.log((ones + zeros) / n)).otherwise(0) for n in (ones, zeros))
 
-    gain = entropy(F.lit(sizes[1]), F.lit(sizes[0])) - entropy(toxic, clean) - entropy(sizes[1] - toxic, sizes[0] - clean)
+    remaining = entropy(toxic, clean) + entropy(sizes[1] - toxic, sizes[0] - clean)
+    gain = entropy(F.lit(sizes[1]), F.lit(sizes[0])) - remaining
     ratio = F.log((toxic / sizes[1] + 2 / total) / (clean / sizes[0] + 2 / total))
     counts = stored(
         examples.select("label", F.explode("row.columns").alias("term"))
