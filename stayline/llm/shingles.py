@@ -1,9 +1,9 @@
 """Exact document frequencies of word shingles.
 
 Most shingles occur in a single text, and all that matters about those is their number. So postings
-travel in packed arrays to buckets of bounded size, which drop such shingles, and only the shared ones
-become rows. A frequent shingle leaves one posting in its bucket as a witness; its other postings are
-scattered and counted by Spark, so that it burdens no task.
+travel in packed arrays to buckets of bounded size, which drop such shingles and return the lists of
+the shared ones. A frequent shingle leaves one posting in its bucket as a witness. Its other postings
+are scattered, and Spark gathers them into many short lists, so that it burdens no task.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from stayline.llm.arrays import (
 from stayline.llm.frames import stored, with_group_facts
 
 _POSTING = np.dtype([("shingle", "<i8"), ("text_key", "<i8"), ("tf", "<i4"), ("frequent", "?")])
+_INDEX = "shingle long, df long, postings array<struct<text_key: long, tf: int>>"
 _POSTINGS_PER_BUCKET = 500_000
 _BYTES_AT_ONCE = 4 << 20
 # A shingle is frequent if more texts than this have it, among those that a task sees together.
@@ -60,15 +61,18 @@ def shared_shingles(texts: DataFrame, width: int, total: int) -> DataFrame:
             for rows in portions(batch["text"], _BYTES_AT_ONCE):
                 yield _packed(_postings(batch[rows], width), buckets)
 
-    found = stored(
-        texts.mapInArrow(post, "bucket long, postings binary")
-        .groupBy("bucket")
-        .applyInArrow(_count_bucket, "text_key long, shingle long, tf int, df long"),
+    index = stored(
+        texts.mapInArrow(post, "bucket long, postings binary").groupBy("bucket").applyInArrow(_count_bucket, _INDEX),
         "shingles",
     )
-    frequent = found.where(F.col("df").isNull()).drop("df").distinct()
-    counted = with_group_facts(frequent, ["shingle"], ["text_key"], F.count("*").alias("df"))
-    return found.where(F.col("df").isNotNull()).unionByName(counted)
+    posting = F.col("postings")[0]
+    lists = (
+        index.where(F.col("df").isNull())
+        .groupBy("shingle", (posting["text_key"] % buckets).alias("list"))
+        .agg(F.collect_set(posting).alias("postings"))
+    )
+    frequent = with_group_facts(lists, ["shingle"], ["list"], F.sum(F.size("postings")).alias("df")).drop("list")
+    return index.where(F.col("df").isNotNull()).unionByName(frequent).select("shingle", "df", F.inline("postings"))
 
 
 def _shingles_per_text(words: Words, width: int) -> np.ndarray:
@@ -127,7 +131,7 @@ def _packed(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
 
 
 def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The postings of a bucket's shared shingles. `df` is null for those that Spark must count.
+    """A row for each of a bucket's shared shingles, but one without `df` per posting of a frequent one.
 
     A bucket that outgrows its bound passes on the postings of its frequent shingles at once.
     """
@@ -137,17 +141,23 @@ def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         if len(held) > limit:
             postings, _ = _distinct(np.frombuffer(held, _POSTING))
             spare = _mark_frequent(postings)
-            yield _as_rows(postings[spare], np.zeros(spare.sum(), np.int64))
+            yield _uncounted(postings[spare])
             held = bytearray(postings[~spare].tobytes())
             limit = max(limit, 2 * len(held))
     postings, _ = _distinct(np.frombuffer(held, _POSTING))
     starts, lengths = runs(postings["shingle"])
-    df = np.repeat(np.where(np.logical_or.reduceat(postings["frequent"], starts), 0, lengths), lengths)
-    shared = np.flatnonzero(df != 1)
-    yield _as_rows(postings.take(shared), df[shared])
+    frequent = np.logical_or.reduceat(postings["frequent"], starts)
+    yield _uncounted(postings.take(ranges(starts[frequent], lengths[frequent])))
+    shared = ~frequent & (lengths > 1)
+    yield _lists(postings.take(ranges(starts[shared], lengths[shared])), lengths[shared], pa.array(lengths[shared]))
+
+
+def _uncounted(postings: np.ndarray) -> pa.RecordBatch:
+    return _lists(postings, np.ones(len(postings), np.int64), pa.nulls(len(postings), pa.int64()))
 
 
-def _as_rows(postings: np.ndarray, df: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(postings["text_key"])
-    columns = {name: postings[name][order] for name in ("text_key", "shingle", "tf")}
-    return pa.record_batch({**columns, "df": pa.array(df[order], mask=df[order] == 0)})
+def _lists(postings: np.ndarray, lengths: np.ndarray, df: pa.Array) -> pa.RecordBatch:
+    edges = np.append(0, np.cumsum(lengths))
+    entries = pa.StructArray.from_arrays([postings["text_key"].copy(), postings["tf"].copy()], ["text_key", "tf"])
+    lists = pa.ListArray.from_arrays(edges, entries)
+    return pa.record_batch({"shingle": postings["shingle"][edges[:-1]], "df": df, "postings": lists})

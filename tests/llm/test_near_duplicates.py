@@ -47,7 +47,7 @@ def test_classes_match_brute_force_for_any_blocks(spark, block_shingles):
     texts = [" ".join(words) for words in (*family, hot, hot, *chain, *refrains, *(prose(n, 80) for n in range(3, 30)))]
     expected = classes_by_brute_force(texts)
     found = duplicate_classes(documents(spark, texts), Similarity(block_shingles=block_shingles))
-    assert sorted(found.collect()) == [(i, label, expected.count(label), i == label) for i, label in enumerate(expected)]
+    assert sorted(found.collect()) == [(i, own, expected.count(own), i == own) for i, own in enumerate(expected)]
 
 
 def test_samples_agree_as_often_as_the_weighted_similarity_says():
@@ -64,7 +64,8 @@ def test_an_overfull_bucket_passes_frequent_postings_on(monkeypatch):
     results = list(shingles._count_bucket(shingles._packed(shingles._postings(text, 5), 1) for text in texts))
     passed_on = pa.Table.from_batches(results)
     assert max(map(len, results)) <= 21
-    assert sorted(passed_on["text_key"].to_pylist()) == list(range(100)) and passed_on["df"].null_count == 100
+    assert sorted(posting["text_key"] for (posting,) in passed_on["postings"].to_pylist()) == list(range(100))
+    assert passed_on["df"].null_count == 100
 
 
 def test_one_row_of_each_class_stays(spark):
