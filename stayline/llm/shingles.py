@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ from stayline.llm.frames import stored, with_group_facts
 _POSTING = np.dtype([("shingle", "<i8"), ("text_key", "<i8"), ("tf", "<i4"), ("frequent", "?")])
 _INDEX = "shingle long, df long, postings array<struct<text_key: long, tf: int>>"
 _POSTINGS_PER_BUCKET = 500_000
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
+# Postings take twice the room of their text. Each pass shuffles one share of the shingles and frees it.
+_PASSES = 2
 # A shingle is frequent if more texts than this have it, among those that a task sees together.
 _FREQUENT = 16
 
@@ -54,17 +57,19 @@ def shared_shingles(texts: DataFrame, width: int, total: int) -> DataFrame:
 
     `texts` holds `text` and its hash `text_key`, with `total` shingles in all. Copies count once.
     """
-    buckets = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(total / _POSTINGS_PER_BUCKET))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(total / _PASSES / _POSTINGS_PER_BUCKET))
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(batch["text"], _BYTES_AT_ONCE):
-                yield _packed(_postings(batch[rows], width), buckets)
+    def index_of(share: int) -> DataFrame:
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in portions(batch["text"], _BYTES_AT_ONCE):
+                    yield _packed(_postings(batch[rows], width, share, _PASSES), buckets)
 
-    index = stored(
-        texts.mapInArrow(post, "bucket long, postings binary").groupBy("bucket").applyInArrow(_count_bucket, _INDEX),
-        "shingles",
-    )
+        blocks = texts.mapInArrow(post, "bucket long, postings binary")
+        return stored(blocks.groupBy("bucket").applyInArrow(_count_bucket, _INDEX), "shingles")
+
+    index = reduce(DataFrame.union, map(index_of, range(_PASSES)))
     posting = F.col("postings")[0]
     lists = (
         index.where(F.col("df").isNull())
@@ -81,16 +86,17 @@ def _shingles_per_text(words: Words, width: int) -> np.ndarray:
     return np.maximum(counts - width + 1, np.minimum(counts, 1))
 
 
-def _postings(batch: pa.RecordBatch, width: int) -> np.ndarray:
-    """One posting per distinct text and shingle, sorted by shingle."""
+def _postings(batch: pa.RecordBatch, width: int, share: int = 0, shares: int = 1) -> np.ndarray:
+    """One posting per distinct text and shingle in a share of all hashes, sorted by shingle."""
     keys, distinct = np.unique(batch["text_key"].to_numpy(), return_index=True)
     words = split_words(batch["text"].take(distinct), LOWER_CASE_ALPHANUMERIC)
     counts = _shingles_per_text(words, width)
     first, text = ranges(words.first[:-1], counts), np.repeat(np.arange(len(keys)), counts)
     beyond = np.minimum(first + width, words.first[text + 1])
-    occurrences = np.zeros(len(first), _POSTING)
-    occurrences["shingle"] = phrase_hasher(hash_words(words))(first, beyond).view(np.int64)
-    occurrences["text_key"] = keys[text]
+    shingles = phrase_hasher(hash_words(words))(first, beyond).view(np.int64)
+    wanted = np.flatnonzero((shingles >> 48) % shares == share)
+    occurrences = np.zeros(len(wanted), _POSTING)
+    occurrences["shingle"], occurrences["text_key"] = shingles[wanted], keys[text[wanted]]
     postings, repeats = _distinct(occurrences)
     postings["tf"] = repeats
     return postings
