@@ -66,7 +66,8 @@ def shared_shingles(texts: DataFrame, width: int, total: int) -> DataFrame:
                 for rows in portions(batch["text"], _BYTES_AT_ONCE):
                     yield _packed(_postings(batch[rows], width, share, _PASSES), buckets)
 
-        blocks = texts.mapInArrow(post, "bucket long, postings binary")
+        # Sorted, so that a repeated task sees the same texts together and scatters the same postings.
+        blocks = texts.sortWithinPartitions("text_key").mapInArrow(post, "bucket long, postings binary")
         return stored(blocks.groupBy("bucket").applyInArrow(_count_bucket, _INDEX), "shingles")
 
     index = reduce(DataFrame.union, map(index_of, range(_PASSES)))
