@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.schema import STAY
-from stayline.session import SHUFFLE_PARTITIONS, stored_partitions
+from stayline.session import SHUFFLE_PARTITIONS, default_settings, stored_partitions
 from stayline.sources.scratch import materialize, scratch_scope
 from stayline.sources.table_store import Commit, KeyedTable, StayTable, Table, TableStore
 
@@ -59,7 +58,7 @@ class LiveTable:
             .foreachBatch(self._commit_batch)
         )
         spark = self._stream.sparkSession
-        with _default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(stored_partitions(spark))}):
+        with default_settings(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(stored_partitions(spark))}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
@@ -105,16 +104,3 @@ def rebuilt_by_stay(
 
     live = LiveTable(events, root, result, write_batch, helpers=[digests])
     return live
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those settings that the session has not made itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
