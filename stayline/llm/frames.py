@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stayline.session import default_settings
 from stayline.sources.scratch import scratch_folder, scratch_scope, write_and_read
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SALT, _SALTS_PRESENT, _SALTS = "_salt", "_salts_present", 64
 _RANGE, _CARRIED = "_range", "_carried"
 
@@ -22,13 +23,8 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 def stored_result(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what `build` returns, and free the shuffle files and tables that it needed."""
     path = f"{scratch_folder(spark, purpose)}/table"
-    earlier = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with scratch_scope():
-            return write_and_read(build(), path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, earlier)
+    with default_settings(spark, _FREE_SHUFFLES), scratch_scope():
+        return write_and_read(build(), path)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:
@@ -53,9 +49,9 @@ def with_group_facts(
     `spread_by`. Keys must not be null.
     """
     salted, groups = _salted_groups(rows, keys, spread_by, facts)
-    return salted.join(_once_per_salt(groups if having is None else groups.where(having)), [*keys, _SALT]).drop(
-        _SALT
-    )
+    if having is not None:
+        groups = groups.where(having)
+    return salted.join(_once_per_salt(groups), [*keys, _SALT]).drop(_SALT)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:

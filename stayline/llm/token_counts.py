@@ -107,7 +107,7 @@ def count_tokens(
     distinct = digests.groupBy("digest").agg(F.min("row").alias("row"))
     misses = stored(distinct.join(cache.read(), "digest", "left_anti"), "misses")
     if not misses.isEmpty():
-        texts = rows.select("row", "text").dropDuplicates(["row"]).join(misses, "row")
+        texts = rows.select("row", "text").join(misses, "row").dropDuplicates(["row"])
         n_tokens = _counting_function(spark, vocabulary)(F.make_valid_utf8("text"))
         cache.append(texts.select("digest", n_tokens.alias("n_tokens")))
 
