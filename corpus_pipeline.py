@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return documents again.
+
+In every stage, ids may be null or shared, texts of any length are read whole, further columns pass
+through unchanged, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -20,28 +23,44 @@ from stayline.llm.toxicity import drop_toxic, learn_toxicity
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, learned from the folder's labelled documents, finds toxic."""
+    """Drop the documents that a model, learned from the folder's labelled documents, finds toxic.
+
+    A null text is scored like an empty one, and repeated rows stay or go together.
+    """
     model = learn_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts form one group. A repeated row stays once, and ties in the id go by a hash.
+    """
     return drop_near_duplicates(docs)
 
 
 def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 35 or more words that occurs twice among the documents."""
+    """Cut out every passage of 35 or more words that occurs twice among the documents.
+
+    Documents that lose all their words go, as long repeated rows do. Null and empty texts stay.
+    """
     return _remeasured(remove_repeats(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of the folder's benchmark items."""
+    """Cut out the passages of the folder's benchmark items.
+
+    Documents that lose all their words go. Null and empty texts stay, and repeated rows are cut alike.
+    """
     return _remeasured(remove_leaks(docs, Benchmark(read_table(spark, sf_dir, "benchmark"))))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in training order, once for each time they are taken, with `epoch` and `position`."""
+    """The documents in training order, once for each time they are taken, with `epoch` and `position`.
+
+    Texts without words are not taken, a null source is a source, and a repeated row counts once.
+    Ties go by a hash. Columns with the two new names are replaced.
+    """
     return training_mix(docs).documents()
 
 
@@ -63,4 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    """Bring `n_chars`, where there is such a column, up to date with the cut texts."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
