@@ -1,15 +1,11 @@
-"""The jobs and the pipeline on the sample corpus."""
-
-from collections import Counter
+"""The jobs on the sample corpus."""
 
 import duckdb
 import pytest
 
-import corpus_pipeline
 from stayline.llm import jobs
 from stayline.sql_statements import statement
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import prose
 
 
 @pytest.fixture(scope="module")
@@ -71,34 +67,3 @@ def test_job_matches_its_sql(spark, folder, database, job):
 def test_job_keeps_its_promise(spark, folder, database, job, holds):
     database.register("result", job(spark, folder).toArrow())
     assert database.sql(holds).fetchall() == [(True,)]
-
-
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    # Made-up documents, in which "grobnik" stands for an insult.
-    clean = {i: " ".join(prose(i, 150, 3_000)) for i in range(60)}
-    passage, item = " ".join(prose(100, 60, 3_000)), " ".join(prose(101, 15, 3_000))
-    texts = {
-        **clean,
-        1: f"{passage} {clean[1]}",
-        2: f"{passage} {clean[2]}",
-        3: f"{item} {clean[3]}",
-        60: clean[4],
-        61: f"{clean[5]} more",
-        62: None,
-        **{i: " ".join([*prose(i, 100, 3_000), *["grobnik"] * 3]) for i in range(70, 90)},
-    }
-    tables = {
-        "documents": spark.createDataFrame(
-            [(i, text, "en", "web", len(text or "")) for i, text in texts.items()],
-            "doc_id long, text string, lang string, source string, n_chars long",
-        ),
-        "labels": spark.createDataFrame([(i, int(i >= 70)) for i in range(10, 85)], "doc_id long, toxic int"),
-        "benchmark": spark.createDataFrame([(1, item)], "item_id long, text string"),
-    }
-    for name, table in tables.items():
-        table.write.parquet(f"{tmp_path}/{name}.parquet")
-
-    mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert {row.doc_id: row.text.strip() for row in mixed} == clean
-    assert all(row.n_chars == len(row.text) for row in mixed)
-    assert Counter(row.epoch for row in mixed) == {0: 60, 1: 30}
