@@ -27,7 +27,7 @@ from stayline.llm.substrings import find_repeats
 from stayline.llm.token_counts import Vocabulary, count_tokens
 from stayline.llm.toxicity import learn_toxicity, score_toxicity
 from stayline.llm.warc import as_captures, follow_revisits, read_archives, write_archives
-from stayline.sources.scratch import scratch_folder
+from stayline.sources.outputs import OutputFolder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -49,17 +49,17 @@ def training_mix(docs: DataFrame) -> Mix:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's predicted language. A quarter of them is held out of training, to judge it by."""
+    """Every document's predicted language. A quarter of them is held out of training, to measure it on."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", fold(4) == 2)
     model = learn_languages(docs.where(~F.col("held_out")))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def archived_pages(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Write the pages to deduplicated web archives, and list each page's record as read back."""
-    archives = output_dir or f"{scratch_folder(spark, 'output')}/archives"
-    write_archives(as_captures(read_table(spark, folder, "pages")), archives)
-    return follow_revisits(read_archives(spark, archives, payloads=False)).select(
+    """Write the pages to deduplicated web `archives`, and list each page's record as read back."""
+    with OutputFolder(spark, output_dir).new_run() as tables:
+        write_archives(as_captures(read_table(spark, folder, "pages")), tables.add("archives"))
+    return follow_revisits(read_archives(spark, tables.path("archives"), payloads=False)).select(
         F.col("capture_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 
@@ -129,7 +129,7 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity. A fifth of them is held out of training, to judge it by."""
+    """Every document's toxicity. A fifth of them is held out of training, to measure it on."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", fold(5) == 0)
     model = learn_toxicity(docs.where(~F.col("held_out")), read_table(spark, folder, "labels"))
     return score_toxicity(docs, model).select("doc_id", "held_out", "score", "predicted")
