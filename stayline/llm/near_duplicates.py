@@ -31,6 +31,8 @@ from stayline.llm.weighted_minhash import TOLERANCE, band_keys, verified_classes
 
 # In a block, every text counts as this many shingles more, which bounds the number of short texts.
 _TEXT_OVERHEAD = 100
+# Meeting the pivot copies only the pivot, so for that a block is shared out in this many pieces.
+_PIECES = 8
 
 
 @dataclass(frozen=True)
@@ -166,7 +168,8 @@ def _links(vectors: DataFrame, similarity: Similarity) -> DataFrame:
         F.count("*").alias("texts"),
         having=F.col("texts") > 1,
     )
-    members = _in_blocks(stored(members.select("pivot", "text_key", "load").distinct(), "members"), similarity)
+    members = stored(members.select("pivot", "text_key", "load").distinct(), "members")
+    members = _in_blocks(members, similarity.block_shingles / _PIECES)
 
     is_pivot = F.col("text_key") == F.col("pivot")
     own_blocks = F.explode(F.when(is_pivot, _numbers("blocks")).otherwise(F.array("block")))
@@ -175,28 +178,37 @@ def _links(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     )
     within = stored(_verified(seats, vectors, similarity.threshold), "links")
 
-    split = within.where(F.col("blocks") > 1).withColumn("attached", F.col("root") == F.col("pivot"))
-    links = within.select("text_key", "root")
-    strays = split.where(~F.col("attached"))
-    if strays.isEmpty():
-        return links
-    strays = _in_blocks(strays.select("pivot", "text_key", "load", F.col("blocks").alias("hosts")), similarity)
+    split = within.where(F.col("blocks") > 1).withColumns(
+        {
+            "attached": F.col("root") == F.col("pivot"),
+            "block": F.floor(F.col("block") / _PIECES).cast("int"),
+            "blocks": F.ceil(F.col("blocks") / _PIECES).cast("int"),
+        }
+    )
+    if not split.where(~F.col("attached")).isEmpty():
+        within = within.union(_verified(_visits(split, similarity.block_shingles), vectors, similarity.threshold))
+    return within.select("text_key", "root")
+
+
+def _visits(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Seats in the tiles where each block of a neighbourhood's unattached texts meets each of its blocks."""
+    strays = members.where(~F.col("attached")).withColumnRenamed("blocks", "hosts")
+    strays = _in_blocks(strays, block_shingles)
     visitors = strays.withColumnRenamed("block", "visit").withColumn("block", F.explode(_numbers("hosts")))
     visits = strays.groupBy("pivot").agg(F.max("blocks").alias("visits"))
-    hosts = look_up(split, visits, ["pivot"], ["text_key"]).withColumn("visit", F.explode(_numbers("visits")))
-    seats = hosts.withColumn("probing", F.lit(False)).unionByName(
-        visitors.withColumns({"attached": F.lit(False), "probing": F.lit(True)}), allowMissingColumns=True
+    hosts = look_up(members, visits, ["pivot"], ["text_key"]).withColumn("visit", F.explode(_numbers("visits")))
+    return hosts.withColumn("probing", F.lit(False)).unionByName(
+        visitors.withColumn("probing", F.lit(True)), allowMissingColumns=True
     )
-    return links.union(_verified(seats, vectors, similarity.threshold).select("text_key", "root"))
 
 
 def _numbers(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _in_blocks(members: DataFrame, block_load: float) -> DataFrame:
     """Deal each pivot's texts into as many `blocks` as their load needs."""
-    blocks = F.ceil(F.sum("load") / similarity.block_shingles).cast("int").alias("blocks")
+    blocks = F.ceil(F.sum("load") / block_load).cast("int").alias("blocks")
     counted = with_group_facts(members, ["pivot"], ["text_key"], blocks)
     return counted.withColumn("block", F.pmod("text_key", "blocks").cast("int"))
 
