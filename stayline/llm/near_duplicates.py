@@ -207,8 +207,8 @@ def _numbers(count: str) -> Column:
 
 
 def _in_blocks(members: DataFrame, block_load: float) -> DataFrame:
-    """Deal each pivot's texts into as many `blocks` as their load needs."""
-    blocks = F.ceil(F.sum("load") / block_load).cast("int").alias("blocks")
+    """Deal each pivot's texts into as many `blocks` as their load needs, but no more than there are texts."""
+    blocks = F.least(F.ceil(F.sum("load") / block_load), F.count("*")).cast("int").alias("blocks")
     counted = with_group_facts(members, ["pivot"], ["text_key"], blocks)
     return counted.withColumn("block", F.pmod("text_key", "blocks").cast("int"))
 
