@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stayline.session import default_settings
 from stayline.sources.scratch import scratch_folder, scratch_scope, write_and_read
 
+ROW_KEY = "struct<id: long, content: long>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SALT, _SALTS_PRESENT, _SALTS = "_salt", "_salts_present", 64
 _RANGE, _CARRIED = "_range", "_carried"
@@ -36,8 +37,11 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def row_key(id_column: str, *content: str) -> Column:
-    """A key by which a decision finds its row again, even if ids are null or repeated."""
-    return F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(*content).alias("content"))
+    """A key by which a decision finds its row again, even if ids are null or repeated.
+
+    Its fields are nullable, as in a stored key. Otherwise a join would cast it, and shuffle again.
+    """
+    return F.struct(F.xxhash64(id_column), F.xxhash64(*content)).cast(ROW_KEY)
 
 
 def with_group_facts(

@@ -26,10 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm.arrays import AT_WHITE_SPACE, Words, hash_words, phrase_hasher, portions, ranges, runs, split_words
-from stayline.llm.frames import row_key, stored, stored_result, unused_name, with_group_facts
+from stayline.llm.frames import ROW_KEY, row_key, stored, stored_result, unused_name, with_group_facts
 from stayline.llm.spans import SPANS, cut_spans, has_word, merge_spans, passages
 
-_MATCHABLE = "row struct<id: long, content: long>, anchor long, fingerprint long, start int, end int"
+_MATCHABLE = f"row {ROW_KEY}, anchor long, fingerprint long, start int, end int"
 _OCCURRENCE = ["row", "start"]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm import arrays, frames, spans
 from stayline.llm.components import connected_components
-from tests.llm.corpus import split
+from tests.llm.corpus import documents, plan, split
 
 WITHOUT_RUNTIME_HELP = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -34,6 +34,13 @@ def test_a_group_with_a_third_of_all_rows_is_spread_over_tasks(spark, configure)
     assert {row[2] for row in by_task} == {10_000}
 
 
+def test_texts_meet_a_stored_decision_and_lose_their_repeats_in_one_shuffle(spark, configure):
+    configure(WITHOUT_RUNTIME_HELP)
+    docs = documents(spark, ["a", "b"]).withColumn("row", frames.row_key("doc_id", "text"))
+    kept = docs.join(frames.stored(docs.select("row"), "test"), "row").dropDuplicates(["row"])
+    assert plan(kept).count("Exchange") == 2
+
+
 def test_running_sums_cross_ranges(spark, configure):
     configure(WITHOUT_RUNTIME_HELP)
     rows = spark.range(900).withColumn("key", F.when(F.col("id") % 9 == 0, "rare"))
