@@ -11,7 +11,11 @@ from stayline.session import default_settings
 from stayline.sources.scratch import scratch_folder, scratch_scope, write_and_read
 
 ROW_KEY = "struct<id: long, content: long>"
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# While a table is stored: free its shuffle files afterwards, and hand Python its rows in small batches.
+_STORING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _SALT, _SALTS_PRESENT, _SALTS = "_salt", "_salts_present", 64
 _RANGE, _CARRIED = "_range", "_carried"
 
@@ -24,7 +28,7 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 def stored_result(spark: SparkSession, purpose: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what `build` returns, and free the shuffle files and tables that it needed."""
     path = f"{scratch_folder(spark, purpose)}/table"
-    with default_settings(spark, _FREE_SHUFFLES), scratch_scope():
+    with default_settings(spark, _STORING_SETTINGS), scratch_scope():
         return write_and_read(build(), path)
 
 
