@@ -7,6 +7,7 @@
    neighbourhood. It is cut into blocks of bounded size, in which links are verified by the exact
    weighted Jaccard similarity. Texts that this does not connect with the pivot then meet every block.
    So a large group of near copies costs one comparison per text, and no candidate link is lost.
+   Two texts that each have too much of their own to be linked, such as filled-in forms, need not meet.
 4. Connect. Classes are the connected components of the links.
 
 Texts and shingles are identified by 64-bit hashes.
@@ -119,9 +120,12 @@ def _vectors(rows: DataFrame, sized: DataFrame, similarity: Similarity) -> DataF
 
     A shingle of one text alone adds only to that text's `mass`. Leaving it out of the samples can only
     make two texts likelier to share a band.
+
+    A text is `close` if it would be linked with a twin that has all its shared shingles and as many of
+    its own. Two texts overlap by at most the mean of what they share, so every link has a close end.
     """
     n_texts, total = sized.agg(F.count_distinct("text_key"), F.sum("size")).first()
-    bands, band_size = similarity.bands, similarity.band_size
+    bands, band_size, least = similarity.bands, similarity.band_size, similarity.threshold - TOLERANCE
 
     def idf(df: Column) -> Column:
         return 2 - F.log(df) / math.log(max(n_texts, 2))
@@ -145,7 +149,7 @@ def _vectors(rows: DataFrame, sized: DataFrame, similarity: Similarity) -> DataF
         )
         .join(sized.groupBy("text_key").agg(F.max("size").alias("size")), "text_key")
         .withColumn("mass", F.col("shared_mass") + (F.col("size") - F.col("shared_size")) * idf(F.lit(1)))
-        .where(F.col("shared_mass") >= (similarity.threshold - TOLERANCE) * F.col("mass"))
+        .where(F.col("shared_mass") >= least * F.col("mass"))
         .select(
             "text_key",
             "shingles",
@@ -154,6 +158,7 @@ def _vectors(rows: DataFrame, sized: DataFrame, similarity: Similarity) -> DataF
             banded("shingles", "weights").alias("bands"),
             F.round(F.col("mass") / F.col("size"), 6).alias("rarity"),
             (F.size("shingles") + _TEXT_OVERHEAD).alias("load"),
+            (F.col("shared_mass") >= least * (2 * F.col("mass") - F.col("shared_mass"))).alias("close"),
         )
     )
 
@@ -161,56 +166,67 @@ def _vectors(rows: DataFrame, sized: DataFrame, similarity: Similarity) -> DataF
 def _links(vectors: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect the same texts as all verified pairs within buckets would."""
     members = with_group_facts(
-        vectors.select("text_key", "rarity", "load", F.explode("bands").alias("bucket")),
+        vectors.select("text_key", "rarity", "load", "close", F.explode("bands").alias("bucket")),
         ["bucket"],
         ["text_key"],
-        F.min(F.struct("rarity", "text_key"))["text_key"].alias("pivot"),
+        F.min(F.when(F.col("close"), F.struct("rarity", "text_key")))["text_key"].alias("pivot"),
         F.count("*").alias("texts"),
-        having=F.col("texts") > 1,
+        having=(F.col("texts") > 1) & F.col("pivot").isNotNull(),
     )
-    members = stored(members.select("pivot", "text_key", "load").distinct(), "members")
-    members = _in_blocks(members, similarity.block_shingles / _PIECES)
+    members = stored(members.select("pivot", "text_key", "load", "close").distinct(), "members")
+    pieces = _blocks_needed(F.lit(True), similarity.block_shingles / _PIECES).alias("blocks")
 
     is_pivot = F.col("text_key") == F.col("pivot")
-    own_blocks = F.explode(F.when(is_pivot, _numbers("blocks")).otherwise(F.array("block")))
-    seats = members.withColumn("block", own_blocks).withColumns(
-        {"visit": F.lit(0), "attached": is_pivot, "probing": F.lit(True)}
+    seats = (
+        with_group_facts(members, ["pivot"], ["text_key"], pieces)
+        .withColumn("block", F.explode(F.when(is_pivot, _numbers("blocks")).otherwise(F.array(_own("blocks")))))
+        .withColumns({"visit": F.lit(0), "attached": is_pivot, "probing": F.lit(True)})
     )
     within = stored(_verified(seats, vectors, similarity.threshold), "links")
 
-    split = within.where(F.col("blocks") > 1).withColumns(
-        {
-            "attached": F.col("root") == F.col("pivot"),
-            "block": F.floor(F.col("block") / _PIECES).cast("int"),
-            "blocks": F.ceil(F.col("blocks") / _PIECES).cast("int"),
-        }
-    )
+    split = within.where(F.col("blocks") > 1).withColumn("attached", F.col("root") == F.col("pivot"))
     if not split.where(~F.col("attached")).isEmpty():
         within = within.union(_verified(_visits(split, similarity.block_shingles), vectors, similarity.threshold))
     return within.select("text_key", "root")
 
 
 def _visits(members: DataFrame, block_shingles: int) -> DataFrame:
-    """Seats in the tiles where each block of a neighbourhood's unattached texts meets each of its blocks."""
-    strays = members.where(~F.col("attached")).withColumnRenamed("blocks", "hosts")
-    strays = _in_blocks(strays, block_shingles)
-    visitors = strays.withColumnRenamed("block", "visit").withColumn("block", F.explode(_numbers("hosts")))
-    visits = strays.groupBy("pivot").agg(F.max("blocks").alias("visits"))
-    hosts = look_up(members, visits, ["pivot"], ["text_key"]).withColumn("visit", F.explode(_numbers("visits")))
-    return hosts.withColumn("probing", F.lit(False)).unionByName(
-        visitors.withColumn("probing", F.lit(True)), allowMissingColumns=True
+    """Seats in the tiles where blocks of a neighbourhood's unattached texts visit blocks of its texts.
+
+    Close visitors meet all the texts. The other visitors meet only the close ones.
+    """
+    visiting = ~F.col("attached") & (F.col("close") == F.col("close_visitors"))
+    hosting = F.col("close") | F.col("close_visitors")
+    counted = with_group_facts(
+        members.select("pivot", "text_key", "load", "close", "attached")
+        .withColumn("close_visitors", F.explode(F.lit([True, False])))
+        .where(visiting | hosting),
+        ["pivot", "close_visitors"],
+        ["text_key"],
+        _blocks_needed(hosting, block_shingles).alias("blocks"),
+        _blocks_needed(visiting, block_shingles).alias("visits"),
+        having=F.col("visits") > 0,
+    )
+    hosts = counted.where(hosting).withColumns(
+        {"block": _own("blocks"), "visit": F.explode(_numbers("visits")), "probing": F.lit(False)}
+    )
+    visitors = counted.where(visiting).withColumns(
+        {"block": F.explode(_numbers("blocks")), "visit": _own("visits"), "probing": F.lit(True)}
     )
+    return hosts.unionByName(visitors).withColumn("visit", 2 * F.col("visit") + F.col("close_visitors").cast("int"))
 
 
-def _numbers(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
+def _blocks_needed(seated: Column, block_load: float) -> Column:
+    """Aggregate: as many blocks as the load of the `seated` texts needs, but no more than there are such texts."""
+    return F.least(F.ceil(F.sum(F.when(seated, F.col("load"))) / block_load), F.count_if(seated)).cast("int")
+
 
+def _own(count: str) -> Column:
+    return F.pmod("text_key", count).cast("int")
 
-def _in_blocks(members: DataFrame, block_load: float) -> DataFrame:
-    """Deal each pivot's texts into as many `blocks` as their load needs, but no more than there are texts."""
-    blocks = F.least(F.ceil(F.sum("load") / block_load), F.count("*")).cast("int").alias("blocks")
-    counted = with_group_facts(members, ["pivot"], ["text_key"], blocks)
-    return counted.withColumn("block", F.pmod("text_key", "blocks").cast("int"))
+
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _verified(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
@@ -218,7 +234,7 @@ def _verified(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
 
     The root is the pivot if the text is connected with it.
     """
-    carried = ["pivot", "block", "blocks", "load", "text_key"]
+    carried = ["pivot", "block", "blocks", "load", "close", "text_key"]
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by([("attached", "descending"), ("text_key", "ascending")])
@@ -228,7 +244,7 @@ def _verified(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
 
     return (
         seats.select(*carried, "visit", "attached", "probing")
-        .join(vectors.drop("rarity", "load"), "text_key")
+        .join(vectors.drop("rarity", "load", "close"), "text_key")
         .groupBy("pivot", "block", "visit")
-        .applyInArrow(verify, "pivot long, block int, blocks int, load int, text_key long, root long")
+        .applyInArrow(verify, "pivot long, block int, blocks int, load int, close boolean, text_key long, root long")
     )

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stayline.llm import shingles
+from stayline.llm import near_duplicates, shingles
 from stayline.llm.arrays import scramble
 from stayline.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
 from stayline.llm.weighted_minhash import band_keys
@@ -50,6 +50,19 @@ def test_classes_match_brute_force_for_any_blocks(spark, block_shingles):
     assert sorted(found.collect()) == [(i, own, expected.count(own), i == own) for i, own in enumerate(expected)]
 
 
+def test_filled_in_forms_meet_every_close_text_but_not_each_other(spark):
+    close, forms = range(3), range(3, 2_000)
+    members = spark.createDataFrame(
+        [(0, key, 100, key in close, key < 2) for key in (*close, *forms)],
+        "pivot long, text_key long, load int, close boolean, attached boolean",
+    )
+    seats = near_duplicates._visits(members, block_shingles=1_000).collect()
+    tiles = {key: {(seat.block, seat.visit) for seat in seats if seat.text_key == key} for key in close}
+    for key in close:
+        assert {seat.text_key for seat in seats if (seat.block, seat.visit) in tiles[key]} >= set(forms)
+    assert len(seats) < 3 * len(forms)
+
+
 def test_samples_agree_as_often_as_the_weighted_similarity_says():
     draw = np.random.default_rng(0)
     keys, one = scramble(np.arange(300, dtype=np.uint64)), draw.uniform(0.2, 9, 300)
