@@ -66,6 +66,7 @@ def write_archives(
     min_revisit_bytes: int = 0,
     records_per_file: int = 5_000,
     compression_level: int = 3,
+    file_bytes: int = 64 << 20,
 ) -> None:
     """Write one record per capture to `*.warc.gz` files in a new folder, gzipped record by record.
 
@@ -73,6 +74,9 @@ def write_archives(
     response and the others are revisits of it. Only headers are shuffled by payload digest. The
     payloads move once, by record, so a page with very many copies burdens no task.
 
+    A file holds `records_per_file` records at most, and fewer if records of the mean size would pass
+    `file_bytes` before compression. So large payloads make no archive that a task cannot read back.
+
     A null id is the smallest, and ties go to the latest date and then by a hash. A null address is
     `about:blank`, and a repeated row is archived once. An empty table gives archives without records.
     """
@@ -82,7 +86,8 @@ def write_archives(
         .withColumns({"digest": F.unhex(F.sha1("payload")), "size": F.length("payload")})
         .withColumn("record", F.unhex(F.sha1(identity)))
     )
-    revisits = _revisits(stored(rows.drop("http_headers", "payload").distinct(), "warc-headers"), min_revisit_bytes)
+    headers = stored(rows.drop("http_headers", "payload").distinct(), "warc-headers")
+    fitting = int(file_bytes / ((headers.agg(F.avg("size")).first()[0] or 0) + _HEADER_BYTES))
 
     def gzip_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,10 +97,10 @@ def write_archives(
 
     (
         rows.dropDuplicates(["record"])
-        .join(revisits, "record", "left")
+        .join(_revisits(headers, min_revisit_bytes), "record", "left")
         .mapInArrow(gzip_members, "member binary")
         .select(F.col("member").cast("string"))
-        .write.option("maxRecordsPerFile", records_per_file)
+        .write.option("maxRecordsPerFile", max(1, min(records_per_file, fitting)))
         .text(folder, compression="none", lineSep="\0")
     )
     filesystem.change_suffix(captures.sparkSession, folder, ".txt", ".warc.gz")

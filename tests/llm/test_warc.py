@@ -85,3 +85,9 @@ def test_damage_is_reported():
     # A record cut short on purpose.
     with pytest.raises(ValueError, match="stated length"):
         list(parse_records(b"WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 90\r\n\r\nshort\r\n\r\n"))
+
+
+def test_large_payloads_make_files_with_fewer_records(spark, tmp_path):
+    pages = [(page_id, f"http://example.org/{page_id}", f"{page_id:05}" * 2_000) for page_id in range(60)]
+    assert len(round_trip(spark, tmp_path / "out", pages, file_bytes=35_000)) == len(pages)
+    assert max(len(gzip.decompress(path.read_bytes())) for path in (tmp_path / "out").glob("*.warc.gz")) <= 35_000
