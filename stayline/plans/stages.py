@@ -138,7 +138,9 @@ class Extraction:
     @_Stage
     def wanted_events(self) -> DataFrame:
         """The selected events of at least the cohort's stays."""
-        return self.cohort_filter.thin(self.events)
+        spark = self.records.patient.sparkSession
+        of_cohort, selected = run_together(spark, lambda: self.cohort_filter, lambda: self.events)
+        return of_cohort.thin(selected)
 
     @_Stage
     def resolved(self) -> DataFrame:
