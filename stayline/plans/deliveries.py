@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline.functions.templates import each
-from stayline.plans.extraction import REJECTED_LINES, write_dataset
+from stayline.plans.extraction import write_dataset
 from stayline.plans.stages import Extraction
 from stayline.session import run_together
 from stayline.sources.csv_input import accepted_lines, rejected_lines
 from stayline.sources.deliveries import DELIVERY, Deliveries
 from stayline.sources.outputs import OutputFolder
 from stayline.sources.scratch import materialize, scratch_scope
-from stayline.sources.tables import CHARTING, LAB, PATIENT, RawTable
+from stayline.sources.tables import CHARTING, LAB, PATIENT, REJECTED_LINES, RawTable
 from stayline.study import STANDARD, Study
 
 REFUSED_DELIVERIES = "refused_deliveries"

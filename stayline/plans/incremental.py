@@ -29,7 +29,7 @@ from stayline.schema import (
 from stayline.session import run_together
 from stayline.sources.scratch import materialize, scratch_folder
 from stayline.sources.table_store import Commit, MinutesTable, StayTable, Table, TableStore
-from stayline.sources.tables import Records
+from stayline.sources.tables import REJECTED_COLUMNS, REJECTED_LINES, Records
 from stayline.sources.versions import fingerprint
 from stayline.study import STANDARD, Study
 
@@ -40,6 +40,7 @@ DEFAULT_CUTOFF = datetime(2024, 1, 1)
 KNOWN_STAYS = Table("known_stays", {STAY: "bigint", PERSON: "string"})
 DICTIONARY = Table("diagnoses", DIAGNOSIS_CODES)
 MEMBERS = StayTable("cohort", COHORT, by_stay=True)
+REJECTED = Table(REJECTED_LINES, REJECTED_COLUMNS)
 
 
 class CohortChange(NamedTuple):
@@ -123,13 +124,17 @@ class StoredDataset:
     def __init__(self, spark: SparkSession, root: str, study: Study = STANDARD) -> None:
         self.study = study
         self._minutes, self._dataset = minutes_table(study), dataset_table(study)
-        self.store = TableStore(spark, root, [*StoredCohort.tables, self._minutes, self._dataset])
+        self.store = TableStore(spark, root, [*StoredCohort.tables, self._minutes, self._dataset, REJECTED])
         self.cohort = StoredCohort(self.store, study)
 
     def read(self) -> DataFrame:
         """The dataset as of now."""
         return self.store.read(self._dataset)
 
+    def rejected_lines(self) -> DataFrame:
+        """The lines that CSV loads have left out for their surplus fields, each once for its file."""
+        return self.store.read(REJECTED).distinct()
+
     def apply(self, load: Records) -> DataFrame:
         """Take in new rows of the three raw tables, and return the ids of the affected stays."""
         partials = series.pivot_partial(Extraction(load, self.study).events, self.study.items)
@@ -146,6 +151,8 @@ class StoredDataset:
             history = self.store.read(self._minutes, affected).unionByName(minutes)
             rows = rebuild_stays(history, staying.unionByName(change.inserted), self.study)
             commit.write(self._dataset, rows, clear=affected)
+            if load.list_rejected:
+                commit.write(REJECTED, load.list_rejected())
         self.store.compact()
         return affected
 

@@ -19,7 +19,7 @@ from stayline.session import run_together
 from stayline.sources import filesystem
 from stayline.sources.outputs import OutputFolder, csv_reader, csv_writer
 from stayline.sources.scratch import scratch_scope
-from stayline.sources.tables import RAW_TABLES, RawTable, Records
+from stayline.sources.tables import RAW_TABLES, REJECTED_COLUMNS, REJECTED_LINES, RawTable, Records
 from stayline.sources.versions import VersionedFolder, fingerprint
 from stayline.study import STANDARD, Study
 
@@ -45,7 +45,8 @@ class ResumableExtraction:
     depends on. It is reused only under the same fingerprint, so a changed age range rebuilds the
     cohort and what follows it, but not the cleaned events. Unmarked output is never read.
 
-    The stages lie in `stages/`. When all are finished, `all_stays` and `all_data` are published together.
+    The stages lie in `stages/`. When all are finished, `all_stays` and `all_data` are published together,
+    and with them, for CSV input, the `rejected_lines` that have surplus fields.
     """
 
     def __init__(
@@ -65,7 +66,9 @@ class ResumableExtraction:
     @scratch_scope()
     def run(self) -> DataFrame:
         """Finish whatever is left to do, and return `all_data` as read back."""
-        cohort, lab, nurse = inputs = self._input_stages()
+        records = Records.read(self.spark, self.input_dir, self.input_format)
+        listings = run_together(self.spark, *(partial(self._listing, table) for table in RAW_TABLES))
+        cohort, lab, nurse = inputs = self._input_stages(records, listings)
 
         def build_series() -> DataFrame:
             return dataset_from_events(cohort.rows, nurse.rows.unionByName(lab.rows), self.study).rows
@@ -77,6 +80,9 @@ class ResumableExtraction:
         all_data = self._stage(ALL_DATA, columns, [series.fingerprint], combine)
 
         results = {ALL_STAYS: cohort.path, ALL_DATA: all_data.path}
+        if records.list_rejected:
+            rejected = self._stage(REJECTED_LINES, REJECTED_COLUMNS, listings, records.list_rejected)
+            results[REJECTED_LINES] = rejected.path
         if self.output.current().paths != results:
             with self.output.new_run() as tables:
                 tables.paths.update(results)
@@ -87,11 +93,11 @@ class ResumableExtraction:
         writer = csv_writer(rows) if stage in _CSV_STAGES else rows.write.format("parquet")
         writer.save(path)
 
-    def _input_stages(self) -> list[_Finished]:
+    def _input_stages(self, records: Records, listings: list) -> list[_Finished]:
         """The cohort, the lab events and the nurse events, which do not depend on each other."""
         study = self.study
-        run = Extraction(Records.read(self.spark, self.input_dir, self.input_format), study)
-        patient_files, lab_files, charting_files = map(self._listing, RAW_TABLES)
+        run = Extraction(records, study)
+        patient_files, lab_files, charting_files = listings
         ages, charted = [study.min_age, study.max_age], [study.charting_labels, study.charting_names]
         return run_together(
             self.spark,

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stayline.schema import CHARTING_INPUT, LAB_INPUT, PATIENT_INPUT, Columns, require_columns
-from stayline.sources.csv_input import read_csv_table
+from stayline.session import run_together
+from stayline.sources.csv_input import read_csv_table, surplus_lines
 
 INPUT_FORMATS = ("csv", "parquet")
+REJECTED_LINES = "rejected_lines"
+REJECTED_COLUMNS = {"filepath": "string", "rejected_line": "string"}
 
 
 class RawTable(NamedTuple):
@@ -39,11 +42,18 @@ class Records:
     Attributes:
         keyed: Whether the patient table is known to hold every stay id once and none that is null.
             A database extract does; delivered text files may not.
+        list_rejected: For CSV input, the function that lists the lines left out for their surplus fields.
     """
 
-    def __init__(self, open_table: Callable[[RawTable], DataFrame], keyed: bool = True) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[RawTable], DataFrame],
+        keyed: bool = True,
+        list_rejected: Callable[[], DataFrame] | None = None,
+    ) -> None:
         self.open_table = open_table
         self.keyed = keyed
+        self.list_rejected = list_rejected
 
     @classmethod
     def of(cls, patient: DataFrame, lab: DataFrame, charting: DataFrame) -> Records:
@@ -63,11 +73,18 @@ class Records:
                 return spark.read.parquet(path)
             return read_csv_table(spark, path, table.columns, ordered=table is PATIENT)
 
-        return cls(open_table, keyed=input_format == "parquet")
+        def list_rejected() -> DataFrame:
+            jobs = (partial(surplus_lines, spark, table.path(folder, "csv")) for table in RAW_TABLES)
+            return reduce(DataFrame.union, run_together(spark, *jobs))
 
-    def check(self) -> None:
+        if input_format == "parquet":
+            return cls(open_table)
+        return cls(open_table, keyed=False, list_rejected=list_rejected)
+
+    def check(self, spark: SparkSession) -> None:
         """Open all three tables now, and fail if one is absent or lacks a required column."""
-        for table, rows in zip(RAW_TABLES, (self.patient, self.lab, self.charting)):
+        opened = run_together(spark, lambda: self.patient, lambda: self.lab, lambda: self.charting)
+        for table, rows in zip(RAW_TABLES, opened):
             require_columns(rows.columns, table.columns, table.name)
 
     def where(self, condition: Column) -> Records:
