@@ -67,7 +67,7 @@ class ResumableExtraction:
     def run(self) -> DataFrame:
         """Finish whatever is left to do, and return `all_data` as read back."""
         records = Records.read(self.spark, self.input_dir, self.input_format)
-        listings = run_together(self.spark, *(partial(self._listing, table) for table in RAW_TABLES))
+        listings = [self._listing(table) for table in RAW_TABLES]
         cohort, lab, nurse = inputs = self._input_stages(records, listings)
 
         def build_series() -> DataFrame:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property, partial, reduce
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stayline.schema import CHARTING_INPUT, LAB_INPUT, PATIENT_INPUT, Columns, require_columns
-from stayline.session import run_together
 from stayline.sources.csv_input import read_csv_table, surplus_lines
 
 INPUT_FORMATS = ("csv", "parquet")
@@ -74,17 +73,16 @@ class Records:
             return read_csv_table(spark, path, table.columns, ordered=table is PATIENT)
 
         def list_rejected() -> DataFrame:
-            jobs = (partial(surplus_lines, spark, table.path(folder, "csv")) for table in RAW_TABLES)
-            return reduce(DataFrame.union, run_together(spark, *jobs))
+            lines = (surplus_lines(spark, table.path(folder, "csv")) for table in RAW_TABLES)
+            return reduce(DataFrame.union, lines)
 
         if input_format == "parquet":
             return cls(open_table)
         return cls(open_table, keyed=False, list_rejected=list_rejected)
 
-    def check(self, spark: SparkSession) -> None:
+    def check(self) -> None:
         """Open all three tables now, and fail if one is absent or lacks a required column."""
-        opened = run_together(spark, lambda: self.patient, lambda: self.lab, lambda: self.charting)
-        for table, rows in zip(RAW_TABLES, opened):
+        for table, rows in zip(RAW_TABLES, (self.patient, self.lab, self.charting)):
             require_columns(rows.columns, table.columns, table.name)
 
     def where(self, condition: Column) -> Records:
