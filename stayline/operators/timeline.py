@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.measures import bin_index
 from stayline.functions.templates import quoted, replacing
+from stayline.partitioning import spread_by
 from stayline.schema import OFFSET, STAY
 
 BLOCK = "_block"
@@ -47,7 +48,7 @@ class Timeline:
         a following aggregate can group by it and needs no shuffle of its own.
         """
         blocked = rows.withColumn(BLOCK, bin_index(self.time, self.block_span))
-        return blocked.repartition(*self.keys, BLOCK)
+        return spread_by(blocked, *self.keys, BLOCK)
 
     def previous(self, rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         """Add the previous row's values, null or not; `columns` maps new names to existing ones."""
@@ -108,7 +109,7 @@ class Timeline:
         blocks = ", ".join(f"coalesce(try_add({time}, {step}), {time}) div {span}" for step in steps)
         copies = rows.withColumn(BLOCK, F.expr(f"explode(array_distinct(array({blocks})))"))
         is_own = F.col(BLOCK) == bin_index(self.time, span)
-        return copies.repartition(*self.keys, BLOCK).withColumn(OWN, is_own)
+        return spread_by(copies, *self.keys, BLOCK).withColumn(OWN, is_own)
 
     def _two_level(
         self, rows: DataFrame, summary: Mapping[str, str], across: str, values: Mapping[str, str]
