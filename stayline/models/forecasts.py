@@ -12,6 +12,7 @@ from stayline.functions.measures import clamp
 from stayline.functions.templates import each
 from stayline.models import supervised
 from stayline.operators.filling import blank_implausible, clip, impute
+from stayline.partitioning import spread_by
 from stayline.plans.stages import Extraction
 from stayline.schema import HOSPITAL_STATUS, OFFSET, STAY, UNIT_STATUS
 from stayline.sources.outputs import OutputFolder
@@ -114,7 +115,7 @@ def hours_in_unit(run: Extraction) -> DataFrame:
     """The dataset's hours that end before discharge, with `remaining_hours` and the course so far."""
     stays = _admissions(run.kept_stays)
     # A kept stay has at most `max_bins` rows, so a plain window by stay is safe here.
-    dataset = clip(impute(run.stored_bins, "normal")).join(stays, STAY)
+    dataset = spread_by(clip(impute(run.stored_bins, "normal")).join(stays, STAY), STAY)
     remaining = f"(unitdischargeoffset - 60D * ({OFFSET} + 1)) / 60 AS remaining_hours"
     course = (f"{value} AS {name}" for name, value in _COURSE.items())
     hours = dataset.selectExpr(*stays.columns, OFFSET, remaining, *course)

@@ -1,13 +1,18 @@
 """A task's share of the rows stays the same when the input grows."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
-from stayline import partitioning
+from stayline import partitioning, rules
+from stayline.models.forecasts import hours_in_unit
+from stayline.operators.cohort import encode_stays
 from stayline.operators.series import bin_observations
 from stayline.partitioning import spread_by
 from stayline.schema import OFFSET, STAY
 from stayline.sources.scratch import materialize
+from tests.records import records_of, stay
 
 
 @pytest.fixture(autouse=True)
@@ -42,3 +47,14 @@ def test_text_input_counts_by_its_size_as_parquet(spark, sizes, tmp_path):
 def test_input_of_unknown_size_is_left_to_spark(spark):
     rows = spark.createDataFrame(spark.sparkContext.parallelize([(1,), (2,)], 1), f"{STAY} bigint")
     assert spread_by(rows, STAY).rdd.getNumPartitions() == 1
+
+
+def test_a_task_that_traces_the_course_of_stays_does_not_grow_with_the_input(spark, sizes):
+    admitted = encode_stays(records_of(spark, [stay(0)]).patient).withColumn("unitdischargeoffset", F.lit(10**6))
+
+    def hours(rows):
+        bins = rows.withColumns(dict.fromkeys(rules.VARIABLE_COLUMNS, F.col("glucose")))
+        stays = rows.select(STAY).distinct().crossJoin(F.broadcast(admitted.drop(STAY)))
+        return hours_in_unit(SimpleNamespace(stored_bins=bins, kept_stays=stays))
+
+    assert growth(hours, sizes) < 1.5
