@@ -9,6 +9,7 @@ from stayline.functions.measures import bin_index
 from stayline.functions.templates import each, literal, quoted
 from stayline.operators.events import is_placed, plausible
 from stayline.operators.joins import of_stays
+from stayline.partitioning import spread_by
 from stayline.plans.stages import Extraction
 from stayline.schema import ENTRY_OFFSET, ITEM, OFFSET, STAY, VALUE
 from stayline.study import STANDARD, Study
@@ -34,14 +35,14 @@ def known_values(events: DataFrame, bins: DataFrame, study: Study = STANDARD) ->
         .groupBy(STAY, bin_index("known_at", study.bin_minutes).alias("known_in"))
         .agg(*newest)
     )
-    grid = bins.groupBy(STAY).agg(F.collect_list(OFFSET).alias("bins"))
+    grid = spread_by(bins, STAY).groupBy(STAY).agg(F.collect_list(OFFSET).alias("bins"))
     next_bin = F.array_min(F.filter("bins", lambda number: number >= F.col("known_in")))
     placed = arrivals.join(grid, STAY).select(STAY, next_bin.alias(OFFSET), *study.variables).dropna(subset=OFFSET)
 
     cutoff = F.col(OFFSET) * study.bin_minutes + F.when(F.col(OFFSET) < 0, 0).otherwise(study.bin_minutes - 1)
     so_far = f"(max({{0}}) OVER (PARTITION BY {STAY} ORDER BY {OFFSET})).{VALUE}"
     return (
-        placed.unionByName(bins.select(STAY, OFFSET), allowMissingColumns=True)
+        spread_by(placed.unionByName(bins.select(STAY, OFFSET), allowMissingColumns=True), STAY)
         .groupBy(STAY, OFFSET)
         .agg(*each(study.variables, "max({0})"))
         .select(STAY, OFFSET, cutoff.alias("cutoff"), *each(study.variables, so_far))

@@ -10,7 +10,8 @@ from stayline.models.forecasts import hours_in_unit
 from stayline.operators.cohort import encode_stays
 from stayline.operators.series import bin_observations
 from stayline.partitioning import spread_by
-from stayline.schema import OFFSET, STAY
+from stayline.plans.hindsight import known_values
+from stayline.schema import ENTRY_OFFSET, ITEM, OFFSET, STAY, VALUE
 from stayline.sources.scratch import materialize
 from tests.records import records_of, stay
 
@@ -58,3 +59,11 @@ def test_a_task_that_traces_the_course_of_stays_does_not_grow_with_the_input(spa
         return hours_in_unit(SimpleNamespace(stored_bins=bins, kept_stays=stays))
 
     assert growth(hours, sizes) < 1.5
+
+
+def test_a_task_that_finds_known_values_does_not_grow_with_the_input(sizes):
+    def known(rows):
+        events = rows.withColumns({ENTRY_OFFSET: F.col(OFFSET), ITEM: F.lit("glucose"), VALUE: F.col("glucose")})
+        return known_values(events, rows)
+
+    assert growth(known, sizes) < 1.5
