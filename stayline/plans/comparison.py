@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stayline.partitioning import spread_by
 from stayline.plans.cohort import DIAGNOSES
 from stayline.plans.extraction import read_dataset
 from stayline.schema import DIAGNOSIS, DIAGNOSIS_CODES, OFFSET, STAY, require_columns, value_columns
@@ -45,11 +46,14 @@ def differences(old: DataFrame, new: DataFrame, tolerance: float = TOLERANCE) ->
             return unequal
         return unequal & F.coalesce(F.abs(before[name] - after[name]) > tolerance, F.lit(True))
 
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return spread_by(rows.select(STAY, OFFSET, F.struct(*names).alias(name)), STAY, OFFSET)
+
     changed = F.concat_ws(",", *(F.when(differs(name), name) for name in names))
     kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
     return (
-        old.select(STAY, OFFSET, F.struct(*names).alias("before"))
-        .join(new.select(STAY, OFFSET, F.struct(*names).alias("after")), [STAY, OFFSET], "full")
+        packed(old, "before")
+        .join(packed(new, "after"), [STAY, OFFSET], "full")
         .select(STAY, OFFSET, kind.alias("change_kind"), F.when(kind == "changed", changed).alias("changed_columns"))
         .withColumn(
             "whole_stay",

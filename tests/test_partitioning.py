@@ -1,5 +1,6 @@
 """A task's share of the rows stays the same when the input grows."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -10,6 +11,7 @@ from stayline.models.forecasts import hours_in_unit
 from stayline.operators.cohort import encode_stays
 from stayline.operators.series import bin_observations
 from stayline.partitioning import spread_by
+from stayline.plans.comparison import differences
 from stayline.plans.hindsight import known_values
 from stayline.schema import ENTRY_OFFSET, ITEM, OFFSET, STAY, VALUE
 from stayline.sources.scratch import materialize
@@ -67,3 +69,13 @@ def test_a_task_that_finds_known_values_does_not_grow_with_the_input(sizes):
         return known_values(events, rows)
 
     assert growth(known, sizes) < 1.5
+
+
+def test_a_task_that_compares_datasets_does_not_grow_with_the_input(sizes):
+    def rows_per_task(rows):
+        changes = differences(rows, rows.withColumn("glucose", F.col("glucose") + 1))
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        return changes.count() / min(map(int, re.findall(rf"hashpartitioning\({STAY}\S+ {OFFSET}\S+ (\d+)", plan)))
+
+    small, large = map(rows_per_task, sizes)
+    assert large / small < 1.5
