@@ -14,7 +14,9 @@ from stayline.partitioning import spread_by
 from stayline.plans.comparison import differences
 from stayline.plans.hindsight import known_values
 from stayline.schema import ENTRY_OFFSET, ITEM, OFFSET, STAY, VALUE
+from stayline.sources.outputs import OutputFolder
 from stayline.sources.scratch import materialize
+from stayline.sources.stay_exports import StayExport
 from tests.records import records_of, stay
 
 
@@ -79,3 +81,13 @@ def test_a_task_that_compares_datasets_does_not_grow_with_the_input(sizes):
 
     small, large = map(rows_per_task, sizes)
     assert large / small < 1.5
+
+
+def test_a_task_that_sorts_an_export_does_not_grow_with_the_input(spark, sizes):
+    def largest_file(rows):
+        with OutputFolder(spark).new_run() as tables:
+            written = StayExport("series", dict(rows.dtypes), OFFSET).write_stored(tables, rows, folders=1)
+        return written.groupBy("_metadata.file_name").count().agg(F.max("count")).first()[0]
+
+    small, large = map(largest_file, sizes)
+    assert large / small < 2
