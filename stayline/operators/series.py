@@ -12,6 +12,7 @@ from stayline.functions.measures import bin_index, erasing
 from stayline.functions.templates import each, literal, quoted, replacing
 from stayline.operators.events import is_placed
 from stayline.operators.timeline import BLOCK, Timeline
+from stayline.partitioning import hash_join, small_groups
 from stayline.schema import DEMOGRAPHICS, ITEM, OFFSET, STAY, VALUE, value_columns
 from stayline.sources.scratch import one_row
 from stayline.study import STANDARD
@@ -29,21 +30,23 @@ def pivot_partial(
     events: DataFrame, items: Sequence[str] = rules.VARIABLE_ITEMS, item_column: str = ITEM
 ) -> DataFrame:
     """`pivot` in a form that later events can be merged into: an erased value is NaN, not null."""
+    # An item's number takes less room in a shuffle than its name.
+    numbers = {item: number for number, item in enumerate(items)}
+    cases = " ".join(f"WHEN {literal(item)} THEN {number}" for item, number in numbers.items())
+    placed = events.where(is_placed()).select(
+        STAY, OFFSET, F.expr(f"CASE {quoted(item_column)} {cases} END AS _item"), erasing(VALUE).alias(VALUE)
+    )
     columns = (
-        F.expr(
-            f"max({VALUE}) FILTER (WHERE {quoted(item_column)} = {literal(item)}) "
-            f"AS {quoted(rules.column_name(item))}"
-        )
+        F.expr(f"max({VALUE}) FILTER (WHERE _item = {numbers[item]}) AS {quoted(rules.column_name(item))}")
         for item in items
     )
-    placed = events.where(is_placed()).withColumn(VALUE, erasing(VALUE))
-    return placed.groupBy(STAY, OFFSET).agg(*columns)
+    return small_groups(placed, STAY, OFFSET).agg(*columns)
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
     """The `pivot` of all events behind several `pivot_partial` results, which may overlap."""
     merged = each(value_columns(partials), "nanvl(max({0}), NULL)")
-    return partials.where(is_placed()).groupBy(STAY, OFFSET).agg(*merged)
+    return small_groups(partials.where(is_placed()), STAY, OFFSET).agg(*merged)
 
 
 def pivot(
@@ -117,7 +120,7 @@ def bin_observations(
 
 def attach_demographics(series: DataFrame, cohort: DataFrame) -> DataFrame:
     """Repeat each stay's demographics on its rows. Stays outside the cohort are left out."""
-    return series.join(cohort.select(*DEMOGRAPHICS), STAY)
+    return hash_join(series, cohort.select(*DEMOGRAPHICS), [STAY])
 
 
 def judge_lengths(

@@ -1,4 +1,4 @@
-"""Shuffles whose number of tasks follows the input.
+"""Shuffles whose number of tasks follows the input, and joins that do not hold their larger side.
 
 Spark sizes a shuffle's tasks by its compressed bytes, and never makes more than the session's number
 of shuffle partitions. A wide series is mostly gaps: it shrinks to very little in a shuffle, and takes
@@ -8,14 +8,17 @@ many times that in a sort or an aggregate. Left to Spark, such a task's memory g
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 
 from stayline.session import SHUFFLE_PARTITIONS
 
 PARQUET_BYTES_PER_TASK = 4 << 20
 # About how much larger a table is as text than as Parquet.
 _TEXT_RATIO = 8
+# A stored series is mostly gaps and repeats, so its bytes count once for every so many of its measures.
+_MEASURES_PER_COUNT = 4
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -25,21 +28,55 @@ def spread_by(rows: DataFrame, *keys: str | Column, ranges: bool = False) -> Dat
     The keys are hashed, or with `ranges` kept in order across the tasks. Where the input makes at most
     one such task for each core, their number is left to Spark.
     """
-    spark, repartition = rows.sparkSession, rows.repartitionByRange if ranges else rows.repartition
+    tasks, repartition = _tasks_for(rows), rows.repartitionByRange if ranges else rows.repartition
+    return repartition(tasks, *keys) if tasks else repartition(*keys)
+
+
+def small_groups(rows: DataFrame, *keys: str) -> GroupedData:
+    """`groupBy` for groups of a few rows each, whose number grows with the input.
+
+    A task holds all of its groups at once, and an aggregate's own shuffle cannot be given more tasks.
+    So a large input is spread first; select only the columns that the aggregate needs.
+    """
+    tasks = _tasks_for(rows)
+    return (rows.repartition(tasks, *keys) if tasks else rows).groupBy(*keys)
+
+
+def hash_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows with a much smaller table, such as one row per stay. A task holds only its share of that.
+
+    Where Spark does not broadcast the table, it would sort a large input in its few tasks. Here the rows
+    stream past the table instead, and Spark can still split the partition of a very frequent key.
+    """
+    if _tasks_for(rows) and not _fits_broadcast(table):
+        table = table.hint("shuffle_hash")
+    return rows.join(table, list(keys), how)
+
+
+def _tasks_for(rows: DataFrame) -> int | None:
+    """The number of tasks that a frame's input needs, or None if Spark's own choice will do."""
+    spark = rows.sparkSession
     needed = math.ceil(_input_bytes(rows) / PARQUET_BYTES_PER_TASK)
     usual = int(spark.conf.get(SHUFFLE_PARTITIONS))
     if needed <= min(usual, spark.sparkContext.defaultParallelism):
-        return repartition(*keys)
+        return None
     # With fewer partitions than usual, a following join would shuffle the rows anew.
-    return repartition(max(needed, usual), *keys)
+    return max(needed, usual)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _input_bytes(rows: DataFrame) -> int:
-    """The size, as Parquet, of the tables that a frame reads. Those of unknown size count as empty."""
+    """The size, as narrow Parquet, of the tables that a frame reads. Those of unknown size count as empty."""
     if rows.isStreaming:
         return 0
     tables, total = rows._jdf.queryExecution().analyzed().collectLeaves(), 0
     for table in map(tables.apply, range(tables.size())):
         if table.nodeName() == "LogicalRelation" and (size := table.relation().sizeInBytes()) < _UNKNOWN_SIZE:
+            measures = table.schema().catalogString().count(":double")
+            size = max(size, size * measures // _MEASURES_PER_COUNT)
             total += size // _TEXT_RATIO if table.relation().toString().lower() in ("csv", "text") else size
     return total

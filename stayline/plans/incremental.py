@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stayline.operators import cohort, series
 from stayline.operators.joins import of_stays
+from stayline.partitioning import hash_join
 from stayline.plans.stages import Extraction, finish_series
 from stayline.schema import (
     COHORT,
@@ -224,4 +225,4 @@ def _loaded_before(cutoff: datetime) -> Column:
 
 def _flag(rows: DataFrame, stays: DataFrame, name: str) -> DataFrame:
     """Add a column that is true for the rows of `stays`, which are distinct, and else null."""
-    return rows.join(stays.select(STAY, F.lit(True).alias(name)), STAY, "left")
+    return hash_join(rows, stays.select(STAY, F.lit(True).alias(name)), [STAY], "left")

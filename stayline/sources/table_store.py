@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stayline.functions.measures import bin_index
 from stayline.functions.templates import each, quoted
+from stayline.partitioning import hash_join, small_groups, spread_by
 from stayline.schema import OFFSET, STAY, Columns, ddl
 from stayline.sources import filesystem
 from stayline.sources.scratch import empty_frame, write_and_read
@@ -67,7 +68,7 @@ class MinutesTable(Table):
 
     def compacted(self, history: DataFrame) -> DataFrame:
         others = (name for name in history.columns if name not in (STAY, OFFSET))
-        return history.groupBy(STAY, OFFSET).agg(*each(others, "max({0})"))
+        return small_groups(history, STAY, OFFSET).agg(*each(others, "max({0})"))
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ class StayTable(Table):
 
     def current_rows(self, history: DataFrame) -> DataFrame:
         newest = history.groupBy(STAY).agg(F.max("_commit").alias("_commit"))
-        return history.join(newest, [STAY, "_commit"], "left_semi")
+        return hash_join(history, newest, [STAY, "_commit"], "left_semi")
 
 
 @dataclass(frozen=True)
@@ -157,7 +158,7 @@ class TableStore:
             return empty_frame(self.spark, table.columns)
         history = self._history(table, paths)
         if stays is not None:
-            history = history.join(stays.select(STAY), STAY, "left_semi")
+            history = hash_join(history, stays.select(STAY), [STAY], "left_semi")
         return _visible(table, table.current_rows(history) if len(folders) > 1 else history)
 
     def compact(self) -> None:
@@ -195,7 +196,7 @@ def _store(table: Table, rows: DataFrame, folder: str) -> DataFrame:
     if not table.by_stay:
         return write_and_read(rows, path)
     blocks = [bin_index(table.time, _MINUTES_PER_BLOCK)] if table.time else []
-    stored = write_and_read(rows.repartition(STAY, *blocks).sortWithinPartitions(STAY), path)
+    stored = write_and_read(spread_by(rows, STAY, *blocks).sortWithinPartitions(STAY), path)
     stored.select(STAY, F.col("_metadata.file_name").alias("file")).distinct().write.parquet(path + _STAY_FILES)
     return stored
 

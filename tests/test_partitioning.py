@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from stayline import partitioning, rules
 from stayline.models.forecasts import hours_in_unit
 from stayline.operators.cohort import encode_stays
-from stayline.operators.series import bin_observations
-from stayline.partitioning import spread_by
+from stayline.operators.series import bin_observations, merge_partials, pivot
+from stayline.partitioning import hash_join, spread_by
 from stayline.plans.comparison import differences
 from stayline.plans.hindsight import known_values
 from stayline.schema import ENTRY_OFFSET, ITEM, OFFSET, STAY, VALUE
 from stayline.sources.outputs import OutputFolder
 from stayline.sources.scratch import materialize
 from stayline.sources.stay_exports import StayExport
+from stayline.sources.table_store import MinutesTable, TableStore
 from tests.records import records_of, stay
 
 
@@ -91,3 +92,48 @@ def test_a_task_that_sorts_an_export_does_not_grow_with_the_input(spark, sizes):
 
     small, large = map(largest_file, sizes)
     assert large / small < 2
+
+
+def test_a_pivoting_task_does_not_grow_with_the_input(sizes):
+    def minutes(rows):
+        return pivot(rows.withColumns({ITEM: F.lit("glucose"), VALUE: F.col("glucose")}), ["glucose"])
+
+    assert growth(minutes, sizes) < 1.5
+
+
+def test_a_task_that_merges_minutes_does_not_grow_with_the_input(sizes):
+    assert growth(merge_partials, sizes) < 1.5
+    assert growth(MinutesTable("minutes", dict(sizes[0].dtypes)).compacted, sizes) < 1.5
+
+
+def test_a_task_that_stores_minutes_does_not_grow_with_the_input(spark, sizes, tmp_path):
+    table = MinutesTable("minutes", dict(sizes[0].dtypes))
+
+    def largest_file(rows):
+        with TableStore(spark, str(tmp_path), [table]).commit() as commit:
+            written = commit.write(table, rows)
+        return written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+
+    small, large = map(largest_file, sizes)
+    assert large / small < 1.5
+
+
+def test_a_stored_series_counts_for_its_gaps_too(sizes):
+    gaps = dict.fromkeys(set(rules.VARIABLE_COLUMNS) - {"glucose"}, F.lit(None).cast("double"))
+    wide = materialize(sizes[0].withColumns(gaps), "series")
+    assert spread_by(wide, STAY).rdd.getNumPartitions() > 2 * spread_by(sizes[0], STAY).rdd.getNumPartitions()
+
+
+def test_a_hash_join_still_broadcasts_a_small_table(spark, sizes, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    joined = hash_join(sizes[1], spark.range(10).toDF(STAY), [STAY])
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_hash_join_still_splits_a_huge_stay(spark, configure):
+    adaptive = "spark.sql.adaptive.skewJoin.skewedPartitionThreshold", "spark.sql.adaptive.advisoryPartitionSize"
+    configure({"spark.sql.shuffle.partitions": "8", **{f"{name}InBytes": "100k" for name in adaptive}})
+    skewed = spark.range(0, 200_000, 1, 8).selectExpr(f"IF(id % 10 > 0, 0, id div 1000) AS {STAY}", f"id AS {OFFSET}")
+    joined = hash_join(materialize(skewed, "series"), spark.range(200).toDF(STAY), [STAY]).agg(F.count(OFFSET))
+    assert joined.collect()[0][0] == 200_000
+    assert "ShuffledHashJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
