@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.partitioning import hash_join
 from stayline.schema import STAY
 from stayline.sources.scratch import materialize
 
@@ -16,11 +17,11 @@ _SALTS = 32
 def of_stays(rows: DataFrame, stays: DataFrame) -> DataFrame:
     """The rows of `stays`, which must be distinct; for rows that are already aggregated.
 
-    Spark chooses the join by size, and splits a partition that is still too large. It is an inner
+    A large input is not sorted, and Spark splits a partition that is still too large. It is an inner
     join because Catalyst would push a semi join into one branch of a `Timeline` step, whose two
     branches could then no longer share their input.
     """
-    return rows.join(stays.select(STAY), STAY)
+    return hash_join(rows, stays.select(STAY), [STAY])
 
 
 class EventFilter:

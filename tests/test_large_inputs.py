@@ -5,8 +5,9 @@ import re
 import pytest
 
 from stayline import partitioning
+from stayline.models.chained import impute_chained
 from stayline.plans.incremental import refresh_dataset
-from stayline.schema import OFFSET
+from stayline.schema import OFFSET, STAY
 from stayline.sql_statements import statement
 from tests.comparison import assert_same_rows, run_sql
 
@@ -53,3 +54,8 @@ def expected(data_dir):
 
 def test_refresh_dataset(run_as_large, expected):
     assert_same_rows(run_as_large(refresh_dataset), expected("refreshed_dataset"))
+
+
+def test_impute_chained(run_as_large, expected):
+    hours = run_as_large(impute_chained).select(STAY, OFFSET)
+    assert_same_rows(hours, expected("hourly_series").select(hours.columns))
