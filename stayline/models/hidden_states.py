@@ -27,6 +27,7 @@ from stayline.functions.templates import quoted
 from stayline.models.scaling import Scale
 from stayline.operators.filling import blank_implausible
 from stayline.operators.timeline import BLOCK, Timeline
+from stayline.partitioning import hash_join
 from stayline.plans.stages import Extraction
 from stayline.schema import OFFSET, STAY, ddl, value_columns
 from stayline.session import send_with_tasks
@@ -135,7 +136,7 @@ def _with_edges(segments: DataFrame, model: StateModel) -> DataFrame:
     transfers = cut.mapInArrow(reduce_segments, f"{STAY} bigint, {BLOCK} bigint, transfer array<double>")
     edges = transfers.groupBy(STAY).applyInArrow(connect, ddl(_EDGES))
     whole = segments.where("NOT cut").withColumns({"before": F.lit([0.0] * states), "after": F.lit([1.0] * states)})
-    return whole.unionByName(cut.join(edges, [STAY, BLOCK]))
+    return whole.unionByName(hash_join(cut, edges, [STAY, BLOCK]))
 
 
 def _initial_model(scaled: DataFrame, states: int) -> StateModel:

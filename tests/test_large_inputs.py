@@ -6,6 +6,7 @@ import pytest
 
 from stayline import partitioning
 from stayline.models.chained import impute_chained
+from stayline.models.hidden_states import learn_hidden_states
 from stayline.plans.incremental import refresh_dataset
 from stayline.schema import OFFSET, STAY
 from stayline.sql_statements import statement
@@ -59,3 +60,8 @@ def test_refresh_dataset(run_as_large, expected):
 def test_impute_chained(run_as_large, expected):
     hours = run_as_large(impute_chained).select(STAY, OFFSET)
     assert_same_rows(hours, expected("hourly_series").select(hours.columns))
+
+
+def test_learn_hidden_states(run_as_large, expected):
+    hours = run_as_large(learn_hidden_states).select(STAY, OFFSET)
+    assert_same_rows(hours, expected("hourly_series").select(hours.columns))
