@@ -8,6 +8,7 @@ from stayline import partitioning
 from stayline.models.chained import impute_chained
 from stayline.models.hidden_states import learn_hidden_states
 from stayline.plans.incremental import refresh_dataset
+from stayline.reports.clinical import variable_correlations
 from stayline.schema import OFFSET, STAY
 from stayline.sql_statements import statement
 from tests.comparison import assert_same_rows, run_sql
@@ -65,3 +66,7 @@ def test_impute_chained(run_as_large, expected):
 def test_learn_hidden_states(run_as_large, expected):
     hours = run_as_large(learn_hidden_states).select(STAY, OFFSET)
     assert_same_rows(hours, expected("hourly_series").select(hours.columns))
+
+
+def test_variable_correlations(run_as_large, expected):
+    assert_same_rows(run_as_large(variable_correlations), expected("pairwise_correlations"))
