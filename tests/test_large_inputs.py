@@ -7,6 +7,7 @@ import pytest
 from stayline import partitioning
 from stayline.models.chained import impute_chained
 from stayline.models.hidden_states import learn_hidden_states
+from stayline.plans import series
 from stayline.plans.incremental import refresh_dataset
 from stayline.reports.clinical import variable_correlations
 from stayline.schema import OFFSET, STAY
@@ -70,3 +71,7 @@ def test_learn_hidden_states(run_as_large, expected):
 
 def test_variable_correlations(run_as_large, expected):
     assert_same_rows(run_as_large(variable_correlations), expected("pairwise_correlations"))
+
+
+def test_fill_empty_hours(run_as_large, expected):
+    assert_same_rows(run_as_large(series.fill_empty_hours), expected("regular_series"))
