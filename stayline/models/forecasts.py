@@ -12,7 +12,7 @@ from stayline.functions.measures import clamp
 from stayline.functions.templates import each
 from stayline.models import supervised
 from stayline.operators.filling import blank_implausible, clip, impute
-from stayline.partitioning import spread_by
+from stayline.partitioning import hash_join, spread_by
 from stayline.plans.stages import Extraction
 from stayline.schema import HOSPITAL_STATUS, OFFSET, STAY, UNIT_STATUS
 from stayline.sources.outputs import OutputFolder
@@ -101,7 +101,7 @@ def predict_missing_pressure(
     }
     labelled = run.bins.withColumn("label", clamp(target, *rules.BOUNDS[target])).drop(target)
     hours = blank_implausible(labelled).withColumns(alone)
-    examples = materialize(hours.join(_admissions(run.stays), STAY), "examples")
+    examples = materialize(hash_join(hours, _admissions(run.stays), [STAY]), "examples")
 
     inputs = [*_AT_ADMISSION, *alone, *(name for name in rules.VARIABLE_COLUMNS if name != target)]
     scored = supervised.regress(examples, inputs, 0.001, rules.NORMALS[target])

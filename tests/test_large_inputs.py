@@ -6,6 +6,7 @@ import pytest
 
 from stayline import partitioning
 from stayline.models.chained import impute_chained
+from stayline.models.forecasts import predict_missing_pressure
 from stayline.models.hidden_states import learn_hidden_states
 from stayline.plans import series
 from stayline.plans.incremental import refresh_dataset
@@ -75,3 +76,7 @@ def test_variable_correlations(run_as_large, expected):
 
 def test_fill_empty_hours(run_as_large, expected):
     assert_same_rows(run_as_large(series.fill_empty_hours), expected("regular_series"))
+
+
+def test_predict_missing_pressure(run_as_large, expected):
+    assert_same_rows(run_as_large(predict_missing_pressure).drop("estimate"), expected("observed_pressures"))
