@@ -11,6 +11,7 @@ from stayline.models.hidden_states import learn_hidden_states
 from stayline.plans import series
 from stayline.plans.incremental import refresh_dataset
 from stayline.reports.clinical import variable_correlations
+from stayline.reports.completeness import imputation_comparison
 from stayline.schema import OFFSET, STAY
 from stayline.sql_statements import statement
 from tests.comparison import assert_same_rows, run_sql
@@ -80,3 +81,7 @@ def test_fill_empty_hours(run_as_large, expected):
 
 def test_predict_missing_pressure(run_as_large, expected):
     assert_same_rows(run_as_large(predict_missing_pressure).drop("estimate"), expected("observed_pressures"))
+
+
+def test_imputation_comparison(run_as_large, expected):
+    assert_same_rows(run_as_large(imputation_comparison), expected("fill_errors"))
