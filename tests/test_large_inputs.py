@@ -85,3 +85,7 @@ def test_predict_missing_pressure(run_as_large, expected):
 
 def test_imputation_comparison(run_as_large, expected):
     assert_same_rows(run_as_large(imputation_comparison), expected("fill_errors"))
+
+
+def test_bin_series(run_as_large, expected):
+    assert_same_rows(run_as_large(series.bin_series), expected("hourly_series"))
