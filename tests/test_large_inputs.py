@@ -89,3 +89,7 @@ def test_imputation_comparison(run_as_large, expected):
 
 def test_bin_series(run_as_large, expected):
     assert_same_rows(run_as_large(series.bin_series), expected("hourly_series"))
+
+
+def test_impute_normal(run_as_large, expected):
+    assert_same_rows(run_as_large(series.impute_normal), expected("normal_filled_series"))
