@@ -93,3 +93,7 @@ def test_bin_series(run_as_large, expected):
 
 def test_impute_normal(run_as_large, expected):
     assert_same_rows(run_as_large(series.impute_normal), expected("normal_filled_series"))
+
+
+def test_impute_zero(run_as_large, expected):
+    assert_same_rows(run_as_large(series.impute_zero), expected("zero_filled_series"))
