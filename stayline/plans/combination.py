@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.partitioning import small_groups
 from stayline.plans.extraction import ALL_DATA, SERIES_FOLDERS, write_all_data
 from stayline.schema import OFFSET, STAY, dataset_columns
 from stayline.sources.csv_input import lacking_columns, rename_columns
@@ -42,7 +43,7 @@ def combine_batches(
     series = tree.rows(is_csv & is_current, headers.where(has_key & has_variable), dataset_columns(study.variables))
     rows = materialize(series, "series")
 
-    if repeated := rows.groupBy(STAY, OFFSET).count().where("count > 1").first():
+    if repeated := small_groups(rows.select(STAY, OFFSET), STAY, OFFSET).count().where("count > 1").first():
         raise ValueError(f"stay {repeated[STAY]}, bin {repeated[OFFSET]} is stored more than once in {batch_root}")
 
     reason = (

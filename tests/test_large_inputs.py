@@ -9,10 +9,12 @@ from stayline.models.chained import impute_chained
 from stayline.models.forecasts import predict_missing_pressure
 from stayline.models.hidden_states import learn_hidden_states
 from stayline.plans import series
+from stayline.plans.combination import combine_batches
 from stayline.plans.incremental import refresh_dataset
 from stayline.reports.clinical import variable_correlations
 from stayline.reports.completeness import imputation_comparison
 from stayline.schema import OFFSET, STAY
+from stayline.sources.outputs import csv_writer
 from stayline.sql_statements import statement
 from tests.comparison import assert_same_rows, run_sql
 
@@ -97,3 +99,14 @@ def test_impute_normal(run_as_large, expected):
 
 def test_impute_zero(run_as_large, expected):
     assert_same_rows(run_as_large(series.impute_zero), expected("zero_filled_series"))
+
+
+def test_combine_batches(spark, run_as_large, tmp_path):
+    rows = spark.range(30_000).selectExpr(f"id % 1000 AS {STAY}", f"id div 1000 AS {OFFSET}", "sqrt(id) AS glucose")
+    csv_writer(rows).save(f"{tmp_path}/batch")
+    combined = run_as_large(combine_batches, str(tmp_path))
+    assert_same_rows(combined.select(*rows.columns), rows)
+
+    files = (spark.read.csv(path, combined.schema, header=True) for path in sorted(combined.inputFiles()))
+    keys = [key for file in files for key in file.select(STAY, OFFSET).collect()]
+    assert keys == sorted(keys)
