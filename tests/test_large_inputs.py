@@ -1,6 +1,7 @@
 """On large inputs, jobs give the same rows, and hold a series only in tasks whose number follows the input."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -10,6 +11,7 @@ from stayline.models.forecasts import predict_missing_pressure
 from stayline.models.hidden_states import learn_hidden_states
 from stayline.plans import series
 from stayline.plans.combination import combine_batches
+from stayline.plans.extraction import extract
 from stayline.plans.incremental import refresh_dataset
 from stayline.reports.clinical import variable_correlations
 from stayline.reports.completeness import imputation_comparison
@@ -110,3 +112,8 @@ def test_combine_batches(spark, run_as_large, tmp_path):
     files = (spark.read.csv(path, combined.schema, header=True) for path in sorted(combined.inputFiles()))
     keys = [key for file in files for key in file.select(STAY, OFFSET).collect()]
     assert keys == sorted(keys)
+
+
+def test_extract(run_as_large, expected):
+    job = partial(extract, output_dir=None, input_format="parquet")
+    assert_same_rows(run_as_large(job), expected("hourly_dataset"))
