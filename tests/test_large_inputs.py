@@ -117,3 +117,7 @@ def test_combine_batches(spark, run_as_large, tmp_path):
 def test_extract(run_as_large, expected):
     job = partial(extract, output_dir=None, input_format="parquet")
     assert_same_rows(run_as_large(job), expected("hourly_dataset"))
+
+
+def test_filter_series_length(run_as_large, expected):
+    assert_same_rows(run_as_large(series.filter_series_length), expected("kept_values"))
