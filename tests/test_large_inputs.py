@@ -11,7 +11,7 @@ from stayline.models.forecasts import predict_missing_pressure
 from stayline.models.hidden_states import learn_hidden_states
 from stayline.plans import series
 from stayline.plans.combination import combine_batches
-from stayline.plans.extraction import extract
+from stayline.plans.extraction import extract, hourly_features
 from stayline.plans.incremental import refresh_dataset
 from stayline.reports.clinical import variable_correlations
 from stayline.reports.completeness import imputation_comparison
@@ -121,3 +121,7 @@ def test_extract(run_as_large, expected):
 
 def test_filter_series_length(run_as_large, expected):
     assert_same_rows(run_as_large(series.filter_series_length), expected("kept_values"))
+
+
+def test_hourly_features(run_as_large, expected):
+    assert_same_rows(run_as_large(hourly_features), expected("hourly_dataset"))
