@@ -115,7 +115,7 @@ def hours_in_unit(run: Extraction) -> DataFrame:
     """The dataset's hours that end before discharge, with `remaining_hours` and the course so far."""
     stays = _admissions(run.kept_stays)
     # A kept stay has at most `max_bins` rows, so a plain window by stay is safe here.
-    dataset = spread_by(clip(impute(run.stored_bins, "normal")).join(stays, STAY), STAY)
+    dataset = spread_by(hash_join(clip(impute(run.stored_bins, "normal")), stays, [STAY]), STAY)
     remaining = f"(unitdischargeoffset - 60D * ({OFFSET} + 1)) / 60 AS remaining_hours"
     course = (f"{value} AS {name}" for name, value in _COURSE.items())
     hours = dataset.selectExpr(*stays.columns, OFFSET, remaining, *course)

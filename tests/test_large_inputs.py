@@ -7,7 +7,7 @@ import pytest
 
 from stayline import partitioning
 from stayline.models.chained import impute_chained
-from stayline.models.forecasts import predict_missing_pressure
+from stayline.models.forecasts import predict_missing_pressure, predict_remaining_stay
 from stayline.models.hidden_states import learn_hidden_states
 from stayline.plans import series
 from stayline.plans.combination import combine_batches
@@ -125,3 +125,7 @@ def test_filter_series_length(run_as_large, expected):
 
 def test_hourly_features(run_as_large, expected):
     assert_same_rows(run_as_large(hourly_features), expected("hourly_dataset"))
+
+
+def test_predict_remaining_stay(run_as_large, expected):
+    assert_same_rows(run_as_large(predict_remaining_stay).drop("predicted_hours"), expected("remaining_hours"))
