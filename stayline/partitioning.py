@@ -1,4 +1,4 @@
-"""Shuffles whose number of tasks follows the input, and joins that do not hold their larger side.
+"""Scans and shuffles whose number of tasks follows the input, and joins that do not hold their larger side.
 
 Spark sizes a shuffle's tasks by its compressed bytes, and never makes more than the session's number
 of shuffle partitions. A wide series is mostly gaps: it shrinks to very little in a shuffle, and takes
@@ -8,13 +8,15 @@ many times that in a sort or an aggregate. Left to Spark, such a task's memory g
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, DataFrameReader, GroupedData, SparkSession
 
 from stayline.session import SHUFFLE_PARTITIONS
 
 PARQUET_BYTES_PER_TASK = 4 << 20
+# A scan only buffers its rows for the next shuffle, so it can take the input of several sorting tasks.
+_TASKS_PER_SPLIT = 4
 # About how much larger a table is as text than as Parquet.
 _TEXT_RATIO = 8
 # A stored series is mostly gaps and repeats, so its bytes count once for every so many of its measures.
@@ -22,6 +24,30 @@ _MEASURES_PER_COUNT = 4
 _UNKNOWN_SIZE = 2**63 - 1
 
 
+def read_in_splits(spark: SparkSession, read: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    """The Parquet table that `read` opens, scanned a few megabytes at a time, or by row group if that is more.
+
+    A task that feeds a shuffle of many partitions buffers all of its rows, and Spark's usual split can
+    hold over ten million. A scan takes its split size from the session that opened it, so a large table
+    is opened in a copy of the session, and the caller's settings stay as they are.
+    """
+    rows, split = read(spark.read), _TASKS_PER_SPLIT * PARQUET_BYTES_PER_TASK
+    if _input_bytes(rows) <= split:
+        return rows
+    measures = sum(kind == "double" for _, kind in rows.dtypes)
+    split = split * _MEASURES_PER_COUNT // max(measures, _MEASURES_PER_COUNT)
+    usual_split, file_cost = spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes()
+    if usual_split <= split:
+        return rows
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.set("spark.sql.files.maxPartitionBytes", split)
+    copy.conf.set("spark.sql.files.openCostInBytes", file_cost * split // usual_split)
+    # A union belongs to the session of its first part, which the optimizer then drops for being empty.
+    return spark.createDataFrame([], rows.schema).limit(0).union(read(copy.read))
+
+
 def spread_by(rows: DataFrame, *keys: str | Column, ranges: bool = False) -> DataFrame:
     """Partition rows by keys, so that a task gets those of a few megabytes of input, however large that is.
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from stayline.partitioning import read_in_splits
 from stayline.schema import CHARTING_INPUT, LAB_INPUT, PATIENT_INPUT, Columns, require_columns
 from stayline.sources.csv_input import read_csv_table, surplus_lines
 
@@ -69,7 +70,7 @@ class Records:
         def open_table(table: RawTable) -> DataFrame:
             path = table.path(folder, input_format)
             if input_format == "parquet":
-                return spark.read.parquet(path)
+                return read_in_splits(spark, lambda reader: reader.parquet(path))
             return read_csv_table(spark, path, table.columns, ordered=table is PATIENT)
 
         def list_rejected() -> DataFrame:

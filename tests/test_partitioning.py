@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from stayline import partitioning, rules
@@ -18,6 +19,8 @@ from stayline.sources.outputs import OutputFolder
 from stayline.sources.scratch import materialize
 from stayline.sources.stay_exports import StayExport
 from stayline.sources.table_store import MinutesTable, TableStore
+from stayline.sources.tables import Records
+from tests.comparison import assert_same_rows
 from tests.records import records_of, stay
 
 
@@ -137,3 +140,44 @@ def test_a_hash_join_still_splits_a_huge_stay(spark, configure):
     joined = hash_join(materialize(skewed, "series"), spark.range(200).toDF(STAY), [STAY]).agg(F.count(OFFSET))
     assert joined.collect()[0][0] == 200_000
     assert "ShuffledHashJoin(skew=true)" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def full_splits(configure):
+    """Splits as on an input that has more of them than there are cores."""
+    configure({"spark.sql.files.minPartitionNum": "1"})
+
+
+@pytest.fixture(scope="module")
+def raw_folders(sizes, tmp_path_factory):
+    """Each of `sizes` as a folder's charting table: one file of many row groups."""
+    folders = [str(tmp_path_factory.mktemp("raw")) for _ in sizes]
+    for rows, folder in zip(sizes, folders):
+        rows.coalesce(1).write.option("parquet.block.size", 16 << 10).parquet(f"{folder}/nursecharting.parquet")
+    return folders
+
+
+def test_a_task_that_scans_events_does_not_grow_with_the_input(spark, raw_folders, full_splits):
+    assert growth(lambda folder: Records.read(spark, folder).charting, raw_folders) < 1.5
+
+
+def test_a_scan_in_small_splits_keeps_its_rows_its_filters_and_the_session(spark, sizes, raw_folders):
+    settings = spark.conf.getAll
+    charting = Records.read(spark, raw_folders[1]).charting
+    assert charting.sparkSession is spark and spark.conf.getAll == settings
+    assert SparkSession.builder.getOrCreate().conf.getAll == SparkSession.active().conf.getAll == settings
+    assert charting.schema == sizes[1].schema
+    assert_same_rows(charting, sizes[1])
+    plan = charting.where(F.col(STAY) == 7).select(OFFSET)._jdf.queryExecution().executedPlan().toString()
+    assert f"EqualTo({STAY},7)" in plan and not re.search("Union|glucose", plan)
+
+
+def test_a_scan_in_small_splits_follows_the_settings_of_the_session(spark, raw_folders, full_splits, configure):
+    def tasks():
+        return Records.read(spark, raw_folders[1]).charting.rdd.getNumPartitions()
+
+    usual = tasks()
+    configure({"spark.sql.files.maxPartitionBytes": "32k"})
+    assert tasks() > 3 * usual
+    configure({"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.maxPartitionNum": "2"})
+    assert tasks() <= 3 < usual
