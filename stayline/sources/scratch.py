@@ -9,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline import partitioning
 from stayline.schema import Columns
 from stayline.session import is_local
 from stayline.sources.filesystem import TemporaryFolder
@@ -73,3 +74,12 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     knows its true size when it decides whether a join may broadcast it.
     """
     return write_and_read(frame, f"{scratch_folder(frame.sparkSession, purpose)}/table")
+
+
+def materialize_series(series: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` for a wide series, which packs so tightly that it must be read in small splits."""
+    spark = series.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/table"
+    # Tasks cannot share a row group, so none may be larger than a split.
+    series.write.option("parquet.block.size", partitioning.PARQUET_BYTES_PER_TASK).parquet(path)
+    return partitioning.read_in_splits(spark, lambda reader: reader.schema(series.schema).parquet(path))

@@ -12,6 +12,7 @@ from stayline.models.forecasts import hours_in_unit
 from stayline.operators.cohort import encode_stays
 from stayline.operators.series import bin_observations, merge_partials, pivot
 from stayline.partitioning import hash_join, spread_by
+from stayline.plans import stages
 from stayline.plans.comparison import differences
 from stayline.plans.hindsight import known_values
 from stayline.schema import ENTRY_OFFSET, ITEM, OFFSET, STAY, VALUE
@@ -181,3 +182,13 @@ def test_a_scan_in_small_splits_follows_the_settings_of_the_session(spark, raw_f
     assert tasks() > 3 * usual
     configure({"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.maxPartitionNum": "2"})
     assert tasks() <= 3 < usual
+
+
+def test_a_task_that_scans_stored_bins_does_not_grow_with_the_input(spark, sizes, full_splits):
+    def stored(rows):
+        run = stages.Extraction(records_of(spark, [stay(0)]))
+        run.bins = rows.coalesce(1)
+        return run.stored_bins
+
+    assert growth(stored, sizes) < 1.5
+    assert_same_rows(stored(sizes[1]), sizes[1])
