@@ -26,7 +26,7 @@ from stayline.models.scaling import OUTLIER_LIMIT, Scale
 from stayline.operators.filling import clip
 from stayline.plans.stages import Extraction
 from stayline.schema import ddl
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize_series
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def fill_by_regression(
 def impute_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's clipped hourly series, each gap predicted from the hour's other variables."""
     run = Extraction.read(spark, data_dir)
-    return clip(fill_by_regression(materialize(clip(run.of_cohort(run.bins)), "bins")))
+    return clip(fill_by_regression(materialize_series(clip(run.of_cohort(run.bins)), "bins")))
 
 
 def _sum_products(scaled: DataFrame, variables: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:

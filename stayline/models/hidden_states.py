@@ -32,7 +32,7 @@ from stayline.plans.stages import Extraction
 from stayline.schema import OFFSET, STAY, ddl, value_columns
 from stayline.session import send_with_tasks
 from stayline.sources.outputs import OutputFolder
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, materialize_series
 
 log = logging.getLogger(__name__)
 send_with_tasks(__name__)
@@ -103,7 +103,7 @@ def learn_hidden_states(spark: SparkSession, data_dir: str, output_dir: str | No
     `hidden_states` holds each state's typical values and its probabilities of moving on.
     """
     run = Extraction.read(spark, data_dir)
-    learned = learn_states(materialize(blank_implausible(run.of_cohort(run.bins)), "bins"))
+    learned = learn_states(materialize_series(blank_implausible(run.of_cohort(run.bins)), "bins"))
     OutputFolder(spark, output_dir).write_parquet(STATES, learned.states)
     return learned.labels
 

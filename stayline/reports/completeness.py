@@ -15,7 +15,7 @@ from stayline.operators.ranking import count_values, lower_quantile, mean_value,
 from stayline.operators.timeline import Timeline
 from stayline.plans.stages import Extraction
 from stayline.schema import DEMOGRAPHICS, HOSPITAL, ITEM, OFFSET, STAY, VALUE, value_columns
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize_series
 from stayline.study import STANDARD, Study
 
 
@@ -131,7 +131,7 @@ def compare_fills(clipped: DataFrame) -> DataFrame:
 def imputation_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the four fill strategies on the cohort's own measurements, to choose one."""
     run = Extraction.read(spark, data_dir)
-    return compare_fills(materialize(clip(run.of_cohort(run.bins)), "bins"))
+    return compare_fills(materialize_series(clip(run.of_cohort(run.bins)), "bins"))
 
 
 def summarise_intervals(resolved: DataFrame, stays: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from stayline.partitioning import hash_join, spread_by
 from stayline.plans import stages
 from stayline.plans.comparison import differences
 from stayline.plans.hindsight import known_values
+from stayline.reports import completeness
 from stayline.schema import ENTRY_OFFSET, ITEM, OFFSET, STAY, VALUE
 from stayline.sources.outputs import OutputFolder
 from stayline.sources.scratch import materialize
@@ -192,3 +193,15 @@ def test_a_task_that_scans_stored_bins_does_not_grow_with_the_input(spark, sizes
 
     assert growth(stored, sizes) < 1.5
     assert_same_rows(stored(sizes[1]), sizes[1])
+
+
+def test_a_task_that_scans_bins_to_compare_fills_does_not_grow_with_the_input(spark, sizes, full_splits, monkeypatch):
+    monkeypatch.setattr(completeness, "compare_fills", lambda clipped: clipped)
+
+    def compared(rows):
+        plausible = rows.withColumn("glucose", 100 + F.col("glucose"))
+        run = SimpleNamespace(bins=plausible, of_cohort=lambda bins: bins.coalesce(1))
+        monkeypatch.setattr(stages.Extraction, "read", lambda *_: run)
+        return completeness.imputation_comparison(spark, "")
+
+    assert growth(compared, sizes) < 1.5
