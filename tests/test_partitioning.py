@@ -2,6 +2,7 @@
 
 import re
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ from stayline.models.forecasts import hours_in_unit
 from stayline.operators.cohort import encode_stays
 from stayline.operators.series import bin_observations, merge_partials, pivot
 from stayline.partitioning import hash_join, spread_by
-from stayline.plans import stages
+from stayline.plans import extraction, stages
 from stayline.plans.comparison import differences
 from stayline.plans.hindsight import known_values
 from stayline.reports import completeness
@@ -22,6 +23,7 @@ from stayline.sources.scratch import materialize
 from stayline.sources.stay_exports import StayExport
 from stayline.sources.table_store import MinutesTable, TableStore
 from stayline.sources.tables import Records
+from stayline.study import STANDARD
 from tests.comparison import assert_same_rows
 from tests.records import records_of, stay
 
@@ -205,3 +207,16 @@ def test_a_task_that_scans_bins_to_compare_fills_does_not_grow_with_the_input(sp
         return completeness.imputation_comparison(spark, "")
 
     assert growth(compared, sizes) < 1.5
+
+
+@pytest.fixture
+def finished_runs(spark, sizes, full_splits, monkeypatch):
+    """For each of `sizes`, an extraction whose dataset is that series, joined with its stays."""
+    monkeypatch.setattr(extraction, "count_verdicts", MagicMock())
+    joined = (hash_join(rows, spark.range(6_000).toDF(STAY), [STAY]) for rows in sizes)
+    return [MagicMock(dataset=stages.Dataset(rows, MagicMock()), study=STANDARD) for rows in joined]
+
+
+def test_a_task_that_feeds_the_sort_of_all_data_does_not_grow_with_the_input(spark, finished_runs, monkeypatch):
+    monkeypatch.setattr(extraction, "write_all_data", lambda rows, tables: rows)
+    assert growth(lambda run: extraction.write_dataset(run, MagicMock(spark=spark)), finished_runs) < 2
