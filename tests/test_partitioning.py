@@ -220,3 +220,15 @@ def finished_runs(spark, sizes, full_splits, monkeypatch):
 def test_a_task_that_feeds_the_sort_of_all_data_does_not_grow_with_the_input(spark, finished_runs, monkeypatch):
     monkeypatch.setattr(extraction, "write_all_data", lambda rows, tables: rows)
     assert growth(lambda run: extraction.write_dataset(run, MagicMock(spark=spark)), finished_runs) < 2
+
+
+def test_a_task_that_feeds_the_export_of_series_does_not_grow_with_the_input(spark, finished_runs, monkeypatch):
+    monkeypatch.setattr(StayExport, "folders_for", lambda export, rows: 1)
+    monkeypatch.setattr(StayExport, "write_stored", lambda export, tables, rows, folders: rows)
+    assert growth(lambda run: extraction.publish_series(run, MagicMock(spark=spark)), finished_runs) < 2
+
+
+def test_a_task_that_scans_the_bins_of_exported_events_does_not_grow_with_the_input(sizes, full_splits, monkeypatch):
+    monkeypatch.setattr(stages, "bin_events", lambda events, study: events.coalesce(1))
+    monkeypatch.setattr(stages, "assemble_dataset", lambda bins, demographics, study: bins)
+    assert growth(lambda rows: stages.dataset_from_events(rows, rows, STANDARD), sizes) < 1.5
